@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Tables are views named as the source tables. Where a job's choice among
+ties is open, the SQL spells out the same tie order the job uses.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
