@@ -17,8 +17,6 @@ ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 # Batch file names as the extractor writes them.
 BATCH_NAME = r"^coins_markets_(\d{8})T(\d{6})Z\.parquet"
 
-_NULL_DOUBLE = F.lit(None).cast("double")
-
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,7 +24,7 @@ def col(c: str | Column) -> Column:
 
 def nan_to_null(c: str | Column) -> Column:
     """A NaN double becomes NULL; Parquet files written by pandas may hold NaN."""
-    return F.nanvl(col(c), _NULL_DOUBLE)
+    return F.nanvl(col(c), F.lit(None).cast("double"))
 
 
 def lenient_double(c: str | Column) -> Column:

@@ -202,3 +202,117 @@ def missing_snapshot_days(bronze: DataFrame) -> DataFrame:
         F.explode(F.sequence("lo", "hi")).alias("day")
     )
     return calendar.join(present, "day", "left_anti")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a view ``bronze_markets``; tests compare the
+# DataFrame jobs above with it.
+
+QUALITY_REPORT_SQL = r"""
+WITH b AS (
+  SELECT CASE WHEN regexp_full_match(snapshot_date, '\d{4}-\d{2}-\d{2}')
+              THEN CAST(TRY_STRPTIME(snapshot_date, '%Y-%m-%d') AS DATE) END AS snapshot_date,
+    coin_id,
+    CASE WHEN isnan(current_price) THEN NULL ELSE current_price END AS price
+  FROM bronze_markets
+)
+SELECT snapshot_date,
+  CAST(COUNT(*) AS BIGINT) AS rows_loaded,
+  CAST(count_if(price IS NULL OR price <= 0) AS BIGINT) AS null_price_count,
+  CAST(COUNT(*) - COUNT(DISTINCT coin_id) AS BIGINT) AS duplicates_detected,
+  min(price) AS min_price, max(price) AS max_price
+FROM b GROUP BY snapshot_date
+"""
+
+QUALITY_ANOMALIES_SQL = f"""
+WITH r AS ({QUALITY_REPORT_SQL}),
+l AS (
+  SELECT snapshot_date, rows_loaded, null_price_count,
+    lag(snapshot_date) OVER w AS prev_date,
+    lag(rows_loaded) OVER w AS prev_rows_loaded,
+    lag(null_price_count) OVER w AS prev_null_price_count
+  FROM r WHERE snapshot_date IS NOT NULL
+  WINDOW w AS (ORDER BY snapshot_date)
+)
+SELECT snapshot_date, prev_date, rows_loaded, prev_rows_loaded, null_price_count,
+  prev_null_price_count,
+  rows_loaded < (1 - 0.2) * prev_rows_loaded AS rows_drop,
+  null_price_count > prev_null_price_count AS null_rise
+FROM l WHERE prev_date IS NOT NULL
+"""
+
+BRONZE_RETRY_DEDUPE_SQL = """
+SELECT b.* FROM bronze_markets b
+JOIN (SELECT source_file, max(landed_at) AS landed_at FROM bronze_markets GROUP BY source_file) m
+  ON b.source_file = m.source_file AND b.landed_at = m.landed_at
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = """
+WITH m AS (SELECT source_file, max(landed_at) AS last_landed_at FROM bronze_markets GROUP BY source_file),
+per_dt AS (
+  SELECT dt, CAST(COUNT(*) AS BIGINT) AS rows,
+    CAST(count_if(b.landed_at < m.last_landed_at) AS BIGINT) AS reupload_rows,
+    CAST(COUNT(DISTINCT extracted_at) AS BIGINT) AS runs
+  FROM bronze_markets b JOIN m USING (source_file) GROUP BY dt
+),
+d AS (SELECT dt, CAST(COUNT(*) AS BIGINT) AS distinct_rows FROM (SELECT DISTINCT * FROM bronze_markets) GROUP BY dt),
+mr AS (
+  SELECT dt, CAST(count_if(n >= 2) AS BIGINT) AS multi_run_coins FROM (
+    SELECT dt, coin_id, COUNT(DISTINCT extracted_at) AS n FROM bronze_markets
+    WHERE coin_id IS NOT NULL GROUP BY dt, coin_id) GROUP BY dt
+)
+SELECT p.dt, p.rows, p.rows - d.distinct_rows AS exact_repeats, p.reupload_rows, p.runs,
+  coalesce(mr.multi_run_coins, 0) AS multi_run_coins
+FROM per_dt p JOIN d USING (dt) LEFT JOIN mr USING (dt)
+"""
+
+LATE_ARRIVALS_SQL = r"""
+WITH b AS (
+  SELECT dt,
+    (epoch_us(landed_at) - epoch_us(
+       CASE WHEN regexp_full_match(extracted_at,
+              '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?')
+            THEN TRY_CAST(extracted_at AS TIMESTAMPTZ) END)) / 3600000000.0 AS lag
+  FROM bronze_markets
+)
+SELECT dt, CAST(COUNT(*) AS BIGINT) AS rows, CAST(count_if(lag > 24) AS BIGINT) AS late_rows,
+  max(lag) AS max_lag_hours
+FROM b GROUP BY dt
+"""
+
+BRONZE_BATCH_SUMMARY_SQL = r"""
+WITH u AS (
+  SELECT source_file, landed_at, COUNT(*) AS n, min(extracted_at) AS extracted_at
+  FROM bronze_markets GROUP BY source_file, landed_at
+),
+f AS (
+  SELECT source_file, min(extracted_at) AS extracted_at, CAST(COUNT(*) AS BIGINT) AS uploads,
+    CAST(arg_min(n, landed_at) AS BIGINT) AS rows_per_upload,
+    min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+  FROM u GROUP BY source_file
+),
+c AS (
+  SELECT source_file, CAST(COUNT(DISTINCT coin_id) AS BIGINT) AS distinct_coins
+  FROM bronze_markets GROUP BY source_file
+)
+SELECT f.source_file, f.extracted_at, f.uploads, f.rows_per_upload, c.distinct_coins,
+  f.first_landed_at, f.last_landed_at,
+  (epoch_us(f.first_landed_at) - epoch_us(
+     CASE WHEN regexp_full_match(f.extracted_at,
+            '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?')
+          THEN TRY_CAST(f.extracted_at AS TIMESTAMPTZ) END)) / 3600000000.0 AS lateness_hours
+FROM f JOIN c USING (source_file)
+"""
+
+BRONZE_DAY_RANGE_SCAN_SQL = """
+SELECT * FROM bronze_markets
+WHERE TRY_STRPTIME(dt, '%Y-%m-%d') BETWEEN DATE '2024-04-01' AND DATE '2024-04-07'
+"""
+
+MISSING_SNAPSHOT_DAYS_SQL = """
+WITH days AS (SELECT DISTINCT CAST(TRY_STRPTIME(dt, '%Y-%m-%d') AS DATE) AS day FROM bronze_markets),
+cal AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM days
+)
+SELECT day FROM cal WHERE day NOT IN (SELECT day FROM days WHERE day IS NOT NULL)
+"""

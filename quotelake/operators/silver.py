@@ -53,13 +53,14 @@ def staged_rows(bronze: DataFrame, *extra: str) -> DataFrame:
     return bronze.where(is_valid_row()).select(*_typed_columns(), *extra)
 
 
-# Newest extraction first. Rows of one key with the same extraction time are
-# nearly always exact repeats; a hash of all columns only makes the choice
-# among any others repeatable from run to run.
-LATEST_FIRST = [
-    F.col("extracted_at").desc_nulls_last(),
-    F.xxhash64(*[F.col(c) for c in SILVER_COLUMNS]).desc(),
-]
+# Newest extraction first; rows of one key with equal extraction times are
+# ordered by the remaining columns in schema order, descending with NULLs
+# last, so the choice among them is the same on every run.
+TIE_ORDER = ("extracted_at",) + tuple(c for c in SILVER_COLUMNS if c not in KEY and c != "extracted_at")
+
+
+def latest_first() -> list[Column]:
+    return [F.col(c).desc_nulls_last() for c in TIE_ORDER]
 
 
 def staged_days(bronze: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def staged_days(bronze: DataFrame) -> DataFrame:
 
 def latest_per_key(staged: DataFrame) -> DataFrame:
     """One staged row per (coin_id, snapshot_date): the newest extraction."""
-    return first_per_group(staged, KEY, LATEST_FIRST)
+    return first_per_group(staged, KEY, latest_first())
 
 
 def guard_keys(silver_rows: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def backfill_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     kept so the rows can be appended one landing day at a time.
     """
     staged = staged_rows(bronze, "landed_at").withColumn("landing_day", F.to_date("landed_at"))
-    order = [F.col("landing_day").asc()] + LATEST_FIRST
+    order = [F.col("landing_day").asc()] + latest_first()
     first_loaded = first_per_group(staged, KEY, order)
     fresh = new_keys_only(first_loaded, silver, days=staged_days(bronze))
     return fresh.withColumn(
@@ -133,21 +134,111 @@ def load_blockers(bronze: DataFrame) -> DataFrame:
 
 
 def rebuild_diff(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Keys held by both tables whose rows differ in any column."""
-    s = stored.select(*SILVER_COLUMNS)
-    r = rebuilt.select(*[F.col(c).alias(f"r_{c}") if c not in KEY else F.col(c) for c in SILVER_COLUMNS])
-    joined = s.join(r, list(KEY), "inner")
-    differs = None
-    for c in SILVER_COLUMNS:
-        if c in KEY:
-            continue
-        d = ~F.col(c).eqNullSafe(F.col(f"r_{c}"))
-        differs = d if differs is None else (differs | d)
-    return joined.where(differs).select(
-        "coin_id",
-        "snapshot_date",
-        F.col("extracted_at").alias("stored_extracted_at"),
-        F.col("r_extracted_at").alias("rebuilt_extracted_at"),
-        F.col("current_price").alias("stored_price"),
-        F.col("r_current_price").alias("rebuilt_price"),
+    """Keys held by both tables whose rows differ in any column.
+
+    Each side is folded into one struct of its non-key columns and the two
+    structs are compared null-safely, so NULL matches NULL and NaN matches
+    NaN, field by field.
+    """
+    values = [c for c in SILVER_COLUMNS if c not in KEY]
+    s = stored.select(*KEY, F.struct(*values).alias("s"))
+    r = rebuilt.select(*KEY, F.struct(*values).alias("r"))
+    return (
+        s.join(r, list(KEY), "inner")
+        .where(~F.col("s").eqNullSafe(F.col("r")))
+        .select(
+            "coin_id",
+            "snapshot_date",
+            F.col("s.extracted_at").alias("stored_extracted_at"),
+            F.col("r.extracted_at").alias("rebuilt_extracted_at"),
+            F.col("s.current_price").alias("stored_price"),
+            F.col("r.current_price").alias("rebuilt_price"),
+        )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the Silver rules, over a view ``bronze_markets``.
+# Tests compare the DataFrame jobs above with these statements.
+
+# Bronze rows typed as Silver: NaN doubles to NULL, ISO-8601 date-times to UTC
+# timestamps, real 'YYYY-MM-DD' days to dates, plus the validity flag.
+BRONZE_TYPED_SQL = r"""
+SELECT
+  coin_id, symbol, name,
+  CASE WHEN isnan(current_price) THEN NULL ELSE current_price END AS current_price,
+  market_cap, market_cap_rank, total_volume,
+  CASE WHEN isnan(high_24h) THEN NULL ELSE high_24h END AS high_24h,
+  CASE WHEN isnan(low_24h) THEN NULL ELSE low_24h END AS low_24h,
+  CASE WHEN isnan(price_change_pct_24h) THEN NULL ELSE price_change_pct_24h END AS price_change_pct_24h,
+  CASE WHEN isnan(price_change_pct_7d) THEN NULL ELSE price_change_pct_7d END AS price_change_pct_7d,
+  CASE WHEN isnan(price_change_pct_30d) THEN NULL ELSE price_change_pct_30d END AS price_change_pct_30d,
+  CASE WHEN isnan(circulating_supply) THEN NULL ELSE circulating_supply END AS circulating_supply,
+  CASE WHEN isnan(total_supply) THEN NULL ELSE total_supply END AS total_supply,
+  CASE WHEN isnan(max_supply) THEN NULL ELSE max_supply END AS max_supply,
+  CASE WHEN isnan(ath) THEN NULL ELSE ath END AS ath,
+  CASE WHEN isnan(ath_change_percentage) THEN NULL ELSE ath_change_percentage END AS ath_change_percentage,
+  CASE WHEN isnan(atl) THEN NULL ELSE atl END AS atl,
+  CASE WHEN isnan(atl_change_percentage) THEN NULL ELSE atl_change_percentage END AS atl_change_percentage,
+  CASE WHEN regexp_full_match(last_updated,
+         '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?')
+       THEN TRY_CAST(last_updated AS TIMESTAMPTZ) END AS last_updated,
+  CASE WHEN regexp_full_match(extracted_at,
+         '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?')
+       THEN TRY_CAST(extracted_at AS TIMESTAMPTZ) END AS extracted_at,
+  CASE WHEN regexp_full_match(snapshot_date, '\d{4}-\d{2}-\d{2}')
+       THEN CAST(TRY_STRPTIME(snapshot_date, '%Y-%m-%d') AS DATE) END AS snapshot_date,
+  coalesce(coin_id IS NOT NULL AND current_price > 0 AND NOT isnan(current_price), false) AS valid,
+  source_file
+FROM bronze_markets
+"""
+
+# Silver rebuilt from all Bronze: the newest valid row of each key.
+SILVER_FULL_REBUILD_SQL = f"""
+WITH typed AS ({BRONZE_TYPED_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY coin_id, snapshot_date ORDER BY extracted_at DESC NULLS LAST,
+      symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST,
+      market_cap DESC NULLS LAST, market_cap_rank DESC NULLS LAST, total_volume DESC NULLS LAST,
+      high_24h DESC NULLS LAST, low_24h DESC NULLS LAST, price_change_pct_24h DESC NULLS LAST,
+      price_change_pct_7d DESC NULLS LAST, price_change_pct_30d DESC NULLS LAST,
+      circulating_supply DESC NULLS LAST, total_supply DESC NULLS LAST,
+      max_supply DESC NULLS LAST, ath DESC NULLS LAST, ath_change_percentage DESC NULLS LAST,
+      atl DESC NULLS LAST, atl_change_percentage DESC NULLS LAST,
+      last_updated DESC NULLS LAST) AS rn
+  FROM typed WHERE valid
+)
+SELECT coin_id, symbol, name, current_price, market_cap, market_cap_rank, total_volume,
+  high_24h, low_24h, price_change_pct_24h, price_change_pct_7d, price_change_pct_30d,
+  circulating_supply, total_supply, max_supply, ath, ath_change_percentage, atl,
+  atl_change_percentage, last_updated, extracted_at, snapshot_date
+FROM ranked WHERE rn = 1
+"""
+
+# Rows an incremental load appends to ``silver_markets``.
+SILVER_INCREMENTAL_LOAD_SQL = f"""
+SELECT r.* FROM ({SILVER_FULL_REBUILD_SQL}) r
+WHERE NOT EXISTS (
+  SELECT 1 FROM silver_markets s
+  WHERE s.coin_id = r.coin_id AND s.snapshot_date = r.snapshot_date)
+"""
+
+# Valid rows whose snapshot day cannot be read.
+SILVER_LOAD_BLOCKERS_SQL = r"""
+SELECT coin_id, snapshot_date, extracted_at, source_file
+FROM bronze_markets
+WHERE coin_id IS NOT NULL AND current_price > 0 AND NOT isnan(current_price)
+  AND NOT coalesce(regexp_full_match(snapshot_date, '\d{4}-\d{2}-\d{2}')
+                   AND TRY_STRPTIME(snapshot_date, '%Y-%m-%d') IS NOT NULL, false)
+"""
+
+# Invalid Bronze rows with the first failing reason.
+BRONZE_REJECTED_ROWS_SQL = """
+SELECT coin_id, snapshot_date, extracted_at, source_file, current_price,
+  CASE WHEN coin_id IS NULL THEN 'null_coin_id'
+       WHEN current_price IS NULL OR isnan(current_price) THEN 'null_price'
+       ELSE 'non_positive_price' END AS reason
+FROM bronze_markets
+WHERE NOT coalesce(coin_id IS NOT NULL AND current_price > 0 AND NOT isnan(current_price), false)
+"""

@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.functions import batch_file_name, nan_to_null, safe_timestamp
-from quotelake.operators.gold import coin_performance, market_overview
+from quotelake.operators.gold import MARKET_OVERVIEW_TEMPLATE, coin_performance, market_overview
 from quotelake.operators.quality import quality_report
-from quotelake.operators.silver import backfill_rows, new_silver_rows, rebuild_silver
+from quotelake.operators.silver import (
+    SILVER_FULL_REBUILD_SQL,
+    SILVER_INCREMENTAL_LOAD_SQL,
+    backfill_rows,
+    new_silver_rows,
+    rebuild_silver,
+)
 from quotelake.plans.lake import (
     Lake,
     LoadResult,
@@ -295,3 +301,50 @@ def acceptance_checks(bronze: DataFrame, lake: Lake) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("check", (F.col("failing") == 0).alias("passed"), "failing")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the refresh jobs, over views ``bronze_markets``
+# and ``silver_markets``; tests compare the jobs with it.
+
+# Silver after one incremental load: the stored rows plus the appended ones.
+LOADED_SILVER_SQL = f"""
+(SELECT * FROM silver_markets UNION ALL SELECT * FROM ({SILVER_INCREMENTAL_LOAD_SQL}))
+"""
+
+# The overview a daily refresh leaves: the overview of loaded Silver.
+DAILY_REFRESH_SQL = MARKET_OVERVIEW_TEMPLATE.format(silver=LOADED_SILVER_SQL)
+
+# Overview days 2024-03-10 .. 2024-03-20 after the late load.
+GOLD_PARTIAL_REFRESH_SQL = f"""
+SELECT * FROM ({DAILY_REFRESH_SQL})
+WHERE snapshot_date BETWEEN DATE '2024-03-10' AND DATE '2024-03-20'
+"""
+
+# Keys held by loaded Silver and a full rebuild whose rows differ.
+SILVER_REBUILD_DIFF_SQL = f"""
+SELECT s.coin_id, s.snapshot_date, s.extracted_at AS stored_extracted_at,
+  r.extracted_at AS rebuilt_extracted_at, s.current_price AS stored_price,
+  r.current_price AS rebuilt_price
+FROM {LOADED_SILVER_SQL} s
+JOIN ({SILVER_FULL_REBUILD_SQL}) r USING (coin_id, snapshot_date)
+WHERE row(s.symbol, s.name, s.current_price, s.market_cap, s.market_cap_rank, s.total_volume,
+          s.high_24h, s.low_24h, s.price_change_pct_24h, s.price_change_pct_7d,
+          s.price_change_pct_30d, s.circulating_supply, s.total_supply, s.max_supply, s.ath,
+          s.ath_change_percentage, s.atl, s.atl_change_percentage, s.last_updated, s.extracted_at)
+  IS DISTINCT FROM
+      row(r.symbol, r.name, r.current_price, r.market_cap, r.market_cap_rank, r.total_volume,
+          r.high_24h, r.low_24h, r.price_change_pct_24h, r.price_change_pct_7d,
+          r.price_change_pct_30d, r.circulating_supply, r.total_supply, r.max_supply, r.ath,
+          r.ath_change_percentage, r.atl, r.atl_change_percentage, r.last_updated, r.extracted_at)
+"""
+
+# The overview of Silver rebuilt straight from Bronze.
+OVERVIEW_FROM_BRONZE_SQL = MARKET_OVERVIEW_TEMPLATE.format(silver=f"({SILVER_FULL_REBUILD_SQL})")
+
+# Bronze rows of day partitions 2024-03-15 .. 2024-03-31 that a load appends.
+SILVER_DAY_RANGE_LOAD_SQL = SILVER_INCREMENTAL_LOAD_SQL.replace(
+    "FROM bronze_markets",
+    "FROM (SELECT * FROM bronze_markets WHERE TRY_STRPTIME(dt, '%Y-%m-%d') "
+    "BETWEEN DATE '2024-03-15' AND DATE '2024-03-31')",
+)

@@ -209,8 +209,9 @@ SILVER_TABLE = TableSpec(SILVER, "snapshot_date", ("coin_id",))
 # One row per day: small whatever the volume, so a single sorted folder.
 QUALITY_REPORT_TABLE = TableSpec(QUALITY_REPORT, None, ("snapshot_date",))
 MARKET_OVERVIEW_TABLE = TableSpec(MARKET_OVERVIEW, None, ("snapshot_date",))
-# One row per coin and day: grows like Silver, so laid out like it.
-COIN_PERFORMANCE_TABLE = TableSpec(COIN_PERFORMANCE, "snapshot_date", ("coin_id",))
+# One row per coin and day, rebuilt whole each run: one folder clustered by
+# day then coin, so day filters skip row groups without many small files.
+COIN_PERFORMANCE_TABLE = TableSpec(COIN_PERFORMANCE, None, ("snapshot_date", "coin_id"))
 
 
 class Lake:

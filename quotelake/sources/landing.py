@@ -41,3 +41,15 @@ def published_files(files: DataFrame) -> DataFrame:
         F.max_by("byte_size", "landed_at").alias("byte_size"),
         F.count(F.lit(1)).alias("uploads"),
     )
+
+
+# Reference SQL (DuckDB) over a view ``landing_files``; tests compare
+# :func:`route_file_names` with it.
+FILE_NAME_ROUTING_SQL = r"""
+SELECT file_id, file_name,
+  coalesce(regexp_matches(file_name, '^coins_markets_\d{8}T\d{6}Z\.parquet'), false) AS accepted,
+  CASE WHEN regexp_matches(file_name, '^coins_markets_\d{8}T\d{6}Z\.parquet')
+       THEN substr(file_name, 15, 4) || '-' || substr(file_name, 19, 2) || '-' || substr(file_name, 21, 2)
+  END AS dt
+FROM landing_files
+"""
