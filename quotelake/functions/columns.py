@@ -38,7 +38,7 @@ def lenient_long(c: str | Column) -> Column:
     Goes through a decimal so integers above 2**53 stay exact; values out of
     the long range become NULL.
     """
-    return F.bround(col(c).cast("string").try_cast("decimal(38,6)"), 0).try_cast("long")
+    return F.bround(col(c).cast("string").try_cast("decimal(38,18)"), 0).try_cast("long")
 
 
 def safe_timestamp(c: str | Column) -> Column:
