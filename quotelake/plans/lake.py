@@ -11,7 +11,10 @@ writes only, from the latest ``replace`` on. So
   trace readers can see, and simply runs again under a new id;
 * an append (the insert-only Silver load) never touches stored rows;
 * a replace (Gold rebuilds, the quality report, a Silver rebuild) switches
-  readers from the old rows to the new ones in one step.
+  readers from the old rows to the new ones in one step;
+* an existing Parquet table can be adopted in place as the base generation
+  (a ``replace`` record holding its location), so starting a lake from an
+  existing table copies nothing.
 
 Silver is partitioned by ``snapshot_date`` and sorted by ``coin_id`` inside
 each write folder; the day-grain Gold tables are small and kept unpartitioned.
@@ -43,6 +46,7 @@ LOAD_LOG = T.StructType(
         T.StructField("kind", T.StringType(), False),
         T.StructField("rows", T.LongType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("location", T.StringType(), True),
     ]
 )
 _PROBE = T.StructType([T.StructField("_probe", T.StringType(), True)])
@@ -116,19 +120,37 @@ class LoggedTable:
 
     def read(self) -> DataFrame:
         """The table as of now (a fresh listing on every call)."""
-        return self._read_loads([r.load_id for r in self.live_loads() if r.rows > 0])
+        return self._read_loads([r for r in self.live_loads() if r.rows > 0])
 
     def read_load(self, load_id: str) -> DataFrame:
         """Rows one committed write put in the table."""
-        ok = any(r.load_id == load_id and r.rows > 0 for r in self.log())
-        return self._read_loads([load_id] if ok else [])
-
-    def _read_loads(self, ids: list[str]) -> DataFrame:
-        if not ids:
+        return self._read_loads([r for r in self.log() if r.load_id == load_id and r.rows > 0])
+
+    def _read_loads(self, loads: list[T.Row]) -> DataFrame:
+        """Rows of the given logged writes; only their folders are listed."""
+        own = [f"{self.data_path}/load_id={r.load_id}" for r in loads if not r.location]
+        frames = [
+            self.spark.read.schema(self.schema).parquet(r.location).select(*self.columns)
+            for r in loads
+            if r.location
+        ]
+        if own:
+            files = self.spark.read.schema(self._file_schema).option("basePath", self.data_path).parquet(*own)
+            frames.append(files.select(*self.columns))
+        if not frames:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.data_path}/load_id={i}" for i in ids]
-        files = self.spark.read.schema(self._file_schema).option("basePath", self.data_path).parquet(*paths)
-        return files.select(*self.columns)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def adopt(self, path: str) -> LoadResult:
+        """Make an existing Parquet table at ``path`` the table's content, in
+        place; later appends add to it and it is never modified."""
+        load_id = new_load_id()
+        rows = self.spark.read.schema(self.schema).parquet(path).count()
+        self.commit_many([(load_id, "replace", rows)], location=path)
+        return LoadResult(load_id, rows)
 
     # ------------------------------------------------------------ writing
 
@@ -146,11 +168,11 @@ class LoggedTable:
         parts = ["load_id"] + ([self.partition_by] if self.partition_by else [])
         return write_counted(out, lambda d: d.write.mode("append").partitionBy(*parts).parquet(self.data_path))
 
-    def commit_many(self, records: list[tuple[str, str, int]]) -> None:
+    def commit_many(self, records: list[tuple[str, str, int]], location: str | None = None) -> None:
         """Log one or more writes with a single file, so they become visible
         together."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        log = self.spark.createDataFrame([(i, k, int(n), now) for i, k, n in records], LOAD_LOG)
+        log = self.spark.createDataFrame([(i, k, int(n), now, location) for i, k, n in records], LOAD_LOG)
         log.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def commit(self, load_id: str, kind: str, rows: int) -> None:
@@ -184,8 +206,10 @@ class LoggedTable:
             out = out.hint("rebalance", *parts)
         out = out.sortWithinPartitions(*parts, *self.sort_by)
         out.write.mode("append").partitionBy(*parts).parquet(self.data_path)
-        paths = [f"{self.data_path}/load_id={i}" for i in ids.values()]
-        written = self.spark.read.schema(self._file_schema).option("basePath", self.data_path).parquet(*paths)
+        # A day may add no rows and so no folder: count over the partition
+        # column of the whole data folder, pruned to these ids.
+        written = self.spark.read.schema(self._file_schema).parquet(self.data_path)
+        written = written.where(F.col("load_id").isin(list(ids.values()))).select("load_id")
         counts = {r.load_id: r["count"] for r in written.groupBy("load_id").count().collect()}
         results = [LoadResult(ids[v], int(counts.get(ids[v], 0))) for v in order]
         self.commit_many([(r.load_id, "append", r.rows) for r in results])

@@ -60,9 +60,11 @@ def new_lake(spark: SparkSession, name: str) -> Lake:
 
 
 def lake_with_silver(spark: SparkSession, folder: str, name: str) -> Lake:
-    """A fresh lake whose Silver starts as the folder's ``silver_markets``."""
+    """A fresh lake whose Silver starts as the folder's ``silver_markets``,
+    adopted in place."""
+    use_utc(spark)
     lake = new_lake(spark, name)
-    lake.silver.replace(silver_of(spark, folder))
+    lake.silver.adopt(table_path(folder, "silver_markets"))
     return lake
 
 

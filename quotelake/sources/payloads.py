@@ -38,23 +38,26 @@ def check_pages(payloads: DataFrame) -> DataFrame:
     The reason is the first that applies: 'not_json', 'not_array' (JSON null
     and objects included), 'empty', 'missing_field' (a whitelisted field
     absent from every element; absent from some is fine), else 'ok'.
+
+    Each body is parsed once; later steps select pages and elements with
+    generators over these columns rather than with filters, so the optimizer
+    never copies the parse into a predicate.
     """
     wanted = F.array(*[F.lit(f) for f in sorted(API_FIELDS)])
-    missing = F.filter(wanted, lambda f: ~F.exists(F.col("elements"), lambda m: _has_key(m, f)))
+    keys = F.array_distinct(F.flatten(F.transform("elements", lambda m: F.coalesce(F.map_keys(m), F.array()))))
     reason = (
-        F.when(F.col("_parsed_is_null"), F.lit("not_json"))
+        F.when(F.col("_parsed").isNull(), F.lit("not_json"))
         .when(F.col("elements").isNull(), F.lit("not_array"))
         .when(F.size("elements") == 0, F.lit("empty"))
-        .when(F.size(F.col("_missing")) > 0, F.lit("missing_field"))
+        .when(F.size("_missing") > 0, F.lit("missing_field"))
         .otherwise(F.lit("ok"))
     )
     return (
         payloads.withColumn("_parsed", F.try_parse_json("body"))
-        .withColumn("_parsed_is_null", F.col("_parsed").isNull())
         .withColumn("elements", F.try_variant_get(F.col("_parsed"), "$", ELEMENTS_TYPE))
-        .drop("_parsed")
-        .withColumn("_missing", missing)
+        .withColumn("_missing", F.array_except(wanted, keys))
         .withColumn("reason", reason)
+        .drop("_parsed")
         .withColumn("accepted", F.col("reason") == F.lit("ok"))
         .withColumn(
             "missing_fields",
@@ -62,7 +65,7 @@ def check_pages(payloads: DataFrame) -> DataFrame:
                 F.array().cast("array<string>")
             ),
         )
-        .drop("_missing", "_parsed_is_null")
+        .drop("_missing")
     )
 
 
@@ -71,11 +74,19 @@ def page_verdicts(checked: DataFrame) -> DataFrame:
     return checked.select("payload_id", "accepted", "reason", "missing_fields")
 
 
+REJECTED_COLUMNS = ("payload_id", "file_name", "run_clock", "page", "per_page", "reason", "missing_fields", "body")
+
+
 def rejected_pages(checked: DataFrame) -> DataFrame:
     """Rejected pages with their reason, kept whole for the quarantine."""
-    return checked.where(~F.col("accepted")).select(
-        "payload_id", "file_name", "run_clock", "page", "per_page", "reason", "missing_fields", "body"
-    )
+    page = F.struct(*REJECTED_COLUMNS)
+    return checked.select(F.explode(F.when(~F.col("accepted"), F.array(page))).alias("p")).select("p.*")
+
+
+def accepted_elements(checked: DataFrame, *keep: str) -> DataFrame:
+    """One row per element of an accepted page, as ``_m`` (a NULL map for an
+    element that is not an object), with the ``keep`` page columns."""
+    return checked.select(*keep, F.explode(F.when(F.col("accepted"), F.col("elements"))).alias("_m"))
 
 
 def _read_field(m: Column, api: str, column: str) -> Column:
@@ -97,11 +108,8 @@ def normalize_pages(checked: DataFrame) -> DataFrame:
     upper-cased, and each row stamped from its page's run clock: extracted_at
     in UTC with six fractional digits, its UTC day, and the batch file name.
     """
-    run_ts = safe_timestamp("run_clock")
-    rows = checked.where("accepted").select(
-        "payload_id",
-        run_ts.alias("_run_ts"),
-        F.explode("elements").alias("_m"),
+    rows = accepted_elements(checked, "payload_id", "run_clock").withColumn(
+        "_run_ts", safe_timestamp("run_clock")
     )
     m = F.col("_m")
     return rows.select(
@@ -118,8 +126,8 @@ def field_profile(checked: DataFrame) -> DataFrame:
     many elements lack the key, hold JSON null, hold a value normalisation
     cannot read, or hold a usable value. One global aggregate (combined
     map-side), unpivoted to 20 rows."""
-    elements = checked.where("accepted").select(F.explode("elements").alias("m"))
-    m = F.col("m")
+    elements = accepted_elements(checked)
+    m = F.col("_m")
     aggs = [F.count(F.lit(1)).alias("elements")]
     for i, (api, column) in enumerate(FIELD_MAP):
         raw = F.try_element_at(m, F.lit(api))
