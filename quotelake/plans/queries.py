@@ -147,6 +147,16 @@ def coin_presence(spark: SparkSession, folder: str) -> DataFrame:
     return gold.coin_presence(silver_of(spark, folder))
 
 
+def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """Advancers, decliners and the cap-weighted 24h change per Silver day."""
+    return gold.market_breadth(silver_of(spark, folder))
+
+
+def dominance_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bitcoin and ethereum dominance and its day-over-day change."""
+    return gold.dominance_trend(gold.market_overview(silver_of(spark, folder)))
+
+
 # ---------------------------------------------------------------- Silver
 
 

@@ -19,6 +19,8 @@ CASES = [
     ("rank_movers", queries.rank_movers, gold.RANK_MOVERS_SQL),
     ("symbol_collisions", queries.symbol_collisions, gold.SYMBOL_COLLISIONS_SQL),
     ("coin_presence", queries.coin_presence, gold.COIN_PRESENCE_SQL),
+    ("market_breadth", queries.market_breadth, gold.MARKET_BREADTH_SQL),
+    ("dominance_trend", queries.dominance_trend, gold.DOMINANCE_TREND_SQL),
     ("silver_quality_report", queries.silver_quality_report, quality.QUALITY_REPORT_SQL),
     ("quality_anomalies", queries.quality_anomalies, quality.QUALITY_ANOMALIES_SQL),
     ("bronze_retry_dedupe", queries.bronze_retry_dedupe, quality.BRONZE_RETRY_DEDUPE_SQL),
