@@ -190,6 +190,11 @@ class LoggedTable:
         self.commit(load_id, "replace", n)
         return LoadResult(load_id, n)
 
+    def compact(self) -> LoadResult:
+        """Rewrite the current content as one new generation (fewer, larger
+        write folders); readers switch in one step."""
+        return self.replace(self.read())
+
     def append_many(self, rows: DataFrame, group: str, order: list[str]) -> list[LoadResult]:
         """Append rows as one write per value of ``group`` (as text), logged
         in ``order``. One job writes the files of all of them and one log file
