@@ -1,7 +1,7 @@
 """Table schemas, business key and the payload field map.
 
 Every read passes one of these schemas explicitly, so no job depends on
-schema inference and column order is always the contract order.
+schema inference and column order is always the table order.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 # Business key of Silver and of every coin-day table.
 KEY = ("coin_id", "snapshot_date")
 
-# The 19 market columns shared by every layer, in contract order.
+# The 19 market columns shared by every layer, in table order.
 TEXT_COLUMNS = ("coin_id", "symbol", "name")
 LONG_COLUMNS = ("market_cap", "market_cap_rank", "total_volume")
 DOUBLE_COLUMNS = (
@@ -52,7 +52,7 @@ MARKET_COLUMNS = (
     "atl_change_percentage",
 )
 TIME_COLUMNS = ("last_updated", "extracted_at", "snapshot_date")
-CONTRACT_COLUMNS = MARKET_COLUMNS + TIME_COLUMNS
+SNAPSHOT_COLUMNS = MARKET_COLUMNS + TIME_COLUMNS
 
 
 def _market_fields() -> list[T.StructField]:
@@ -94,7 +94,7 @@ SILVER = T.StructType(
 )
 SILVER_COLUMNS = tuple(SILVER.names)
 
-# Normalised payload rows: the 22 contract columns as text/number, plus lineage.
+# Normalised payload rows: the 22 Bronze snapshot columns, plus lineage.
 INGESTED = T.StructType(
     _market_fields()
     + [
@@ -173,8 +173,8 @@ COIN_PERFORMANCE = T.StructType(
     ]
 )
 
-# Payload fields kept by normalisation, as (API field, contract column), in
-# contract order. Every other field, flat or nested, is dropped.
+# Payload fields kept by normalisation, as (API field, table column), in
+# table order. Every other field, flat or nested, is dropped.
 FIELD_MAP = (
     ("id", "coin_id"),
     ("symbol", "symbol"),

@@ -103,7 +103,7 @@ def _read_field(m: Column, api: str, column: str) -> Column:
 def normalize_pages(checked: DataFrame) -> DataFrame:
     """One Bronze row per array element of every accepted page (repeats kept).
 
-    Fields are renamed to the contract, numbers read leniently (unparseable
+    Fields take their Bronze column names, numbers are read leniently (unparseable
     text, 'NaN' and NULL give NULL; integers round half to even), the symbol
     upper-cased, and each row stamped from its page's run clock: extracted_at
     in UTC with six fractional digits, its UTC day, and the batch file name.

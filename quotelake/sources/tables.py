@@ -2,7 +2,7 @@
 
 Bronze may be a flat Parquet file carrying ``dt`` as a column or a folder
 partitioned by ``dt=YYYY-MM-DD``; both read the same way. Columns always come
-back in contract order.
+back in table order.
 """
 
 from __future__ import annotations

@@ -16,7 +16,8 @@ from quotelake.plans.lake import Lake
 from quotelake.schemas import BRONZE, BRONZE_COLUMNS
 from quotelake.session import new_run_folder
 
-# (row, coin_id, symbol, day, time, price, cap, volume, high, low, change_24h)
+# Made up for the test: (row, coin_id, symbol, day, time, price, cap, volume,
+# high, low, change_24h).
 ROWS = [
     (1, "bitcoin", "BTC", "2026-06-01", "10:00", 100.0, 5000, 500, 110.0, 90.0, 1.0),
     (2, "bitcoin", "BTC", "2026-06-01", "12:00", 200.0, 6000, 600, 220.0, 180.0, 2.0),

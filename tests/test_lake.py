@@ -87,6 +87,7 @@ def test_daily_refresh_runs_in_order_and_gold_reads_loaded_silver(spark, sf001):
 
 def test_publish_keeps_latest_upload_once(spark):
     t0 = dt.datetime(2026, 1, 1, 10)
+    # A made-up listing of staged files.
     listing = spark.createDataFrame(
         [
             (1, "coins_markets_20250101T120000Z.parquet", t0, 100),
@@ -126,3 +127,13 @@ def test_backfill_replays_one_load_per_landing_day(spark, sf001):
     assert silver.count() == silver.select("coin_id", "snapshot_date").distinct().count()
     stored = silver_of(spark, sf001)
     assert stored.subtract(silver).count() == 0
+
+
+def test_compaction_keeps_content_in_one_generation(spark, sf001):
+    lake = fresh_lake(spark, "test-compact")
+    lake.silver.adopt(f"{sf001}/silver_markets.parquet")
+    jobs.load_silver(bronze_of(spark, sf001), lake)
+    before = {tuple(r) for r in lake.silver.read().collect()}
+    lake.silver.compact()
+    assert [r.kind for r in lake.silver.live_loads()] == ["replace"]
+    assert {tuple(r) for r in lake.silver.read().collect()} == before
