@@ -35,7 +35,7 @@ from quotelake.plans.lake import (
     read_folder,
 )
 from quotelake.schemas import BRONZE, INGESTED_COLUMNS, KEY
-from quotelake.sources.landing import published_files
+from quotelake.sources.landing import published_files, staged_batches
 from quotelake.sources.payloads import check_pages, normalize_pages, rejected_pages
 
 PAGE_LOG = T.StructType(
@@ -245,6 +245,12 @@ def publish_listing(listing: DataFrame, lake: Lake) -> int:
     return overwrite_partitions(published_files(listing), lake.published_path, partition_by="dt")
 
 
+def publish_staged_files(spark, staging_path: str, lake: Lake) -> int:
+    """Append the rows of the staged batch files whose names pass the check to
+    Bronze, each under the day in its file name; returns rows written."""
+    return append_table(staged_batches(spark, staging_path), lake.bronze_path, partition_by="dt")
+
+
 def read_published(lake: Lake) -> DataFrame:
     return read_folder(lake.spark, lake.published_path, PUBLISHED)
 

@@ -7,10 +7,15 @@ Uploading the same name again replaces the earlier copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelake.functions.columns import BATCH_NAME
+from quotelake.schemas import BRONZE, BRONZE_COLUMNS, SNAPSHOT_COLUMNS
+
+# A batch file as the extractor writes it: the 22 snapshot columns.
+STAGED_BATCH = T.StructType([f for f in BRONZE.fields if f.name in SNAPSHOT_COLUMNS])
 
 
 def route_file_names(files: DataFrame, name: str = "file_name") -> DataFrame:
@@ -43,6 +48,23 @@ def published_files(files: DataFrame) -> DataFrame:
     )
 
 
+def staged_batches(spark: SparkSession, staging_path: str) -> DataFrame:
+    """Rows of the batch files in a staging folder, each with the name of its
+    file and its upload time (the file's modification time), routed by name:
+    rows of rejected names are dropped, the rest carry their ``dt``.
+
+    Bronze keeps every upload; a file uploaded again under the same name
+    lands with a later ``landed_at``, and readers that want the lake's
+    overwrite-on-reupload view keep each file's latest upload only.
+    """
+    rows = spark.read.schema(STAGED_BATCH).parquet(staging_path).select(
+        *SNAPSHOT_COLUMNS,
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+    return route_file_names(rows, "source_file").where("accepted").select(*BRONZE_COLUMNS)
+
+
 # Reference SQL (DuckDB) over a view ``landing_files``; tests compare
 # :func:`route_file_names` with it.
 FILE_NAME_ROUTING_SQL = r"""

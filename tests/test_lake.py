@@ -137,3 +137,49 @@ def test_compaction_keeps_content_in_one_generation(spark, sf001):
     lake.silver.compact()
     assert [r.kind for r in lake.silver.live_loads()] == ["replace"]
     assert {tuple(r) for r in lake.silver.read().collect()} == before
+
+
+def test_publishing_staged_files_routes_by_name_and_keeps_latest_upload(spark, sf001, tmp_path):
+    from quotelake.operators.quality import retry_dedupe
+    from quotelake.schemas import BRONZE_COLUMNS
+    from quotelake.sources import read_bronze
+    from quotelake.sources.landing import STAGED_BATCH
+
+    import os
+    import time
+
+    import pyarrow.parquet as pq
+
+    sample = bronze_of(spark, sf001).where("snapshot_date = '2024-03-05'").select(*STAGED_BATCH.names)
+    rows = sample.count()
+    # Made-up staged uploads: a good name, a name without a time part, and a
+    # good name with a suffix (accepted: the check is anchored at the start).
+    names = [
+        "coins_markets_20240305T101000Z.parquet",
+        "coins_markets_20240305.parquet",
+        "coins_markets_20240306T090000Z.parquet.bak",
+    ]
+
+    table = sample.toArrow()
+
+    def stage(folder, chosen):
+        os.makedirs(folder)
+        for name in chosen:
+            pq.write_table(table, os.path.join(folder, name))
+
+    lake = fresh_lake(spark, "test-publish-files")
+    stage(tmp_path / "first", names)
+    jobs.publish_staged_files(spark, str(tmp_path / "first"), lake)
+    time.sleep(1.1)
+    stage(tmp_path / "second", names[:1])
+    jobs.publish_staged_files(spark, str(tmp_path / "second"), lake)
+
+    bronze = read_bronze(spark, lake.bronze_path)
+    by_file = {(r.source_file, r.dt): r["count"] for r in bronze.groupBy("source_file", "dt").count().collect()}
+    assert by_file == {
+        (names[0], "2024-03-05"): 2 * rows,
+        (names[2], "2024-03-06"): rows,
+    }
+    latest = retry_dedupe(bronze)
+    assert latest.where(f"source_file = '{names[0]}'").count() == rows
+    assert latest.columns == list(BRONZE_COLUMNS)
