@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions import batch_file_name, nan_to_null, safe_timestamp
+from quotelake.functions import nan_to_null, safe_timestamp, utc_day
 from quotelake.operators.gold import MARKET_OVERVIEW_TEMPLATE, coin_performance, market_overview
 from quotelake.operators.quality import quality_report
 from quotelake.operators.silver import (
@@ -29,48 +29,14 @@ from quotelake.operators.silver import (
 from quotelake.plans.lake import (
     Lake,
     LoadResult,
-    append_table,
     bronze_rows,
     overwrite_partitions,
     read_folder,
 )
-from quotelake.schemas import BRONZE, INGESTED_COLUMNS, KEY
+from quotelake.schemas import INGESTED_COLUMNS, KEY
 from quotelake.sources.landing import published_files, staged_batches
-from quotelake.sources.payloads import check_pages, normalize_pages, rejected_pages
+from quotelake.sources.payloads import check_pages, normalize_pages, page_verdicts, rejected_pages
 
-PAGE_LOG = T.StructType(
-    [
-        T.StructField("payload_id", T.LongType(), True),
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("accepted", T.BooleanType(), True),
-        T.StructField("reason", T.StringType(), True),
-        T.StructField("missing_fields", T.ArrayType(T.StringType()), True),
-        T.StructField("rows_written", T.LongType(), True),
-        T.StructField("batch_file", T.StringType(), True),
-    ]
-)
-REJECTED_PAGES = T.StructType(
-    [
-        T.StructField("payload_id", T.LongType(), True),
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("run_clock", T.StringType(), True),
-        T.StructField("page", T.IntegerType(), True),
-        T.StructField("per_page", T.IntegerType(), True),
-        T.StructField("reason", T.StringType(), True),
-        T.StructField("missing_fields", T.ArrayType(T.StringType()), True),
-        T.StructField("body", T.StringType(), True),
-    ]
-)
-REJECTED_ROWS = T.StructType(
-    [
-        T.StructField("coin_id", T.StringType(), True),
-        T.StructField("snapshot_date", T.StringType(), True),
-        T.StructField("extracted_at", T.StringType(), True),
-        T.StructField("source_file", T.StringType(), True),
-        T.StructField("current_price", T.DoubleType(), True),
-        T.StructField("reason", T.StringType(), True),
-    ]
-)
 PUBLISHED = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),
@@ -80,7 +46,6 @@ PUBLISHED = T.StructType(
         T.StructField("uploads", T.LongType(), True),
     ]
 )
-BRONZE_WITH_PAGE = T.StructType(list(BRONZE.fields) + [T.StructField("payload_id", T.LongType(), True)])
 
 
 # ---------------------------------------------------------------- Silver
@@ -190,33 +155,46 @@ class IngestResult:
     rows_written: int
 
 
-def validate_pages(payloads: DataFrame, lake: Lake) -> DataFrame:
-    """Check every landed page, log its verdict and the rows it yields, and
-    keep rejected pages whole in the quarantine. Returns the checked pages,
-    persisted (memory, spilling to disk) so callers do not parse them again;
-    the caller unpersists."""
-    checked = check_pages(payloads).persist(StorageLevel.MEMORY_AND_DISK)
-    page_log = checked.select(
-        "payload_id",
-        "file_name",
-        "accepted",
-        "reason",
-        "missing_fields",
-        F.when(F.col("accepted"), F.size("elements")).otherwise(0).cast("long").alias("rows_written"),
-        F.when(F.col("accepted"), batch_file_name(safe_timestamp("run_clock"))).alias("batch_file"),
+def _not_yet_stored(checked: DataFrame, lake: Lake) -> DataFrame:
+    """Pages neither in committed Bronze nor in the quarantine. Bronze is
+    read only for the days the pages can land on (a broadcast day list, so
+    day partitions are pruned)."""
+    days = checked.select(utc_day(safe_timestamp("run_clock")).alias("dt")).distinct()
+    stored = (
+        lake.bronze.read()
+        .join(F.broadcast(days), "dt", "left_semi")
+        .select("payload_id")
+        .unionByName(lake.rejected_pages.read().select("payload_id"))
+        .where(F.col("payload_id").isNotNull())
+        .distinct()
     )
-    append_table(page_log, lake.page_log_path)
-    append_table(rejected_pages(checked), lake.rejected_pages_path)
-    return checked
+    return checked.join(stored, "payload_id", "left_anti")
+
+
+def validate_pages(payloads: DataFrame, lake: Lake) -> DataFrame:
+    """Check every landed page and add the rejected ones not quarantined yet
+    to the quarantine. Returns the verdict of every page (a plan over the
+    landed pages, evaluated when used)."""
+    lake.rejected_pages.append(rejected_pages(_not_yet_stored(check_pages(payloads), lake)))
+    return page_verdicts(check_pages(payloads))
 
 
 def ingest_pages(payloads: DataFrame, lake: Lake) -> IngestResult:
-    """Validate landed pages (see :func:`validate_pages`) and append the rows
-    of accepted pages to Bronze under ``dt=<snapshot_date>``. A lost cached
-    block is recomputed from the landed pages."""
-    checked = validate_pages(payloads, lake)
+    """Validate landed pages, append the rows of accepted pages to Bronze
+    under ``dt=<snapshot_date>`` and quarantine rejected ones.
+
+    Each page lands once in exactly one of the two tables: pages already in
+    either are skipped, Bronze is committed before the quarantine, and a write
+    that stopped part-way is invisible. Rerunning over the same pages, or
+    after a failure, adds nothing twice. Pages are parsed once and kept
+    (memory, spilling to disk) for both writes.
+    """
+    checked = check_pages(payloads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = append_table(bronze_rows(normalize_pages(checked)), lake.bronze_path, partition_by="dt")
+        fresh = _not_yet_stored(checked, lake).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = lake.bronze.append(bronze_rows(normalize_pages(fresh))).rows
+        lake.rejected_pages.append(rejected_pages(fresh))
+        fresh.unpersist()
     finally:
         checked.unpersist()
     return IngestResult(rows)
@@ -224,18 +202,25 @@ def ingest_pages(payloads: DataFrame, lake: Lake) -> IngestResult:
 
 def read_ingested(lake: Lake) -> DataFrame:
     """Bronze rows that came from landed pages, in the ingest column order."""
-    rows = read_folder(lake.spark, lake.bronze_path, BRONZE_WITH_PAGE)
+    rows = lake.bronze.read()
     return rows.where(F.col("payload_id").isNotNull()).withColumn("batch_file", F.col("source_file")).select(
         *INGESTED_COLUMNS
     )
 
 
-def read_page_log(lake: Lake) -> DataFrame:
-    return read_folder(lake.spark, lake.page_log_path, PAGE_LOG)
+def rows_written_per_batch(lake: Lake) -> DataFrame:
+    """Rows each batch file (and each of its pages) put in Bronze, from the
+    committed rows themselves."""
+    return (
+        lake.bronze.read()
+        .where(F.col("payload_id").isNotNull())
+        .groupBy("source_file", "payload_id")
+        .agg(F.count(F.lit(1)).alias("rows_written"))
+    )
 
 
 def read_rejected_pages(lake: Lake) -> DataFrame:
-    return read_folder(lake.spark, lake.rejected_pages_path, REJECTED_PAGES)
+    return lake.rejected_pages.read()
 
 
 def publish_listing(listing: DataFrame, lake: Lake) -> int:
@@ -248,7 +233,8 @@ def publish_listing(listing: DataFrame, lake: Lake) -> int:
 def publish_staged_files(spark, staging_path: str, lake: Lake) -> int:
     """Append the rows of the staged batch files whose names pass the check to
     Bronze, each under the day in its file name; returns rows written."""
-    return append_table(staged_batches(spark, staging_path), lake.bronze_path, partition_by="dt")
+    staged = staged_batches(spark, staging_path).withColumn("payload_id", F.lit(None).cast("long"))
+    return lake.bronze.append(staged).rows
 
 
 def read_published(lake: Lake) -> DataFrame:
@@ -256,11 +242,13 @@ def read_published(lake: Lake) -> DataFrame:
 
 
 def quarantine_rows(rejected: DataFrame, lake: Lake) -> int:
-    return append_table(rejected, lake.rejected_rows_path)
+    """Replace the quarantine of Bronze rows the validity rule discards (it
+    describes all of Bronze, so a rerun leaves the same table)."""
+    return lake.rejected_rows.replace(rejected).rows
 
 
 def read_quarantined_rows(lake: Lake) -> DataFrame:
-    return read_folder(lake.spark, lake.rejected_rows_path, REJECTED_ROWS)
+    return lake.rejected_rows.read()
 
 
 # ------------------------------------------------------------ acceptance

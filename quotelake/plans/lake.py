@@ -32,10 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.schemas import (
-    BRONZE_COLUMNS,
+    BRONZE_WITH_PAGE,
     COIN_PERFORMANCE,
     MARKET_OVERVIEW,
     QUALITY_REPORT,
+    REJECTED_PAGES,
+    REJECTED_ROWS,
     SILVER,
 )
 from quotelake.session import new_load_id, use_utc
@@ -49,18 +51,6 @@ LOAD_LOG = T.StructType(
         T.StructField("location", T.StringType(), True),
     ]
 )
-_PROBE = T.StructType([T.StructField("_probe", T.StringType(), True)])
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything has been written at ``path``."""
-    try:
-        spark.read.schema(_PROBE).parquet(path)
-    except AnalysisException:
-        return False
-    return True
-
-
 def write_counted(df: DataFrame, write) -> int:
     """Run ``write(df)`` and return how many rows it wrote, measured during the
     write itself (no second pass)."""
@@ -233,6 +223,13 @@ class TableSpec:
         return LoggedTable(spark, root, self.schema, self.partition_by, self.sort_by)
 
 
+# Bronze rows written by this lake's jobs (ingested pages, published batch
+# files), partitioned by the lake day.
+BRONZE_TABLE = TableSpec(BRONZE_WITH_PAGE, "dt", ("source_file", "coin_id"))
+# Pages rejected by validation, kept whole.
+REJECTED_PAGES_TABLE = TableSpec(REJECTED_PAGES, None, ("payload_id",))
+# Bronze rows the validity rule discards, with the reason.
+REJECTED_ROWS_TABLE = TableSpec(REJECTED_ROWS, None, ("source_file",))
 # Silver: one row per coin and day, partitioned by day, sorted by coin.
 SILVER_TABLE = TableSpec(SILVER, "snapshot_date", ("coin_id",))
 # One row per day: small whatever the volume, so a single sorted folder.
@@ -250,29 +247,16 @@ class Lake:
         use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bronze_path = f"{self.root}/bronze"
+        self.bronze = BRONZE_TABLE.open(spark, f"{self.root}/bronze")
         self.silver = SILVER_TABLE.open(spark, f"{self.root}/silver")
         self.quality_report = QUALITY_REPORT_TABLE.open(spark, f"{self.root}/silver_quality_report")
         self.market_overview = MARKET_OVERVIEW_TABLE.open(spark, f"{self.root}/gold/market_overview")
         self.coin_performance = COIN_PERFORMANCE_TABLE.open(spark, f"{self.root}/gold/coin_performance")
-        self.rejected_rows_path = f"{self.root}/quarantine/bronze_rejected_rows"
-        self.rejected_pages_path = f"{self.root}/quarantine/payload_pages"
-        self.page_log_path = f"{self.root}/bronze_page_log"
+        self.rejected_rows = REJECTED_ROWS_TABLE.open(spark, f"{self.root}/quarantine/bronze_rejected_rows")
+        self.rejected_pages = REJECTED_PAGES_TABLE.open(spark, f"{self.root}/quarantine/payload_pages")
         self.published_path = f"{self.root}/published_files"
 
 
-def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Append to a plain Parquet folder (Bronze, logs, quarantines)."""
-
-    def write(d: DataFrame) -> None:
-        writer = d.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-
-    return write_counted(df, write)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> int:
     """Overwrite only the partitions present in ``df``; others are kept."""
 
@@ -301,5 +285,5 @@ def bronze_rows(ingested: DataFrame, landed_at=None) -> DataFrame:
         ingested.withColumn("dt", F.col("snapshot_date"))
         .withColumn("source_file", F.col("batch_file"))
         .withColumn("landed_at", landed)
-        .select(*BRONZE_COLUMNS, "payload_id")
+        .select(*BRONZE_WITH_PAGE.names)
     )

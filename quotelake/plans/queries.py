@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import gold, quality, silver
 from quotelake.plans import jobs
 from quotelake.plans.lake import Lake
-from quotelake.schemas import INGESTED_COLUMNS
+from quotelake.schemas import BRONZE_COLUMNS, INGESTED_COLUMNS
 from quotelake.session import new_run_folder, use_utc
 from quotelake.sources.landing import route_file_names
 from quotelake.sources.payloads import check_pages, field_profile
@@ -96,7 +96,9 @@ def end_to_end_from_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Landed pages into Bronze, then the daily refresh over all Bronze."""
     lake = lake_with_silver(spark, folder, "end_to_end_from_payloads")
     jobs.ingest_pages(payloads_of(spark, folder), lake)
-    bronze = read_bronze(spark, table_path(folder, "bronze_markets"), lake.bronze_path)
+    bronze = read_bronze(spark, table_path(folder, "bronze_markets")).unionByName(
+        lake.bronze.read().select(*BRONZE_COLUMNS)
+    )
     jobs.daily_refresh(bronze, lake)
     return jobs.read_market_overview(lake)
 
@@ -242,8 +244,7 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def payload_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict per landed page; rejected pages go to the quarantine."""
     lake = new_lake(spark, "payload_validation")
-    jobs.validate_pages(payloads_of(spark, folder), lake).unpersist()
-    return jobs.read_page_log(lake).select("payload_id", "accepted", "reason", "missing_fields")
+    return jobs.validate_pages(payloads_of(spark, folder), lake)
 
 
 def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:

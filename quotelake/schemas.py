@@ -94,6 +94,10 @@ SILVER = T.StructType(
 )
 SILVER_COLUMNS = tuple(SILVER.names)
 
+# Bronze rows in the lake: the Bronze columns plus the landed page each row
+# came from (NULL for rows that did not come from a page).
+BRONZE_WITH_PAGE = T.StructType(list(BRONZE.fields) + [T.StructField("payload_id", T.LongType(), True)])
+
 # Normalised payload rows: the 22 Bronze snapshot columns, plus lineage.
 INGESTED = T.StructType(
     _market_fields()
@@ -118,6 +122,32 @@ PAYLOADS = T.StructType(
     ]
 )
 
+# Quarantined pages: the page, why it was rejected, and its body.
+REJECTED_PAGES = T.StructType(
+    [
+        T.StructField("payload_id", T.LongType(), True),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("run_clock", T.StringType(), True),
+        T.StructField("page", T.IntegerType(), True),
+        T.StructField("per_page", T.IntegerType(), True),
+        T.StructField("reason", T.StringType(), True),
+        T.StructField("missing_fields", T.ArrayType(T.StringType()), True),
+        T.StructField("body", T.StringType(), True),
+    ]
+)
+
+# Quarantined Bronze rows: where they came from and why they were dropped.
+REJECTED_ROWS = T.StructType(
+    [
+        T.StructField("coin_id", T.StringType(), True),
+        T.StructField("snapshot_date", T.StringType(), True),
+        T.StructField("extracted_at", T.StringType(), True),
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("current_price", T.DoubleType(), True),
+        T.StructField("reason", T.StringType(), True),
+    ]
+)
+
 LANDING_FILES = T.StructType(
     [
         T.StructField("file_id", T.LongType(), True),

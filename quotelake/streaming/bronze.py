@@ -11,18 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.plans.lake import bronze_rows
-from quotelake.schemas import BRONZE, INGESTED_COLUMNS, PAYLOADS
+from quotelake.schemas import BRONZE_WITH_PAGE, INGESTED_COLUMNS, PAYLOADS
 from quotelake.sources.payloads import check_pages, normalize_pages, rejected_pages
 from quotelake.sources.tables import read_table
 from quotelake.streaming.sources import read_stream, with_trigger
 
-BRONZE_WITH_PAGE = T.StructType(list(BRONZE.fields) + [T.StructField("payload_id", T.LongType(), True)])
-
-
 def start_bronze_ingest(
     spark: SparkSession,
     landing_path: str,

@@ -164,3 +164,14 @@ def test_coin_performance_derived_columns(spark):
     assert got.keys() == want.keys()
     for k, (r, v) in want.items():
         assert close(got[k][0], r) and close(got[k][1], v), k
+
+
+def test_refresh_stops_at_a_failed_load(spark):
+    lake = Lake(spark, new_run_folder(spark, "golden-stop"))
+    bronze = bronze_rows(spark, overrides={2: {"snapshot_date": "2026-13-01"}})
+    with pytest.raises(Exception, match="snapshot_date"):
+        jobs.daily_refresh(bronze, lake)
+    assert not lake.silver.exists()
+    assert not lake.quality_report.exists()
+    assert not lake.market_overview.exists()
+    assert not lake.coin_performance.exists()

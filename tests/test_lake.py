@@ -142,7 +142,6 @@ def test_compaction_keeps_content_in_one_generation(spark, sf001):
 def test_publishing_staged_files_routes_by_name_and_keeps_latest_upload(spark, sf001, tmp_path):
     from quotelake.operators.quality import retry_dedupe
     from quotelake.schemas import BRONZE_COLUMNS
-    from quotelake.sources import read_bronze
     from quotelake.sources.landing import STAGED_BATCH
 
     import os
@@ -174,7 +173,7 @@ def test_publishing_staged_files_routes_by_name_and_keeps_latest_upload(spark, s
     stage(tmp_path / "second", names[:1])
     jobs.publish_staged_files(spark, str(tmp_path / "second"), lake)
 
-    bronze = read_bronze(spark, lake.bronze_path)
+    bronze = lake.bronze.read().select(*BRONZE_COLUMNS)
     by_file = {(r.source_file, r.dt): r["count"] for r in bronze.groupBy("source_file", "dt").count().collect()}
     assert by_file == {
         (names[0], "2024-03-05"): 2 * rows,
@@ -183,3 +182,17 @@ def test_publishing_staged_files_routes_by_name_and_keeps_latest_upload(spark, s
     latest = retry_dedupe(bronze)
     assert latest.where(f"source_file = '{names[0]}'").count() == rows
     assert latest.columns == list(BRONZE_COLUMNS)
+
+
+def test_ingesting_the_same_pages_twice_adds_nothing(spark, sf001):
+    from quotelake.plans.queries import payloads_of
+
+    lake = fresh_lake(spark, "test-ingest-twice")
+    first = jobs.ingest_pages(payloads_of(spark, sf001), lake)
+    second = jobs.ingest_pages(payloads_of(spark, sf001), lake)
+    assert first.rows_written > 0 and second.rows_written == 0
+    assert jobs.read_ingested(lake).count() == first.rows_written
+    pages = jobs.read_rejected_pages(lake)
+    assert pages.count() == pages.select("payload_id").distinct().count()
+    per_batch = jobs.rows_written_per_batch(lake).agg({"rows_written": "sum"}).first()[0]
+    assert per_batch == first.rows_written
