@@ -276,9 +276,14 @@ def acceptance_checks(bronze: DataFrame, lake: Lake) -> DataFrame:
     price_positive = silver.agg(F.count_if(price.isNull() | (price <= 0)).alias("failing"))
     silver_days = silver.select("snapshot_date").distinct().withColumn("in_silver", F.lit(True))
     overview_days = overview.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n"))
-    one_per_day = (
-        silver_days.join(overview_days, "snapshot_date", "full_outer")
-        .agg(F.count_if(F.col("in_silver").isNull() | F.col("n").isNull() | (F.col("n") != 1)).alias("failing"))
+    # Silver days without exactly one overview row count once each; overview
+    # rows for days Silver lacks count one per row.
+    one_per_day = silver_days.join(overview_days, "snapshot_date", "full_outer").agg(
+        F.sum(
+            F.when(F.col("in_silver").isNull(), F.col("n"))
+            .when(F.col("n").isNull() | (F.col("n") != 1), F.lit(1))
+            .otherwise(F.lit(0))
+        ).alias("failing")
     )
     btc = F.col("btc_dominance_pct")
     plausible = overview.agg(F.count_if(btc.isNull() | (btc < 45) | (btc > 60)).alias("failing"))

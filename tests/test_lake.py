@@ -196,3 +196,23 @@ def test_ingesting_the_same_pages_twice_adds_nothing(spark, sf001):
     assert pages.count() == pages.select("payload_id").distinct().count()
     per_batch = jobs.rows_written_per_batch(lake).agg({"rows_written": "sum"}).first()[0]
     assert per_batch == first.rows_written
+
+
+def test_acceptance_checks_count_offending_rows(spark, sf001):
+    lake = fresh_lake(spark, "test-acceptance")
+    lake.silver.adopt(f"{sf001}/silver_markets.parquet")
+    bronze = bronze_of(spark, sf001)
+    jobs.load_silver(bronze, lake)
+    overview = jobs.market_overview(lake.silver.read())
+    # A made-up extra overview row twice for a day Silver does not hold, and a
+    # second row for a day it does.
+    first_day = overview.agg(F.min("snapshot_date")).first()[0]
+    stray = overview.where(F.col("snapshot_date") == F.lit(first_day))
+    absent = stray.withColumn("snapshot_date", F.lit(dt.date(1999, 1, 1)))
+    lake.market_overview.replace(overview.unionByName(stray).unionByName(absent).unionByName(absent))
+    checks = {r.check: (r.passed, r.failing) for r in jobs.acceptance_checks(bronze, lake).collect()}
+    assert checks["overview_one_row_per_day"] == (False, 3)
+    assert checks["silver_key_unique"] == (True, 0)
+    assert checks["silver_key_not_null"] == (True, 0)
+    assert checks["silver_price_positive"] == (True, 0)
+    assert checks["rerun_adds_nothing"] == (True, 0)
