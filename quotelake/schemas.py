@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 KEY = ("coin_id", "snapshot_date")
 
 # The 19 market columns shared by every layer, in table order.
-TEXT_COLUMNS = ("coin_id", "symbol", "name")
 LONG_COLUMNS = ("market_cap", "market_cap_rank", "total_volume")
 DOUBLE_COLUMNS = (
     "current_price",

@@ -23,7 +23,6 @@ from quotelake.functions import (
 from quotelake.schemas import API_FIELDS, DOUBLE_COLUMNS, FIELD_MAP, INGESTED_COLUMNS, LONG_COLUMNS
 
 ELEMENTS_TYPE = "array<map<string,string>>"
-REASONS = ("not_json", "not_array", "empty", "missing_field", "ok")
 
 
 def _has_key(m: Column, field: str | Column) -> Column:
