@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions import nan_to_null, safe_timestamp, utc_day
+from quotelake.functions import nan_to_null, safe_date, safe_timestamp, utc_day
 from quotelake.operators.gold import MARKET_OVERVIEW_TEMPLATE, coin_performance, market_overview
-from quotelake.operators.quality import quality_report
+from quotelake.operators.quality import day_range, quality_report
 from quotelake.operators.silver import (
     SILVER_FULL_REBUILD_SQL,
     SILVER_INCREMENTAL_LOAD_SQL,
@@ -147,6 +147,41 @@ def daily_refresh(bronze: DataFrame, lake: Lake) -> RefreshResult:
     return RefreshResult(loaded, quality, overview, performance)
 
 
+def _replace_days(table, fresh: DataFrame, days: DataFrame) -> int:
+    """Store ``fresh`` in place of the rows of ``days`` (NULL day included)
+    and keep every other stored row."""
+    kept = table.read().join(
+        F.broadcast(days.withColumnRenamed("snapshot_date", "_day")),
+        F.col("snapshot_date").eqNullSafe(F.col("_day")),
+        "left_anti",
+    )
+    return table.replace(kept.unionByName(fresh.select(*table.columns))).rows
+
+
+def incremental_refresh(bronze: DataFrame, lake: Lake, lo, hi) -> RefreshResult:
+    """The daily refresh restricted to the Bronze day partitions in [lo, hi].
+
+    Silver loads from those partitions only. The quality report, overview and
+    coin performance are recomputed for the snapshot days those rows carry —
+    Bronze is read again for just those days (a filter the scan can use), so
+    rows of the same day landed under another partition still count — and
+    every other day is carried over as stored. Run after a full refresh of
+    the earlier partitions, it leaves the same tables as one
+    :func:`daily_refresh` over all of Bronze whenever no coin-day has valid
+    rows on both sides of ``lo``.
+    """
+    recent = day_range(bronze, lo, hi)
+    loaded = load_silver(recent, lake)
+    day_text = recent.select(F.col("snapshot_date").alias("_text")).distinct()
+    days = day_text.select(safe_date("_text").alias("snapshot_date")).distinct()
+    same_days = bronze.join(F.broadcast(day_text), bronze["snapshot_date"].eqNullSafe(F.col("_text")), "left_semi")
+    quality = _replace_days(lake.quality_report, quality_report(same_days), days)
+    silver = lake.silver.read().join(F.broadcast(days), "snapshot_date", "left_semi")
+    overview = _replace_days(lake.market_overview, market_overview(silver), days)
+    performance = _replace_days(lake.coin_performance, coin_performance(silver), days)
+    return RefreshResult(loaded, quality, overview, performance)
+
+
 # ------------------------------------------------------------- ingestion
 
 

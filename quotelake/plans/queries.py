@@ -92,6 +92,19 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_market_overview(lake)
 
 
+def incremental_daily_refresh(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """A refresh of all Bronze up to the last ``days`` day partitions, then an
+    incremental refresh of those days only, as a daily schedule runs it; the
+    resulting overview."""
+    lake = lake_with_silver(spark, folder, "incremental_daily_refresh")
+    bronze = bronze_of(spark, folder)
+    last = bronze.agg(F.max(F.try_to_date("dt", "yyyy-MM-dd")).alias("d")).first().d
+    start = last - _dt.timedelta(days=days - 1)
+    jobs.daily_refresh(bronze.where(F.col("dt") < F.lit(start.isoformat())), lake)
+    jobs.incremental_refresh(bronze, lake, start, last)
+    return jobs.read_market_overview(lake)
+
+
 def end_to_end_from_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Landed pages into Bronze, then the daily refresh over all Bronze."""
     lake = lake_with_silver(spark, folder, "end_to_end_from_payloads")

@@ -216,3 +216,25 @@ def test_acceptance_checks_count_offending_rows(spark, sf001):
     assert checks["silver_key_not_null"] == (True, 0)
     assert checks["silver_price_positive"] == (True, 0)
     assert checks["rerun_adds_nothing"] == (True, 0)
+
+
+def test_incremental_refresh_after_a_full_refresh_equals_one_full_refresh(spark, sf001):
+    bronze = bronze_of(spark, sf001)
+    full = fresh_lake(spark, "test-full-refresh")
+    full.silver.adopt(f"{sf001}/silver_markets.parquet")
+    jobs.daily_refresh(bronze, full)
+    part = fresh_lake(spark, "test-incremental-refresh")
+    part.silver.adopt(f"{sf001}/silver_markets.parquet")
+    jobs.daily_refresh(bronze.where("dt < '2024-04-01'"), part)
+    jobs.incremental_refresh(bronze, part, "2024-04-01", "2024-12-31")
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    def same(a, b):
+        return len(a) == len(b) and all(same_row(x, y) for x, y in zip(a, b))
+
+    assert rows(full.silver.read()) == rows(part.silver.read())
+    assert same(rows(jobs.read_quality_report(full)), rows(jobs.read_quality_report(part)))
+    assert same(rows(jobs.read_market_overview(full)), rows(jobs.read_market_overview(part)))
+    assert same(rows(jobs.read_coin_performance(full)), rows(jobs.read_coin_performance(part)))

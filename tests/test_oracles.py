@@ -36,6 +36,7 @@ CASES = [
     ("silver_load_blockers", queries.silver_load_blockers, silver.SILVER_LOAD_BLOCKERS_SQL),
     ("bronze_rejected_rows", queries.bronze_rejected_rows, silver.BRONZE_REJECTED_ROWS_SQL),
     ("daily_refresh", queries.daily_refresh, jobs.DAILY_REFRESH_SQL),
+    ("incremental_daily_refresh", queries.incremental_daily_refresh, jobs.DAILY_REFRESH_SQL),
     ("gold_partial_refresh", queries.gold_partial_refresh, jobs.GOLD_PARTIAL_REFRESH_SQL),
     ("silver_rebuild_diff", queries.silver_rebuild_diff, jobs.SILVER_REBUILD_DIFF_SQL),
     ("overview_from_bronze", queries.overview_from_bronze, jobs.OVERVIEW_FROM_BRONZE_SQL),
