@@ -163,7 +163,10 @@ class LoggedTable:
         together."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         log = self.spark.createDataFrame([(i, k, int(n), now, location) for i, k, n in records], LOAD_LOG)
-        log.coalesce(1).write.mode("append").parquet(self.log_path)
+        if len(records) > 1:
+            # Several records must land in one file to become visible together.
+            log = log.coalesce(1)
+        log.write.mode("append").parquet(self.log_path)
 
     def commit(self, load_id: str, kind: str, rows: int) -> None:
         self.commit_many([(load_id, kind, rows)])
