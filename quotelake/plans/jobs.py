@@ -1,7 +1,7 @@
 """The lake's jobs: Silver loads, reports, Gold refreshes and ingestion.
 
-Each job reads its inputs fresh, writes through :mod:`quotelake.plans.lake`
-and returns what it wrote, read back from storage. The daily refresh runs
+Each job reads its inputs fresh and writes through :mod:`quotelake.plans.lake`;
+the ``read_*`` functions return the stored tables. The daily refresh runs
 the Silver load, the quality report, the market overview and the coin
 performance table in that order and stops at the first failure.
 """
