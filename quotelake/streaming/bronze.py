@@ -1,58 +1,42 @@
 """Continuous ingestion of landed API pages into Bronze.
 
-Two streaming queries read the same landing folder: one appends the rows of
-accepted pages to Bronze partitioned by ``dt``, the other appends rejected
-pages to the quarantine. Both use Spark's file sink, whose commit log makes
-every page's rows appear exactly once however often the job stops and
-restarts; progress lives in each query's checkpoint.
+One streaming query reads the landing folder and hands each micro-batch of
+pages to the batch ingest, which appends the rows of accepted pages to the
+lake's Bronze (partitioned by ``dt``) and rejected pages to the quarantine,
+skipping pages either table already holds. A micro-batch replayed after a
+restart therefore adds nothing twice, and a write that stopped part-way is
+never visible: each page lands exactly once. Progress lives in the query's
+checkpoint; each page is parsed once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.plans.lake import bronze_rows
-from quotelake.schemas import BRONZE_WITH_PAGE, INGESTED_COLUMNS, PAYLOADS
-from quotelake.sources.payloads import check_pages, normalize_pages, rejected_pages
-from quotelake.sources.tables import read_table
+from quotelake.plans.jobs import ingest_pages
+from quotelake.plans.lake import Lake
+from quotelake.schemas import PAYLOADS
 from quotelake.streaming.sources import read_stream, with_trigger
 
+
+def ingest_batch(lake: Lake, pages: DataFrame) -> int:
+    """Ingest one micro-batch of landed pages; returns rows appended."""
+    return ingest_pages(pages, lake).rows_written
+
+
 def start_bronze_ingest(
     spark: SparkSession,
     landing_path: str,
-    bronze_path: str,
-    quarantine_path: str,
+    lake: Lake,
     checkpoint_path: str,
     *,
     available_now: bool = True,
     interval: str | None = None,
     max_files: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the row and quarantine streams; returns both queries."""
+) -> StreamingQuery:
     pages = read_stream(spark, landing_path, PAYLOADS, max_files)
-    checked = check_pages(pages)
-    rows = (
-        bronze_rows(normalize_pages(checked))
-        .writeStream.format("parquet")
-        .partitionBy("dt")
-        .option("checkpointLocation", f"{checkpoint_path}/rows")
-        .outputMode("append")
+    writer = pages.writeStream.foreachBatch(lambda batch, _epoch: ingest_batch(lake, batch)).option(
+        "checkpointLocation", checkpoint_path
     )
-    quarantine = (
-        rejected_pages(checked)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_path}/quarantine")
-        .outputMode("append")
-    )
-    return [
-        with_trigger(rows, available_now, interval).start(bronze_path),
-        with_trigger(quarantine, available_now, interval).start(quarantine_path),
-    ]
-
-
-def read_streamed_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Rows the stream committed, in the ingest column order."""
-    rows = read_table(spark, bronze_path, BRONZE_WITH_PAGE)
-    return rows.withColumn("batch_file", F.col("source_file")).select(*INGESTED_COLUMNS)
+    return with_trigger(writer, available_now, interval).start()
