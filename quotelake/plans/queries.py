@@ -162,6 +162,11 @@ def coin_presence(spark: SparkSession, folder: str) -> DataFrame:
     return gold.coin_presence(silver_of(spark, folder))
 
 
+def coin_volatility(spark: SparkSession, folder: str, snapshots: int = 7) -> DataFrame:
+    """Rolling volatility of each coin's 24h change over its last snapshots."""
+    return gold.coin_volatility(silver_of(spark, folder), snapshots)
+
+
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """Advancers, decliners and the cap-weighted 24h change per Silver day."""
     return gold.market_breadth(silver_of(spark, folder))

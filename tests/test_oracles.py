@@ -20,6 +20,7 @@ CASES = [
     ("symbol_collisions", queries.symbol_collisions, gold.SYMBOL_COLLISIONS_SQL),
     ("coin_presence", queries.coin_presence, gold.COIN_PRESENCE_SQL),
     ("market_breadth", queries.market_breadth, gold.MARKET_BREADTH_SQL),
+    ("coin_volatility", queries.coin_volatility, gold.COIN_VOLATILITY_SQL),
     ("dominance_trend", queries.dominance_trend, gold.DOMINANCE_TREND_SQL),
     ("silver_quality_report", queries.silver_quality_report, quality.QUALITY_REPORT_SQL),
     ("quality_anomalies", queries.quality_anomalies, quality.QUALITY_ANOMALIES_SQL),
