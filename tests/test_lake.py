@@ -238,3 +238,20 @@ def test_incremental_refresh_after_a_full_refresh_equals_one_full_refresh(spark,
     assert same(rows(jobs.read_quality_report(full)), rows(jobs.read_quality_report(part)))
     assert same(rows(jobs.read_market_overview(full)), rows(jobs.read_market_overview(part)))
     assert same(rows(jobs.read_coin_performance(full)), rows(jobs.read_coin_performance(part)))
+
+
+def test_refresh_with_empty_bronze_keeps_silver_and_builds_gold(spark, sf001):
+    from quotelake.operators.quality import missing_snapshot_days
+    from quotelake.schemas import BRONZE
+
+    empty = spark.createDataFrame([], BRONZE)
+    lake = fresh_lake(spark, "test-empty")
+    lake.silver.adopt(f"{sf001}/silver_markets.parquet")
+    result = jobs.daily_refresh(empty, lake)
+    assert result.silver_load.rows == 0 and result.quality_rows == 0
+    days = silver_of(spark, sf001).select("snapshot_date").distinct().count()
+    assert jobs.read_market_overview(lake).count() == days
+    assert jobs.backfill_silver(empty, lake) == []
+    assert missing_snapshot_days(empty).count() == 0
+    jobs.incremental_refresh(empty, lake, "2024-01-01", "2024-12-31")
+    assert jobs.read_market_overview(lake).count() == days
