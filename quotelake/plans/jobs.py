@@ -226,10 +226,9 @@ def ingest_pages(payloads: DataFrame, lake: Lake) -> IngestResult:
     """
     checked = check_pages(payloads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fresh = _not_yet_stored(checked, lake).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = _not_yet_stored(checked, lake)
         rows = lake.bronze.append(bronze_rows(normalize_pages(fresh))).rows
         lake.rejected_pages.append(rejected_pages(fresh))
-        fresh.unpersist()
     finally:
         checked.unpersist()
     return IngestResult(rows)
