@@ -191,13 +191,21 @@ class IngestResult:
 
 
 def _not_yet_stored(checked: DataFrame, lake: Lake) -> DataFrame:
-    """Pages neither in committed Bronze nor in the quarantine. Bronze is
-    read only for the days the pages can land on (a broadcast day list, so
-    day partitions are pruned)."""
-    days = checked.select(utc_day(safe_timestamp("run_clock")).alias("dt")).distinct()
+    """Pages neither in committed Bronze nor in the quarantine.
+
+    Bronze is read only for the days the pages can land on: the distinct run
+    days of the incoming pages (one per calendar day at most) become a
+    partition filter on ``dt``. Whether the stored ids are broadcast is left
+    to adaptive execution, which measures them first.
+    """
+    days = sorted(
+        r.dt
+        for r in checked.select(utc_day(safe_timestamp("run_clock")).alias("dt")).distinct().collect()
+        if r.dt is not None
+    )
     stored = (
         lake.bronze.read()
-        .join(F.broadcast(days), "dt", "left_semi")
+        .where(F.col("dt").isin(days))
         .select("payload_id")
         .unionByName(lake.rejected_pages.read().select("payload_id"))
         .where(F.col("payload_id").isNotNull())

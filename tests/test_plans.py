@@ -91,3 +91,27 @@ def test_silver_reads_only_logged_write_folders(spark, sf001):
     lake.silver.write_files(queries.silver_of(spark, sf001), new_load_id())
     text = plan_text(lake.silver.read())
     assert f"load_id={loaded.load_id}" in text
+
+
+def test_day_range_load_prunes_stored_silver_days(spark, sf001):
+    from quotelake.operators.quality import day_range
+    from quotelake.plans.lake import Lake
+    from quotelake.session import new_run_folder
+
+    lake = Lake(spark, new_run_folder(spark, "test-plan-dpp"))
+    lake.silver.replace(queries.silver_of(spark, sf001))
+    bronze = day_range(queries.bronze_of(spark, sf001), "2024-03-15", "2024-03-31")
+    text = plan_text(silver.new_silver_rows(bronze, lake.silver.read()))
+    assert "dynamicpruningexpression(snapshot_date" in text
+
+
+def test_page_skip_reads_only_the_incoming_bronze_days(spark, sf001):
+    from quotelake.plans import jobs
+    from quotelake.plans.lake import Lake
+    from quotelake.session import new_run_folder
+    from quotelake.sources.payloads import check_pages
+
+    lake = Lake(spark, new_run_folder(spark, "test-plan-skip"))
+    jobs.ingest_pages(queries.payloads_of(spark, sf001), lake)
+    text = plan_text(jobs._not_yet_stored(check_pages(queries.payloads_of(spark, sf001)), lake))
+    assert "PartitionFilters: [" in text and "dt#" in text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
