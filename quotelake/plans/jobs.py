@@ -147,14 +147,12 @@ def daily_refresh(bronze: DataFrame, lake: Lake) -> RefreshResult:
     return RefreshResult(loaded, quality, overview, performance)
 
 
-def _replace_days(table, fresh: DataFrame, days: DataFrame) -> int:
-    """Store ``fresh`` in place of the rows of ``days`` (NULL day included)
-    and keep every other stored row."""
-    kept = table.read().join(
-        F.broadcast(days.withColumnRenamed("snapshot_date", "_day")),
-        F.col("snapshot_date").eqNullSafe(F.col("_day")),
-        "left_anti",
-    )
+def _replace_days(table, fresh: DataFrame, days: list, null_day: bool) -> int:
+    """Store ``fresh`` in place of the rows of ``days`` (and of the NULL day
+    when ``null_day``) and keep every other stored row."""
+    day = F.col("snapshot_date")
+    hit = day.isin(days) | (day.isNull() if null_day else F.lit(False))
+    kept = table.read().where(~F.coalesce(hit, F.lit(False)))
     return table.replace(kept.unionByName(fresh.select(*table.columns))).rows
 
 
@@ -163,22 +161,33 @@ def incremental_refresh(bronze: DataFrame, lake: Lake, lo, hi) -> RefreshResult:
 
     Silver loads from those partitions only. The quality report, overview and
     coin performance are recomputed for the snapshot days those rows carry —
-    Bronze is read again for just those days (a filter the scan can use), so
-    rows of the same day landed under another partition still count — and
-    every other day is carried over as stored. Run after a full refresh of
-    the earlier partitions, it leaves the same tables as one
+    Bronze is read again for just those days (an ``IN`` filter on the day
+    text that reaches the scan), so rows of the same day landed under another
+    partition still count — and every other day is carried over as stored.
+    When the range holds rows with an unreadable day, that NULL day is
+    recomputed from every unreadable row of Bronze. Run after a full refresh
+    of the earlier partitions, it leaves the same tables as one
     :func:`daily_refresh` over all of Bronze whenever no coin-day has valid
     rows on both sides of ``lo``.
     """
     recent = day_range(bronze, lo, hi)
     loaded = load_silver(recent, lake)
-    day_text = recent.select(F.col("snapshot_date").alias("_text")).distinct()
-    days = day_text.select(safe_date("_text").alias("snapshot_date")).distinct()
-    same_days = bronze.join(F.broadcast(day_text), bronze["snapshot_date"].eqNullSafe(F.col("_text")), "left_semi")
-    quality = _replace_days(lake.quality_report, quality_report(same_days), days)
-    silver = lake.silver.read().join(F.broadcast(days), "snapshot_date", "left_semi")
-    overview = _replace_days(lake.market_overview, market_overview(silver), days)
-    performance = _replace_days(lake.coin_performance, coin_performance(silver), days)
+    typed = safe_date("snapshot_date")
+    # One row: the distinct readable days (at most one per calendar day) and
+    # whether any day is unreadable.
+    summary = recent.agg(
+        F.collect_set(typed).alias("days"), F.max(typed.isNull()).alias("null_day")
+    ).first()
+    days = sorted(summary.days or [])
+    null_day = bool(summary.null_day)
+    texts = [d.isoformat() for d in days]
+    same_days = bronze.where(
+        F.col("snapshot_date").isin(texts) | (typed.isNull() if null_day else F.lit(False))
+    )
+    quality = _replace_days(lake.quality_report, quality_report(same_days), days, null_day)
+    silver = lake.silver.read().where(F.col("snapshot_date").isin(days))
+    overview = _replace_days(lake.market_overview, market_overview(silver), days, False)
+    performance = _replace_days(lake.coin_performance, coin_performance(silver), days, False)
     return RefreshResult(loaded, quality, overview, performance)
 
 

@@ -175,3 +175,23 @@ def test_refresh_stops_at_a_failed_load(spark):
     assert not lake.quality_report.exists()
     assert not lake.market_overview.exists()
     assert not lake.coin_performance.exists()
+
+
+def test_incremental_refresh_recomputes_the_unreadable_day_from_all_bronze(spark):
+    from quotelake.operators.quality import quality_report as report
+
+    # Made-up rows: unreadable days in an early and a late day partition.
+    bronze = bronze_rows(
+        spark,
+        overrides={
+            7: {"snapshot_date": "06/01/2026"},
+            11: {"snapshot_date": "2026-02-30"},
+            12: {"dt": "2026-06-09"},
+        },
+    )
+    lake = Lake(spark, new_run_folder(spark, "golden-incremental-null-day"))
+    jobs.daily_refresh(bronze.where("dt < '2026-06-02'"), lake)
+    jobs.incremental_refresh(bronze, lake, "2026-06-02", "2026-06-30")
+    got = {r.snapshot_date: tuple(r)[1:] for r in jobs.read_quality_report(lake).collect()}
+    want = {r.snapshot_date: tuple(r)[1:] for r in report(bronze).collect()}
+    assert got == want and None in got
