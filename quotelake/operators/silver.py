@@ -157,6 +157,45 @@ def rebuild_diff(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def key_history(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Every Bronze row with what the Silver rules make of it.
+
+    ``verdict`` is the first that applies: 'null_coin_id', 'null_price',
+    'non_positive_price' (the validity rule), 'unreadable_day' (valid but its
+    day cannot be read), 'newest' (the row a rebuild keeps for its key; exact
+    repeats of it too) or 'superseded'. ``stored_in_silver`` tells whether
+    ``silver`` already holds the key, in which case a load keeps the stored
+    row. The kept row is found by joining back to the top-1 per key, not by
+    ranking whole key groups, so a key with very many snapshots never sits in
+    one window task.
+    """
+    typed = bronze.select(*_typed_columns(), validity_flag().alias("valid"), "source_file")
+    chosen = latest_per_key(staged_rows(bronze)).select(*KEY, F.struct(*SILVER_COLUMNS).alias("_kept"))
+    stored = silver.select(*KEY).distinct().withColumn("stored_in_silver", F.lit(True))
+    price = F.col("current_price")
+    verdict = (
+        F.when(F.col("coin_id").isNull(), F.lit("null_coin_id"))
+        .when(price.isNull(), F.lit("null_price"))
+        .when(price <= 0, F.lit("non_positive_price"))
+        .when(F.col("snapshot_date").isNull(), F.lit("unreadable_day"))
+        .when(F.struct(*SILVER_COLUMNS).eqNullSafe(F.col("_kept")), F.lit("newest"))
+        .otherwise(F.lit("superseded"))
+    )
+    return (
+        typed.join(chosen, list(KEY), "left")
+        .join(stored, list(KEY), "left")
+        .select(
+            "coin_id",
+            "snapshot_date",
+            "source_file",
+            "extracted_at",
+            "current_price",
+            verdict.alias("verdict"),
+            F.coalesce("stored_in_silver", F.lit(False)).alias("stored_in_silver"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the Silver rules, over a view ``bronze_markets``.
 # Tests compare the DataFrame jobs above with these statements.
@@ -242,3 +281,32 @@ SELECT coin_id, snapshot_date, extracted_at, source_file, current_price,
 FROM bronze_markets
 WHERE NOT coalesce(coin_id IS NOT NULL AND current_price > 0 AND NOT isnan(current_price), false)
 """
+
+# Every Bronze row with its verdict under the Silver rules.
+SILVER_KEY_HISTORY_SQL = f"""
+WITH typed AS ({BRONZE_TYPED_SQL}),
+kept AS ({SILVER_FULL_REBUILD_SQL}),
+stored AS (SELECT DISTINCT coin_id, snapshot_date FROM silver_markets)
+SELECT t.coin_id, t.snapshot_date, t.source_file, t.extracted_at, t.current_price,
+  CASE WHEN t.coin_id IS NULL THEN 'null_coin_id'
+       WHEN t.current_price IS NULL THEN 'null_price'
+       WHEN t.current_price <= 0 THEN 'non_positive_price'
+       WHEN t.snapshot_date IS NULL THEN 'unreadable_day'
+       WHEN row(t.symbol, t.name, t.current_price, t.market_cap, t.market_cap_rank,
+                t.total_volume, t.high_24h, t.low_24h, t.price_change_pct_24h,
+                t.price_change_pct_7d, t.price_change_pct_30d, t.circulating_supply,
+                t.total_supply, t.max_supply, t.ath, t.ath_change_percentage, t.atl,
+                t.atl_change_percentage, t.last_updated, t.extracted_at)
+            IS NOT DISTINCT FROM
+            row(k.symbol, k.name, k.current_price, k.market_cap, k.market_cap_rank,
+                k.total_volume, k.high_24h, k.low_24h, k.price_change_pct_24h,
+                k.price_change_pct_7d, k.price_change_pct_30d, k.circulating_supply,
+                k.total_supply, k.max_supply, k.ath, k.ath_change_percentage, k.atl,
+                k.atl_change_percentage, k.last_updated, k.extracted_at)
+         THEN 'newest'
+       ELSE 'superseded' END AS verdict,
+  s.coin_id IS NOT NULL AS stored_in_silver
+FROM typed t
+LEFT JOIN kept k ON k.coin_id = t.coin_id AND k.snapshot_date = t.snapshot_date
+LEFT JOIN stored s ON s.coin_id = t.coin_id AND s.snapshot_date = t.snapshot_date
+"""

@@ -218,6 +218,11 @@ def silver_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
     return silver.rebuild_diff(loaded, silver.rebuild_silver(bronze))
 
 
+def silver_key_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Bronze row with its verdict under the Silver rules."""
+    return silver.key_history(bronze_of(spark, folder), silver_of(spark, folder))
+
+
 def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the daily quality report over raw Bronze."""
     lake = new_lake(spark, "silver_quality_report")

@@ -35,6 +35,7 @@ CASES = [
     ("silver_full_rebuild", queries.silver_full_rebuild, silver.SILVER_FULL_REBUILD_SQL),
     ("silver_incremental_load", queries.silver_incremental_load, silver.SILVER_INCREMENTAL_LOAD_SQL),
     ("silver_load_blockers", queries.silver_load_blockers, silver.SILVER_LOAD_BLOCKERS_SQL),
+    ("silver_key_history", queries.silver_key_history, silver.SILVER_KEY_HISTORY_SQL),
     ("bronze_rejected_rows", queries.bronze_rejected_rows, silver.BRONZE_REJECTED_ROWS_SQL),
     ("daily_refresh", queries.daily_refresh, jobs.DAILY_REFRESH_SQL),
     ("incremental_daily_refresh", queries.incremental_daily_refresh, jobs.DAILY_REFRESH_SQL),
