@@ -8,6 +8,7 @@ batch holding a large share of the rows costs no more than any other.
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ def quality_anomalies(report: DataFrame, drop_ratio: float = 0.2) -> DataFrame:
     stays a few thousand rows however large Bronze grows.
     """
     w = Window.orderBy("snapshot_date")
+    # Exact decimal share, so a fall of exactly ``drop_ratio`` is no drop.
+    keep = F.lit(Decimal(1) - Decimal(repr(float(drop_ratio))))
     days = report.where(F.col("snapshot_date").isNotNull()).select(
         "snapshot_date", "rows_loaded", "null_price_count"
     )
@@ -59,7 +62,7 @@ def quality_anomalies(report: DataFrame, drop_ratio: float = 0.2) -> DataFrame:
         "prev_rows_loaded",
         "null_price_count",
         "prev_null_price_count",
-        (F.col("rows_loaded") < F.lit(1.0 - drop_ratio) * F.col("prev_rows_loaded")).alias("rows_drop"),
+        (F.col("rows_loaded") < keep * F.col("prev_rows_loaded")).alias("rows_drop"),
         (F.col("null_price_count") > F.col("prev_null_price_count")).alias("null_rise"),
     )
 

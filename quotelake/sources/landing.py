@@ -41,7 +41,7 @@ def published_files(files: DataFrame) -> DataFrame:
     """
     routed = route_file_names(files).where("accepted")
     return routed.groupBy("file_name").agg(
-        F.first("dt").alias("dt"),
+        F.min("dt").alias("dt"),
         F.max("landed_at").alias("landed_at"),
         F.max_by("byte_size", "landed_at").alias("byte_size"),
         F.count(F.lit(1)).alias("uploads"),

@@ -195,3 +195,23 @@ def test_incremental_refresh_recomputes_the_unreadable_day_from_all_bronze(spark
     got = {r.snapshot_date: tuple(r)[1:] for r in jobs.read_quality_report(lake).collect()}
     want = {r.snapshot_date: tuple(r)[1:] for r in report(bronze).collect()}
     assert got == want and None in got
+
+
+def test_anomaly_threshold_is_exact(spark):
+    from quotelake.operators.quality import quality_anomalies
+    from quotelake.schemas import QUALITY_REPORT
+
+    # Made-up report rows: a fall of exactly 20% is no drop, one row more is.
+    report = spark.createDataFrame(
+        [
+            (dt.date(2026, 6, 1), 100, 5, 0, 1.0, 2.0),
+            (dt.date(2026, 6, 2), 80, 5, 0, 1.0, 2.0),
+            (dt.date(2026, 6, 4), 63, 6, 0, 1.0, 2.0),
+        ],
+        QUALITY_REPORT,
+    )
+    got = {r.snapshot_date: (r.prev_date, r.rows_drop, r.null_rise) for r in quality_anomalies(report).collect()}
+    assert got == {
+        dt.date(2026, 6, 2): (dt.date(2026, 6, 1), False, False),
+        dt.date(2026, 6, 4): (dt.date(2026, 6, 2), True, True),
+    }
