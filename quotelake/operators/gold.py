@@ -121,19 +121,29 @@ def top_n_market_cap(bronze: DataFrame, n: int = 250, page: int = 1) -> DataFram
     """Per extraction run (distinct extracted_at text), the given page of the
     market-cap ranking, as the source API pages its listing.
 
-    Rows equal in every column but landing time count once. The dedupe
-    hash-partitions on all columns, so no run lands whole in one task, and
-    the ranking keeps only ``page * n`` rows per run in each task before its
-    shuffle.
+    Rows equal in every column but landing time count once. Ranking with
+    ``dense_rank`` over market cap and then every other column gives equal
+    rows one position and distinct rows consecutive ones, so positions are
+    those of the deduplicated run without deduplicating all of Bronze: Spark
+    keeps at most ``page * n`` positions per run in each task before the
+    shuffle (a partial ``WindowGroupLimit``), whatever the run's size.
     """
     if page < 1:
         raise ValueError("page must be at least 1")
-    distinct = bronze.drop("landed_at").dropDuplicates()
-    order = [F.col("market_cap").desc_nulls_last(), F.col("coin_id").asc_nulls_last(), F.col("symbol").asc_nulls_last()]
-    ranked = top_k_per_group(distinct, ["extracted_at"], order, page * n, skip=(page - 1) * n)
+    leading = ("extracted_at", "market_cap", "coin_id", "symbol")
+    rest = [c for c in bronze.columns if c not in leading and c != "landed_at"]
+    order = [
+        F.col("market_cap").desc_nulls_last(),
+        F.col("coin_id").asc_nulls_last(),
+        F.col("symbol").asc_nulls_last(),
+    ] + [F.col(c).asc_nulls_last() for c in rest]
+    w = Window.partitionBy("extracted_at").orderBy(*order)
+    ranked = bronze.withColumn("position", F.dense_rank().over(w)).where(
+        (F.col("position") > (page - 1) * n) & (F.col("position") <= page * n)
+    )
     return ranked.select(
         "extracted_at", F.col("position").cast("int").alias("position"), "coin_id", "symbol", "market_cap"
-    )
+    ).dropDuplicates()
 
 
 def price_change_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
