@@ -115,3 +115,8 @@ def test_page_skip_reads_only_the_incoming_bronze_days(spark, sf001):
     jobs.ingest_pages(queries.payloads_of(spark, sf001), lake)
     text = plan_text(jobs._not_yet_stored(check_pages(queries.payloads_of(spark, sf001)), lake))
     assert "PartitionFilters: [" in text and "dt#" in text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_top_n_limits_rows_before_the_shuffle(spark, sf001):
+    text = plan_text(gold.top_n_market_cap(queries.bronze_of(spark, sf001)), mode="simple")
+    assert "WindowGroupLimit" in text and text.count("Exchange") == 1
