@@ -17,7 +17,10 @@ writes only, from the latest ``replace`` on. So
   existing table copies nothing.
 
 Silver is partitioned by ``snapshot_date`` and sorted by ``coin_id`` inside
-each write folder; the day-grain Gold tables are small and kept unpartitioned.
+each write folder, Bronze by ``dt``; the day-grain Gold tables are small and
+kept unpartitioned. The one exception is the catalog of published batch
+files, a plain folder partitioned by ``dt`` whose day partitions a
+publication overwrites whole (dynamic partition overwrite).
 """
 
 from __future__ import annotations
