@@ -75,3 +75,16 @@ SELECT file_id, file_name,
   END AS dt
 FROM landing_files
 """
+
+# The published catalog: one row per accepted name, its latest upload.
+BRONZE_PUBLISH_SQL = r"""
+WITH r AS (
+  SELECT file_name, landed_at, byte_size,
+    substr(file_name, 15, 4) || '-' || substr(file_name, 19, 2) || '-' || substr(file_name, 21, 2) AS dt
+  FROM landing_files
+  WHERE regexp_matches(file_name, '^coins_markets_\d{8}T\d{6}Z\.parquet')
+)
+SELECT file_name, min(dt) AS dt, max(landed_at) AS landed_at,
+  arg_max(byte_size, landed_at) AS byte_size, CAST(COUNT(*) AS BIGINT) AS uploads
+FROM r GROUP BY file_name
+"""

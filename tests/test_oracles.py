@@ -31,6 +31,7 @@ CASES = [
     ("bronze_day_range_scan", queries.bronze_day_range_scan, quality.BRONZE_DAY_RANGE_SCAN_SQL),
     ("missing_snapshot_days", queries.missing_snapshot_days, quality.MISSING_SNAPSHOT_DAYS_SQL),
     ("file_name_routing", queries.file_name_routing, landing.FILE_NAME_ROUTING_SQL),
+    ("bronze_publish", queries.bronze_publish, landing.BRONZE_PUBLISH_SQL),
     ("bronze_typed", queries.bronze_typed, silver.BRONZE_TYPED_SQL),
     ("silver_full_rebuild", queries.silver_full_rebuild, silver.SILVER_FULL_REBUILD_SQL),
     ("silver_incremental_load", queries.silver_incremental_load, silver.SILVER_INCREMENTAL_LOAD_SQL),
