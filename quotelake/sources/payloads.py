@@ -158,3 +158,35 @@ def field_profile(checked: DataFrame) -> DataFrame:
         "unparseable",
         (F.col("elements") - F.col("absent") - F.col("null_value") - F.col("unparseable")).alias("usable"),
     )
+
+
+# Reference SQL (DuckDB) over a view ``market_payloads``: the verdict of every
+# page. The list is the 20 whitelisted API fields, sorted.
+PAYLOAD_VALIDATION_SQL = """
+WITH p AS (
+  SELECT payload_id, body, json_valid(body) AS ok_json,
+    CASE WHEN json_valid(body) THEN json_type(body::JSON) END AS t
+  FROM market_payloads
+),
+k AS (
+  SELECT payload_id, ok_json, t,
+    CASE WHEN t = 'ARRAY' THEN json_array_length(body::JSON) END AS n,
+    CASE WHEN t = 'ARRAY' THEN list_filter(
+      ['ath', 'ath_change_percentage', 'atl', 'atl_change_percentage', 'circulating_supply',
+       'current_price', 'high_24h', 'id', 'last_updated', 'low_24h', 'market_cap',
+       'market_cap_rank', 'max_supply', 'name', 'price_change_percentage_24h_in_currency',
+       'price_change_percentage_30d_in_currency', 'price_change_percentage_7d_in_currency',
+       'symbol', 'total_supply', 'total_volume'],
+      lambda f: NOT coalesce(list_bool_or(list_transform(
+        CAST(json_extract(body::JSON, '$[*]') AS JSON[]),
+        lambda e: json_type(e) = 'OBJECT' AND list_contains(json_keys(e), f))), false)) END AS missing
+  FROM p
+)
+SELECT payload_id,
+  (ok_json AND t = 'ARRAY' AND n > 0 AND len(missing) = 0) AS accepted,
+  CASE WHEN NOT ok_json THEN 'not_json' WHEN t <> 'ARRAY' THEN 'not_array' WHEN n = 0 THEN 'empty'
+       WHEN len(missing) > 0 THEN 'missing_field' ELSE 'ok' END AS reason,
+  CASE WHEN ok_json AND t = 'ARRAY' AND n > 0 AND len(missing) > 0 THEN missing
+       ELSE CAST([] AS VARCHAR[]) END AS missing_fields
+FROM k
+"""

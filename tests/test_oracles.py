@@ -7,7 +7,7 @@ import pytest
 
 from quotelake.operators import gold, quality, silver
 from quotelake.plans import jobs, queries
-from quotelake.sources import landing
+from quotelake.sources import landing, payloads
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -32,6 +32,7 @@ CASES = [
     ("missing_snapshot_days", queries.missing_snapshot_days, quality.MISSING_SNAPSHOT_DAYS_SQL),
     ("file_name_routing", queries.file_name_routing, landing.FILE_NAME_ROUTING_SQL),
     ("bronze_publish", queries.bronze_publish, landing.BRONZE_PUBLISH_SQL),
+    ("payload_validation", queries.payload_validation, payloads.PAYLOAD_VALIDATION_SQL),
     ("bronze_typed", queries.bronze_typed, silver.BRONZE_TYPED_SQL),
     ("silver_full_rebuild", queries.silver_full_rebuild, silver.SILVER_FULL_REBUILD_SQL),
     ("silver_incremental_load", queries.silver_incremental_load, silver.SILVER_INCREMENTAL_LOAD_SQL),
