@@ -398,3 +398,34 @@ SILVER_DAY_RANGE_LOAD_SQL = SILVER_INCREMENTAL_LOAD_SQL.replace(
     "FROM (SELECT * FROM bronze_markets WHERE TRY_STRPTIME(dt, '%Y-%m-%d') "
     "BETWEEN DATE '2024-03-15' AND DATE '2024-03-31')",
 )
+
+# The checks after a Silver load and overview refresh.
+ACCEPTANCE_CHECKS_SQL = f"""
+WITH s AS (SELECT * FROM {LOADED_SILVER_SQL}),
+o AS ({DAILY_REFRESH_SQL}),
+sd AS (SELECT DISTINCT snapshot_date FROM s),
+od AS (SELECT snapshot_date, COUNT(*) AS n FROM o GROUP BY snapshot_date),
+r AS ({SILVER_FULL_REBUILD_SQL}),
+c AS (
+  SELECT 'silver_key_unique' AS name,
+    (SELECT COUNT(*) FROM s) - (SELECT COUNT(*) FROM (SELECT DISTINCT coin_id, snapshot_date FROM s)) AS failing
+  UNION ALL
+  SELECT 'silver_key_not_null', (SELECT count_if(coin_id IS NULL OR snapshot_date IS NULL) FROM s)
+  UNION ALL
+  SELECT 'silver_price_positive',
+    (SELECT count_if(current_price IS NULL OR isnan(current_price) OR current_price <= 0) FROM s)
+  UNION ALL
+  SELECT 'overview_one_row_per_day',
+    (SELECT coalesce(sum(CASE WHEN sd.snapshot_date IS NULL THEN od.n
+                              WHEN od.n IS NULL OR od.n <> 1 THEN 1 ELSE 0 END), 0)
+     FROM sd FULL OUTER JOIN od ON sd.snapshot_date = od.snapshot_date)
+  UNION ALL
+  SELECT 'btc_dominance_plausible',
+    (SELECT count_if(btc_dominance_pct IS NULL OR btc_dominance_pct < 45 OR btc_dominance_pct > 60) FROM o)
+  UNION ALL
+  SELECT 'rerun_adds_nothing',
+    (SELECT COUNT(*) FROM r WHERE NOT EXISTS (
+       SELECT 1 FROM s WHERE s.coin_id = r.coin_id AND s.snapshot_date = r.snapshot_date))
+)
+SELECT name AS "check", failing = 0 AS passed, CAST(failing AS BIGINT) AS failing FROM c
+"""

@@ -45,6 +45,7 @@ CASES = [
     ("silver_rebuild_diff", queries.silver_rebuild_diff, jobs.SILVER_REBUILD_DIFF_SQL),
     ("overview_from_bronze", queries.overview_from_bronze, jobs.OVERVIEW_FROM_BRONZE_SQL),
     ("silver_day_range_load", queries.silver_day_range_load, jobs.SILVER_DAY_RANGE_LOAD_SQL),
+    ("acceptance_checks", queries.acceptance_checks, jobs.ACCEPTANCE_CHECKS_SQL),
 ]
 
 
