@@ -20,6 +20,7 @@ from quotelake.functions import nan_to_null, safe_date, safe_timestamp, utc_day
 from quotelake.operators.gold import MARKET_OVERVIEW_TEMPLATE, coin_performance, market_overview
 from quotelake.operators.quality import day_range, quality_report
 from quotelake.operators.silver import (
+    BRONZE_TYPED_SQL,
     SILVER_FULL_REBUILD_SQL,
     SILVER_INCREMENTAL_LOAD_SQL,
     backfill_rows,
@@ -429,3 +430,42 @@ c AS (
 )
 SELECT name AS "check", failing = 0 AS passed, CAST(failing AS BIGINT) AS failing FROM c
 """
+
+# Silver after one load per landing day, in landing order: for each key not
+# stored yet, the newest valid row among those landed on the key's first UTC
+# landing day (ties as the load breaks them), plus the stored rows.
+_TYPED_WITH_LANDING_SQL = BRONZE_TYPED_SQL.replace(
+    "  source_file\nFROM bronze_markets", "  source_file, landed_at\nFROM bronze_markets"
+)
+SILVER_BACKFILL_BY_LANDING_DAY_SQL = f"""
+WITH v AS (
+  SELECT *, CAST(timezone('UTC', landed_at) AS DATE) AS landing_day
+  FROM ({_TYPED_WITH_LANDING_SQL}) WHERE valid
+),
+first_day AS (
+  SELECT coin_id, snapshot_date, min(landing_day) AS d0 FROM v GROUP BY coin_id, snapshot_date
+),
+ranked AS (
+  SELECT v.*, row_number() OVER (
+    PARTITION BY v.coin_id, v.snapshot_date ORDER BY extracted_at DESC NULLS LAST,
+      symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST,
+      market_cap DESC NULLS LAST, market_cap_rank DESC NULLS LAST, total_volume DESC NULLS LAST,
+      high_24h DESC NULLS LAST, low_24h DESC NULLS LAST, price_change_pct_24h DESC NULLS LAST,
+      price_change_pct_7d DESC NULLS LAST, price_change_pct_30d DESC NULLS LAST,
+      circulating_supply DESC NULLS LAST, total_supply DESC NULLS LAST,
+      max_supply DESC NULLS LAST, ath DESC NULLS LAST, ath_change_percentage DESC NULLS LAST,
+      atl DESC NULLS LAST, atl_change_percentage DESC NULLS LAST,
+      last_updated DESC NULLS LAST) AS rn
+  FROM v JOIN first_day f
+    ON v.coin_id = f.coin_id AND v.snapshot_date = f.snapshot_date AND v.landing_day = f.d0
+)
+SELECT * FROM silver_markets
+UNION ALL
+SELECT coin_id, symbol, name, current_price, market_cap, market_cap_rank, total_volume,
+  high_24h, low_24h, price_change_pct_24h, price_change_pct_7d, price_change_pct_30d,
+  circulating_supply, total_supply, max_supply, ath, ath_change_percentage, atl,
+  atl_change_percentage, last_updated, extracted_at, snapshot_date
+FROM ranked r
+WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM silver_markets s WHERE s.coin_id = r.coin_id AND s.snapshot_date = r.snapshot_date)
+"""

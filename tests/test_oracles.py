@@ -46,6 +46,7 @@ CASES = [
     ("overview_from_bronze", queries.overview_from_bronze, jobs.OVERVIEW_FROM_BRONZE_SQL),
     ("silver_day_range_load", queries.silver_day_range_load, jobs.SILVER_DAY_RANGE_LOAD_SQL),
     ("acceptance_checks", queries.acceptance_checks, jobs.ACCEPTANCE_CHECKS_SQL),
+    ("silver_backfill_by_landing_day", queries.silver_backfill_by_landing_day, jobs.SILVER_BACKFILL_BY_LANDING_DAY_SQL),
 ]
 
 
