@@ -7,11 +7,10 @@ folder (``spark.checkpoint.dir``), never under a machine-local temp folder.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -23,18 +22,13 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a
-    local-mode session without one gets a fresh temporary folder, as in tests;
-    a cluster session without one is an error.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
+    session without one uses a folder beside its tables, in the warehouse,
+    which every executor reaches too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="quotelake-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -48,3 +42,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def new_load_id() -> str:
     """Sortable, unique id of one write: microsecond clock then a random tail."""
     return f"{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back.
+
+    Later steps then start from files that outlive any executor instead of
+    computing ``df`` again. The files stay until the folder is cleaned up,
+    since the returned DataFrame reads them whenever it is used.
+    """
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
