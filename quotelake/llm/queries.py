@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.mixing import mix_sources
+from quotelake.llm.packing import pack_documents
 from quotelake.llm.pseudonyms import pseudonymized
 from quotelake.llm.repetition import repetition
 from quotelake.llm.tokens import token_count
@@ -56,3 +57,8 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix with weighted sources takes."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 2048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))

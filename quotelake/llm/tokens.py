@@ -22,10 +22,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from quotelake.llm.recent import Recent
+
 BLANK = "▁"
-# A task remembers the parts used since it last met this many new ones, and as
-# many before that.
-REMEMBERED = 500_000
 
 
 def merged_length(part: str, ranks: dict[str, float]) -> int:
@@ -68,12 +67,10 @@ def merged_length(part: str, ranks: dict[str, float]) -> int:
     return n - merges
 
 
-class TokenCounter(dict):
-    """Counts tokens of whole texts; remembers the counts of their parts."""
+class TokenCounter:
+    """Counts tokens of whole texts; remembers the counts of recent parts."""
 
     def __init__(self, model_file: str):
-        super().__init__()
-        self.earlier: dict[str, int] = {}
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         model = self.model
         ids = range(model.get_piece_size())
@@ -87,22 +84,13 @@ class TokenCounter(dict):
         if any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.ranks):
             raise ValueError("a piece reaches across the start of a word")
         alone = "" if any("\n" in piece for piece in self.ranks if len(piece) > 1) else "\n"
+        self.counts = Recent(lambda part: merged_length(part, self.ranks))
         self.parts = re.compile(f"{alone or '(?!)'}|{BLANK}+[^{BLANK}{alone}]*|[^{BLANK}{alone}]+").findall
 
-    def __missing__(self, part: str) -> int:
-        count = self.earlier.get(part)
-        if count is None:
-            count = merged_length(part, self.ranks)
-        if len(self) >= REMEMBERED:
-            self.earlier = dict(self)
-            self.clear()
-        self[part] = count
-        return count
-
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        return sum(map(self.__getitem__, self.parts(self.model.normalize(text))))
+        return sum(map(self.counts.__getitem__, self.parts(self.model.normalize(text))))
 
 
 @lru_cache(maxsize=2)
