@@ -16,6 +16,7 @@ from quotelake.llm.mixing import mix_sources
 from quotelake.llm.packing import pack_documents
 from quotelake.llm.pseudonyms import pseudonymized
 from quotelake.llm.repetition import repetition
+from quotelake.llm.simhash import near_duplicates
 from quotelake.llm.tokens import token_count
 
 CONTEXT_TOKENS = 4096
@@ -62,3 +63,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 2048 tokens."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of every document and the group of near-duplicates it is in."""
+    return near_duplicates(_table(spark, folder, "documents"))
