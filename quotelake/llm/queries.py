@@ -17,6 +17,7 @@ from quotelake.llm.packing import pack_documents
 from quotelake.llm.pseudonyms import pseudonymized
 from quotelake.llm.repetition import repetition
 from quotelake.llm.simhash import near_duplicates
+from quotelake.llm.substrings import remove_repeats
 from quotelake.llm.tokens import token_count
 
 CONTEXT_TOKENS = 4096
@@ -68,3 +69,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash of every document and the group of near-duplicates it is in."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many lie in passages that occur earlier in
+    the corpus, and a digest of the words that remain."""
+    found = remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "repeats")
