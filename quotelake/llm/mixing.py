@@ -101,6 +101,26 @@ def _thresholds(docs: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select("source", "source_size", "target", "repeats", nearer.alias("threshold"))
 
 
+def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    """(doc_id, source, size, draw, row) for each document, ``row`` being all of it."""
+    draw = F.shiftrightunsigned(F.xxhash64(id_column, text_column), 64 - LEVELS * BUCKET_BITS)
+    return docs.select(
+        F.col(id_column).alias("doc_id"),
+        F.col(source_column).alias("source"),
+        word_count(text_column).cast("long").alias("size"),
+        draw.alias("draw"),
+        F.struct("*").alias("row"),
+    )
+
+
+def _with_repeats(sized: DataFrame, sizes: DataFrame, weights: Sequence[int], max_repeats: int) -> DataFrame:
+    by_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = saved(source_targets(by_source, weights, max_repeats), "mix-targets")
+    plan = _thresholds(sizes, targets).withColumnRenamed("source", "of").withColumnRenamed("repeats", "whole")
+    repeats = F.least(F.col("whole") + (F.col("draw") < F.col("threshold")).cast("long"), F.lit(max_repeats))
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("repeats", repeats)
+
+
 def mix_sources(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -119,21 +139,23 @@ def mix_sources(
     draw at most. Null and empty texts have size 0, a null source is a source
     of its own, and an empty table gives an empty result.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(id_column, text_column), 64 - LEVELS * BUCKET_BITS)
-    sized = saved(
-        docs.select(
-            F.col(id_column).alias("doc_id"),
-            F.col(source_column).alias("source"),
-            word_count(text_column).cast("long").alias("size"),
-            draw.alias("draw"),
-        ),
-        "mix-sizes",
-    )
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = _thresholds(sized, saved(source_targets(sizes, weights, max_repeats), "mix-targets"))
-    repeats = F.least(F.col("repeats") + (F.col("draw") < F.col("threshold")).cast("long"), F.lit(max_repeats))
-    return (
-        sized.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("repeats", repeats)
-        .select("doc_id", "source", "size", "source_size", "target", "repeats", (F.col("size") * F.col("repeats")).alias("taken"))
+    sizes = saved(_sized(docs, id_column, text_column, source_column).drop("row"), "mix-sizes")
+    return _with_repeats(sizes, sizes, weights, max_repeats).select(
+        "doc_id", "source", "size", "source_size", "target", "repeats", (F.col("size") * F.col("repeats")).alias("taken")
     )
+
+
+def mixed_documents(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    weights: Sequence[int] = (1, 2, 3),
+    max_repeats: int = 3,
+) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as :func:`mix_sources`
+    takes it. Texts are not shuffled unless there are very many sources."""
+    sized = _sized(docs, id_column, text_column, source_column)
+    sizes = saved(sized.drop("row"), "mix-sizes")
+    taken = _with_repeats(sized, sizes, weights, max_repeats).where("repeats > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "repeats"))).select("row.*")

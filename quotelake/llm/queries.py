@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.language import fit_text_model, identify_languages
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.packing import pack_documents
 from quotelake.llm.pseudonyms import pseudonymized
@@ -19,6 +20,7 @@ from quotelake.llm.repetition import repetition
 from quotelake.llm.simhash import near_duplicates
 from quotelake.llm.substrings import remove_repeats
 from quotelake.llm.tokens import token_count
+from quotelake.llm.vectors import near_duplicate_vectors
 
 CONTEXT_TOKENS = 4096
 # Stands in for a deployment's own secret, which callers pass to the operator.
@@ -76,3 +78,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     the corpus, and a digest of the words that remain."""
     found = remove_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "repeats")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of every embedding at a cosine of 0.9, and the group it is in."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page; the text model learns from labelled documents."""
+    model = fit_text_model(_table(spark, folder, "documents"))
+    return identify_languages(_table(spark, folder, "pages"), model)
