@@ -2,6 +2,7 @@
 
 from quotelake.functions.columns import (
     batch_file_name,
+    finite,
     hours_between,
     is_valid_row,
     iso_utc,
@@ -18,6 +19,7 @@ from quotelake.functions.columns import (
 
 __all__ = [
     "batch_file_name",
+    "finite",
     "hours_between",
     "is_valid_row",
     "iso_utc",

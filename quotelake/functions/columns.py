@@ -18,6 +18,11 @@ ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 BATCH_NAME = r"^coins_markets_(\d{8})T(\d{6})Z\.parquet"
 
 
+# A number in plain or exponent notation. Spark's cast also takes type suffixes,
+# hexadecimal floats and the names of infinities.
+PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -27,9 +32,16 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col(c), F.lit(None).cast("double"))
 
 
+def finite(c: str | Column) -> Column:
+    """The double itself, or NULL when it is infinite or NaN."""
+    c = col(c)
+    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+
+
 def lenient_double(c: str | Column) -> Column:
-    """Text or number to double; anything unparseable (or NaN) becomes NULL."""
-    return nan_to_null(col(c).cast("string").try_cast("double"))
+    """Text or number to double; anything but a plain finite number becomes NULL."""
+    text = col(c).cast("string")
+    return finite(F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double")))
 
 
 def lenient_long(c: str | Column) -> Column:
@@ -89,8 +101,7 @@ def validity_flag(coin_id: str | Column = "coin_id", price: str | Column = "curr
 def safe_divide(a: str | Column, b: str | Column) -> Column:
     """Floating division that is NULL on a NULL or zero divisor and never
     infinite or NaN."""
-    q = F.try_divide(col(a).cast("double"), F.nullif(col(b).cast("double"), F.lit(0.0)))
-    return F.when(~F.isnan(q) & (F.abs(q) != F.lit(float("inf"))), q)
+    return finite(F.try_divide(col(a).cast("double"), F.nullif(col(b).cast("double"), F.lit(0.0))))
 
 
 def hours_between(later: str | Column, earlier: str | Column) -> Column:

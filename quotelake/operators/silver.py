@@ -91,6 +91,15 @@ def new_silver_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return guard_keys(new_keys_only(latest_per_key(staged_rows(bronze)), silver, days=staged_days(bronze)))
 
 
+def first_arrived_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Rows appended when each page is loaded before the next arrives: for each
+    key that Silver lacks, the valid row of its earliest page (by run clock,
+    then page id)."""
+    order = [F.col("extracted_at").asc_nulls_last(), F.col("payload_id").asc(), *latest_first()]
+    first = first_per_group(staged_rows(bronze, "payload_id"), KEY, order)
+    return guard_keys(new_keys_only(first, silver, days=staged_days(bronze)))
+
+
 def backfill_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """What one Silver load per UTC landing day, in landing order, appends.
 

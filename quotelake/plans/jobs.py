@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.functions import nan_to_null, safe_date, safe_timestamp, utc_day
-from quotelake.operators.gold import MARKET_OVERVIEW_TEMPLATE, coin_performance, market_overview
+from quotelake.operators.gold import MARKET_OVERVIEW_TEMPLATE, coin_performance, market_overview, weekly_performance
 from quotelake.operators.quality import day_range, quality_report
 from quotelake.operators.silver import (
     BRONZE_TYPED_SQL,
@@ -31,11 +31,9 @@ from quotelake.plans.lake import (
     Lake,
     LoadResult,
     bronze_rows,
-    overwrite_partitions,
-    read_folder,
 )
 from quotelake.schemas import INGESTED_COLUMNS, KEY
-from quotelake.sources.landing import published_files, staged_batches
+from quotelake.sources.landing import published_files, route_file_names, staged_batches
 from quotelake.sources.payloads import check_pages, normalize_pages, page_verdicts, rejected_pages
 
 PUBLISHED = T.StructType(
@@ -94,9 +92,8 @@ def refresh_market_overview(
     """Rebuild the market overview from Silver (the lake's, read afresh,
     unless one is given).
 
-    With a day range, only those days are recomputed (Silver is read for
-    those days only); stored rows of every other day are carried over
-    unchanged into the new version of the table.
+    With a day range, only those days are recomputed and written (Silver is
+    read for those days only); files of every other day stay as they are.
     """
     silver = lake.silver.read() if silver is None else silver
     if lo is None and hi is None:
@@ -107,9 +104,43 @@ def refresh_market_overview(
         in_range = in_range & (day >= F.lit(lo))
     if hi is not None:
         in_range = in_range & (day <= F.lit(hi))
-    kept = lake.market_overview.read().where(~F.coalesce(in_range, F.lit(False)))
-    fresh = market_overview(silver.where(in_range))
-    return lake.market_overview.replace(kept.unionByName(fresh)).rows
+    return _replace_range(lake.market_overview, market_overview(silver.where(in_range)), in_range)
+
+
+def _replace_range(table, fresh: DataFrame, in_range) -> int:
+    """Store ``fresh`` in place of the stored rows of all days in the range."""
+    days = table.read().where(in_range).select("snapshot_date").union(fresh.select("snapshot_date")).distinct()
+    return table.replace_days(fresh, [r[0] for r in days.collect()]).rows
+
+
+def restate_silver(bronze: DataFrame, lake: Lake, lo: _dt.date, hi: _dt.date) -> LoadResult:
+    """Replace Silver rows of the days [lo, hi] by those a rebuild from Bronze
+    would choose, then refresh the overview and coin performance of those days.
+
+    Stored rows whose key has no valid Bronze row stay, as do all other days,
+    whose files are not touched. Bronze rows without a readable day are
+    ignored. Running it again changes nothing.
+    """
+    in_range = F.col("snapshot_date").between(F.lit(lo), F.lit(hi))
+    rebuilt = rebuild_silver(bronze.where(safe_date("snapshot_date").between(F.lit(lo), F.lit(hi))))
+    kept = lake.silver.read().where(in_range).join(rebuilt.select(*KEY), list(KEY), "left_anti")
+    days = [lo + _dt.timedelta(i) for i in range((hi - lo).days + 1)]
+    result = lake.silver.replace_days(rebuilt.unionByName(kept), days)
+    refresh_market_overview(lake, lo, hi)
+    _replace_range(lake.coin_performance, coin_performance(lake.silver.read().where(in_range)), in_range)
+    return result
+
+
+def compact_silver(lake: Lake) -> tuple[int, int]:
+    """Rewrite Silver's write folders as one generation; rows before and after."""
+    before = lake.silver.read().count()
+    return before, lake.silver.compact().rows
+
+
+def refresh_weekly_performance(lake: Lake, silver: DataFrame | None = None) -> int:
+    """Replace the weekly table of coins."""
+    silver = lake.silver.read() if silver is None else silver
+    return lake.weekly_performance.replace(weekly_performance(silver)).rows
 
 
 def refresh_coin_performance(lake: Lake, silver: DataFrame | None = None) -> int:
@@ -151,27 +182,26 @@ def daily_refresh(bronze: DataFrame, lake: Lake) -> RefreshResult:
 def _replace_days(table, fresh: DataFrame, days: list, null_day: bool) -> int:
     """Store ``fresh`` in place of the rows of ``days`` (and of the NULL day
     when ``null_day``) and keep every other stored row."""
-    day = F.col("snapshot_date")
-    hit = day.isin(days) | (day.isNull() if null_day else F.lit(False))
-    kept = table.read().where(~F.coalesce(hit, F.lit(False)))
-    return table.replace(kept.unionByName(fresh.select(*table.columns))).rows
+    return table.replace_days(fresh, [*days, None] if null_day else days).rows
 
 
 def incremental_refresh(bronze: DataFrame, lake: Lake, lo, hi) -> RefreshResult:
-    """The daily refresh restricted to the Bronze day partitions in [lo, hi].
+    """The daily refresh restricted to the Bronze day partitions in [lo, hi]
+    and to those not named after a real day, which belong to no range.
 
     Silver loads from those partitions only. The quality report, overview and
     coin performance are recomputed for the snapshot days those rows carry —
     Bronze is read again for just those days (an ``IN`` filter on the day
     text that reaches the scan), so rows of the same day landed under another
-    partition still count — and every other day is carried over as stored.
+    partition still count — and every other day stays as stored.
     When the range holds rows with an unreadable day, that NULL day is
     recomputed from every unreadable row of Bronze. Run after a full refresh
     of the earlier partitions, it leaves the same tables as one
     :func:`daily_refresh` over all of Bronze whenever no coin-day has valid
     rows on both sides of ``lo``.
     """
-    recent = day_range(bronze, lo, hi)
+    undated = bronze.where(F.try_to_date("dt", "yyyy-MM-dd").isNull())
+    recent = day_range(bronze, lo, hi).unionByName(undated)
     loaded = load_silver(recent, lake)
     typed = safe_date("snapshot_date")
     # One row: the distinct readable days (at most one per calendar day) and
@@ -200,35 +230,36 @@ class IngestResult:
     rows_written: int
 
 
-def _not_yet_stored(checked: DataFrame, lake: Lake) -> DataFrame:
+def _not_yet_stored(pages: DataFrame, lake: Lake) -> DataFrame:
     """Pages neither in committed Bronze nor in the quarantine.
 
     Bronze is read only for the days the pages can land on: the distinct run
     days of the incoming pages (one per calendar day at most) become a
-    partition filter on ``dt``. Whether the stored ids are broadcast is left
+    partition filter on ``dt``; pages without a readable clock land on the NULL
+    day. Whether the stored ids are broadcast is left
     to adaptive execution, which measures them first.
     """
-    days = sorted(
-        r.dt
-        for r in checked.select(utc_day(safe_timestamp("run_clock")).alias("dt")).distinct().collect()
-        if r.dt is not None
-    )
+    found = pages.select(utc_day(safe_timestamp("run_clock")).alias("dt")).distinct().collect()
+    days = sorted(r.dt for r in found if r.dt is not None)
+    on_days = F.col("dt").isin(days)
+    if len(days) < len(found):
+        on_days = on_days | F.col("dt").isNull()
     stored = (
         lake.bronze.read()
-        .where(F.col("dt").isin(days))
+        .where(on_days)
         .select("payload_id")
         .unionByName(lake.rejected_pages.read().select("payload_id"))
         .where(F.col("payload_id").isNotNull())
         .distinct()
     )
-    return checked.join(stored, "payload_id", "left_anti")
+    return pages.join(stored, "payload_id", "left_anti")
 
 
 def validate_pages(payloads: DataFrame, lake: Lake) -> DataFrame:
     """Check every landed page and add the rejected ones not quarantined yet
     to the quarantine. Returns the verdict of every page (a plan over the
     landed pages, evaluated when used)."""
-    lake.rejected_pages.append(rejected_pages(_not_yet_stored(check_pages(payloads), lake)))
+    lake.rejected_pages.append(rejected_pages(check_pages(_not_yet_stored(payloads, lake))))
     return page_verdicts(check_pages(payloads))
 
 
@@ -239,16 +270,15 @@ def ingest_pages(payloads: DataFrame, lake: Lake) -> IngestResult:
     Each page lands once in exactly one of the two tables: pages already in
     either are skipped, Bronze is committed before the quarantine, and a write
     that stopped part-way is invisible. Rerunning over the same pages, or
-    after a failure, adds nothing twice. Pages are parsed once and kept
-    (memory, spilling to disk) for both writes.
+    after a failure, adds nothing twice. Only pages not stored yet are parsed,
+    once, and kept (memory, spilling to disk) for both writes.
     """
-    checked = check_pages(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = check_pages(_not_yet_stored(payloads, lake)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fresh = _not_yet_stored(checked, lake)
         rows = lake.bronze.append(bronze_rows(normalize_pages(fresh))).rows
         lake.rejected_pages.append(rejected_pages(fresh))
     finally:
-        checked.unpersist()
+        fresh.unpersist()
     return IngestResult(rows)
 
 
@@ -276,21 +306,39 @@ def read_rejected_pages(lake: Lake) -> DataFrame:
 
 
 def publish_listing(listing: DataFrame, lake: Lake) -> int:
-    """Publish staged batch files by the day in their names: rejected names
-    stay out; for a name uploaded again the latest copy replaces the earlier
-    one. Day partitions are overwritten whole, others kept."""
-    return overwrite_partitions(published_files(listing), lake.published_path, partition_by="dt")
+    """Publish staged batch files by the day in their names; returns how many
+    uploads were added.
+
+    Rejected names stay out. Uploads are only ever added, those already
+    published (same name and landing time) being skipped, so listings may come
+    in any order and again; :func:`read_published` takes each name's latest.
+    """
+    uploads = route_file_names(listing).where("accepted").select(*lake.uploads.columns)
+    return lake.uploads.append(_new_uploads(uploads, lake.uploads.read(), "file_name")).rows
+
+
+def _new_uploads(rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """Rows of uploads that ``stored`` lacks, looked up on their days only."""
+    days = [r.dt for r in rows.select("dt").distinct().collect()]
+    known = stored.where(F.col("dt").isin(days)).select("dt", name, "landed_at").distinct()
+    return rows.join(known, ["dt", name, "landed_at"], "left_anti")
+
+
+def publish_batches(batches: DataFrame, lake: Lake) -> int:
+    """Append the rows of batch files to Bronze under the day in their names;
+    returns rows written. Uploads already in Bronze are skipped."""
+    fresh = _new_uploads(batches, lake.bronze.read(), "source_file")
+    return lake.bronze.append(fresh.withColumn("payload_id", F.lit(None).cast("long"))).rows
 
 
 def publish_staged_files(spark, staging_path: str, lake: Lake) -> int:
-    """Append the rows of the staged batch files whose names pass the check to
-    Bronze, each under the day in its file name; returns rows written."""
-    staged = staged_batches(spark, staging_path).withColumn("payload_id", F.lit(None).cast("long"))
-    return lake.bronze.append(staged).rows
+    """Publish the batch files in a staging folder whose names pass the check."""
+    return publish_batches(staged_batches(spark, staging_path), lake)
 
 
 def read_published(lake: Lake) -> DataFrame:
-    return read_folder(lake.spark, lake.published_path, PUBLISHED)
+    """Published files: one row per name, its latest upload."""
+    return published_files(lake.uploads.read()).select(*PUBLISHED.names)
 
 
 def quarantine_rows(rejected: DataFrame, lake: Lake) -> int:

@@ -10,6 +10,9 @@ writes only, from the latest ``replace`` on. So
 * a write that stops part-way (before, during or after its files) leaves no
   trace readers can see, and simply runs again under a new id;
 * an append (the insert-only Silver load) never touches stored rows;
+* a replacement of days (partial Gold refreshes, restated Silver days) writes
+  those days only: its record names them, and readers leave them out of every
+  earlier write;
 * a replace (Gold rebuilds, the quality report, a Silver rebuild) switches
   readers from the old rows to the new ones in one step;
 * an existing Parquet table can be adopted in place as the base generation
@@ -18,9 +21,7 @@ writes only, from the latest ``replace`` on. So
 
 Silver is partitioned by ``snapshot_date`` and sorted by ``coin_id`` inside
 each write folder, Bronze by ``dt``; the day-grain Gold tables are small and
-kept unpartitioned. The one exception is the catalog of published batch
-files, a plain folder partitioned by ``dt`` whose day partitions a
-publication overwrites whole (dynamic partition overwrite).
+kept unpartitioned.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ from quotelake.schemas import (
     REJECTED_PAGES,
     REJECTED_ROWS,
     SILVER,
+    UPLOADS,
+    WEEKLY_PERFORMANCE,
 )
 from quotelake.session import new_load_id, use_utc
 
@@ -52,8 +55,11 @@ LOAD_LOG = T.StructType(
         T.StructField("rows", T.LongType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("location", T.StringType(), True),
+        T.StructField("days", T.ArrayType(T.DateType(), True), True),
     ]
 )
+
+
 def write_counted(df: DataFrame, write) -> int:
     """Run ``write(df)`` and return how many rows it wrote, measured during the
     write itself (no second pass)."""
@@ -95,7 +101,9 @@ class LoggedTable:
         """Committed writes, oldest first: one small record each."""
         try:
             log = self.spark.read.schema(LOAD_LOG).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(log.collect(), key=lambda r: r.load_id)
 
@@ -113,7 +121,25 @@ class LoggedTable:
 
     def read(self) -> DataFrame:
         """The table as of now (a fresh listing on every call)."""
-        return self._read_loads([r for r in self.live_loads() if r.rows > 0])
+        groups: dict[frozenset, list[T.Row]] = {}
+        replaced: frozenset = frozenset()
+        for r in reversed(self.live_loads()):
+            if r.rows > 0:
+                groups.setdefault(replaced, []).append(r)
+            replaced |= frozenset(r.days or ())
+        frames = [self._outside(self._read_loads(loads), days) for days, loads in groups.items()]
+        out = frames[0] if frames else self._read_loads([])
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def _outside(self, rows: DataFrame, days: frozenset) -> DataFrame:
+        """Rows of other days than these, one of which may be NULL."""
+        if not days:
+            return rows
+        day = F.col("snapshot_date")
+        inside = day.isin(sorted(d for d in days if d is not None))
+        return rows.where(day.isNotNull() & ~inside if None in days else day.isNull() | ~inside)
 
     def read_load(self, load_id: str) -> DataFrame:
         """Rows one committed write put in the table."""
@@ -161,11 +187,13 @@ class LoggedTable:
         parts = ["load_id"] + ([self.partition_by] if self.partition_by else [])
         return write_counted(out, lambda d: d.write.mode("append").partitionBy(*parts).parquet(self.data_path))
 
-    def commit_many(self, records: list[tuple[str, str, int]], location: str | None = None) -> None:
+    def commit_many(
+        self, records: list[tuple[str, str, int]], location: str | None = None, days: list | None = None
+    ) -> None:
         """Log one or more writes with a single file, so they become visible
         together."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        log = self.spark.createDataFrame([(i, k, int(n), now, location) for i, k, n in records], LOAD_LOG)
+        log = self.spark.createDataFrame([(i, k, int(n), now, location, days) for i, k, n in records], LOAD_LOG)
         if len(records) > 1:
             # Several records must land in one file to become visible together.
             log = log.coalesce(1)
@@ -186,6 +214,14 @@ class LoggedTable:
         self.commit(load_id, "replace", n)
         return LoadResult(load_id, n)
 
+    def replace_days(self, rows: DataFrame, days: list[_dt.date | None]) -> LoadResult:
+        """Put ``rows`` in place of all rows of the given days (NULL is a day of
+        its own); files of other days are not touched."""
+        load_id = new_load_id()
+        n = self.write_files(rows, load_id)
+        self.commit_many([(load_id, "days", n)], days=list(days))
+        return LoadResult(load_id, n)
+
     def compact(self) -> LoadResult:
         """Rewrite the current content as one new generation (fewer, larger
         write folders); readers switch in one step."""
@@ -236,6 +272,8 @@ BRONZE_TABLE = TableSpec(BRONZE_WITH_PAGE, "dt", ("source_file", "coin_id"))
 REJECTED_PAGES_TABLE = TableSpec(REJECTED_PAGES, None, ("payload_id",))
 # Bronze rows the validity rule discards, with the reason.
 REJECTED_ROWS_TABLE = TableSpec(REJECTED_ROWS, None, ("source_file",))
+# Uploads of batch files, every one of them, by the lake day in the name.
+UPLOADS_TABLE = TableSpec(UPLOADS, "dt", ("file_name",))
 # Silver: one row per coin and day, partitioned by day, sorted by coin.
 SILVER_TABLE = TableSpec(SILVER, "snapshot_date", ("coin_id",))
 # One row per day: small whatever the volume, so a single sorted folder.
@@ -244,6 +282,7 @@ MARKET_OVERVIEW_TABLE = TableSpec(MARKET_OVERVIEW, None, ("snapshot_date",))
 # One row per coin and day, rebuilt whole each run: one folder clustered by
 # day then coin, so day filters skip row groups without many small files.
 COIN_PERFORMANCE_TABLE = TableSpec(COIN_PERFORMANCE, None, ("snapshot_date", "coin_id"))
+WEEKLY_PERFORMANCE_TABLE = TableSpec(WEEKLY_PERFORMANCE, None, ("week_start", "coin_id"))
 
 
 class Lake:
@@ -260,26 +299,8 @@ class Lake:
         self.coin_performance = COIN_PERFORMANCE_TABLE.open(spark, f"{self.root}/gold/coin_performance")
         self.rejected_rows = REJECTED_ROWS_TABLE.open(spark, f"{self.root}/quarantine/bronze_rejected_rows")
         self.rejected_pages = REJECTED_PAGES_TABLE.open(spark, f"{self.root}/quarantine/payload_pages")
-        self.published_path = f"{self.root}/published_files"
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> int:
-    """Overwrite only the partitions present in ``df``; others are kept."""
-
-    def write(d: DataFrame) -> None:
-        (
-            d.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(path)
-        )
-
-    return write_counted(df, write)
-
-
-def read_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a plain Parquet folder written by this module, in schema order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+        self.uploads = UPLOADS_TABLE.open(spark, f"{self.root}/published_files")
+        self.weekly_performance = WEEKLY_PERFORMANCE_TABLE.open(spark, f"{self.root}/gold/weekly_performance")
 
 
 def bronze_rows(ingested: DataFrame, landed_at=None) -> DataFrame:

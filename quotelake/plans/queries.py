@@ -20,7 +20,7 @@ from quotelake.plans import jobs
 from quotelake.plans.lake import Lake
 from quotelake.schemas import BRONZE_COLUMNS, INGESTED_COLUMNS
 from quotelake.session import new_run_folder, use_utc
-from quotelake.sources.landing import route_file_names
+from quotelake.sources.landing import route_file_names, uploaded_batches
 from quotelake.sources.payloads import check_pages, field_profile
 from quotelake.sources.tables import (
     read_bronze,
@@ -254,9 +254,45 @@ def acceptance_checks(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.acceptance_checks(bronze, lake)
 
 
+def silver_restate_days(
+    spark: SparkSession, folder: str, lo: str | _dt.date = "2024-03-05", hi: str | _dt.date = "2024-03-15"
+) -> DataFrame:
+    """Silver after restating the days in [lo, hi] from Bronze history."""
+    lake = lake_with_silver(spark, folder, "silver_restate_days")
+    jobs.refresh_market_overview(lake)
+    jobs.refresh_coin_performance(lake)
+    jobs.restate_silver(bronze_of(spark, folder), lake, _day(lo), _day(hi))
+    return lake.silver.read()
+
+
+def silver_compaction(spark: SparkSession, folder: str, appends: int = 3) -> DataFrame:
+    """Silver stored by several appends, then rewritten as one generation."""
+    lake = new_lake(spark, "silver_compaction")
+    rows = silver_of(spark, folder)
+    for i in range(appends):
+        lake.silver.append(rows.where(F.pmod(F.xxhash64("coin_id"), F.lit(appends)) == i))
+    jobs.compact_silver(lake)
+    return lake.silver.read()
+
+
+def gold_weekly_coin_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the weekly performance table built from Silver."""
+    lake = new_lake(spark, "gold_weekly_coin_performance")
+    jobs.refresh_weekly_performance(lake, silver_of(spark, folder))
+    return lake.weekly_performance.read()
+
+
 # ---------------------------------------------------------------- Bronze
 
 
+def bronze_publish_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish uploaded batch files into Bronze; each file's last upload."""
+    use_utc(spark)
+    lake = new_lake(spark, "bronze_publish_files")
+    jobs.publish_batches(uploaded_batches(spark.read.parquet(table_path(folder, "staged_batches"))), lake)
+    return quality.retry_dedupe(lake.bronze.read().select(*BRONZE_COLUMNS))
+
+
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Landed pages normalised and appended to Bronze; the rows written."""
     lake = new_lake(spark, "bronze_ingest")

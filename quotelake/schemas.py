@@ -230,3 +230,22 @@ API_FIELDS = tuple(api for api, _ in FIELD_MAP)
 
 # Coins whose share of the day's total market cap the overview reports.
 DOMINANCE_COINS = {"btc": "bitcoin", "eth": "ethereum"}
+
+# Accepted uploads of batch files, one row each.
+UPLOADS = (
+    T.StructType().add("file_name", "string").add("dt", "string").add("landed_at", "timestamp").add("byte_size", "long")
+)
+# Gold: one row per coin and calendar week.
+WEEKLY_PERFORMANCE = (
+    T.StructType()
+    .add("coin_id", "string")
+    .add("week_start", "date")
+    .add("days", "long")
+    .add("open_price", "double")
+    .add("close_price", "double")
+    .add("high_price", "double")
+    .add("low_price", "double")
+    .add("price_change_pct", "double")
+    .add("avg_market_cap", "double")
+    .add("avg_total_volume", "double")
+)

@@ -7,11 +7,17 @@ Uploading the same name again replaces the earlier copy.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotelake.functions.columns import BATCH_NAME
+from quotelake.operators.relational import first_per_group
 from quotelake.schemas import BRONZE, BRONZE_COLUMNS, SNAPSHOT_COLUMNS
 
 # A batch file as the extractor writes it: the 22 snapshot columns.
@@ -32,15 +38,14 @@ def route_file_names(files: DataFrame, name: str = "file_name") -> DataFrame:
     return files.withColumn("accepted", accepted).withColumn("dt", F.when(F.col("accepted"), dt))
 
 
-def published_files(files: DataFrame) -> DataFrame:
-    """The files a publication leaves in the lake: one per accepted name, the
+def published_files(uploads: DataFrame) -> DataFrame:
+    """The files that accepted uploads leave in the lake: one per name, the
     copy with the latest upload, and how many uploads the name had.
 
     Grouping by name combines map-side, so a name uploaded many times does not
     weigh on one task.
     """
-    routed = route_file_names(files).where("accepted")
-    return routed.groupBy("file_name").agg(
+    return uploads.groupBy("file_name").agg(
         F.min("dt").alias("dt"),
         F.max("landed_at").alias("landed_at"),
         F.max_by("byte_size", "landed_at").alias("byte_size"),
@@ -65,6 +70,29 @@ def staged_batches(spark: SparkSession, staging_path: str) -> DataFrame:
     return route_file_names(rows, "source_file").where("accepted").select(*BRONZE_COLUMNS)
 
 
+def uploaded_batches(uploads: DataFrame) -> DataFrame:
+    """Rows of batch files held in a table of uploads (``upload_id``,
+    ``file_name``, ``uploaded_at``, ``content``), shaped as Bronze.
+
+    Names are routed as in :func:`route_file_names`; of several uploads of one
+    name only the last is opened. Each file is read whole in one task.
+    """
+    accepted = route_file_names(uploads).where("accepted")
+    last = first_per_group(accepted, ["file_name"], [F.col("uploaded_at").desc(), F.col("upload_id").desc()])
+    schema = T.StructType([*STAGED_BATCH.fields, T.StructField("upload", T.LongType())])
+    types = to_arrow_schema(STAGED_BATCH)
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for upload, content in zip(batch["upload_id"], batch["content"], strict=True):
+                rows = pq.read_table(pa.BufferReader(content.as_buffer())).select(types.names).cast(types)
+                yield from rows.append_column("upload", pa.repeat(upload, len(rows))).to_batches()
+
+    rows = last.select("upload_id", "content").mapInArrow(opened, schema)
+    stamps = last.select("upload_id", "dt", F.col("file_name").alias("source_file"), F.col("uploaded_at").alias("landed_at"))
+    return rows.join(stamps, F.col("upload") == F.col("upload_id")).select(*BRONZE_COLUMNS)
+
+
 # Reference SQL (DuckDB) over a view ``landing_files``; tests compare
 # :func:`route_file_names` with it.
 FILE_NAME_ROUTING_SQL = r"""

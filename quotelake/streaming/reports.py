@@ -12,6 +12,7 @@ is unchanged. No watermark: late rows for any old day are accepted.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,12 +27,12 @@ from quotelake.streaming.sources import read_stream, with_trigger
 
 def replace_days(table: LoggedTable, changed: DataFrame) -> int:
     """Store ``changed`` rows in place of the same days (NULL day included)."""
-    kept = table.read().join(
-        changed.select(F.col("snapshot_date").alias("_day")),
-        F.col("snapshot_date").eqNullSafe(F.col("_day")),
-        "left_anti",
-    )
-    return table.replace(kept.unionByName(changed.select(*table.columns))).rows
+    changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [r[0] for r in changed.select("snapshot_date").collect()]
+        return table.replace_days(changed, days).rows
+    finally:
+        changed.unpersist()
 
 
 # Per-day partial reports the quality streams keep.
