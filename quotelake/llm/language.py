@@ -66,18 +66,19 @@ class TextModel:
 def fit_text_model(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", texts: int = TRAINING_TEXTS
 ) -> TextModel:
-    """Fit trigram frequencies on at most ``texts`` labelled rows, chosen by a
-    hash of their id. Rows without text or language are left out."""
+    """Fit trigram frequencies on about ``texts`` labelled rows (all, if there are
+    fewer), chosen by a hash of their id. Rows without text or language are
+    left out."""
 
     @arrow_udf("array<int>")
     def buckets(values: pa.Array) -> pa.Array:
         return pa.array([trigrams(x.as_py()).astype(np.int32) for x in values], pa.list_(pa.int32()))
 
-    chosen = (
-        labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
-        .orderBy(F.xxhash64(id_column), id_column)
-        .limit(texts)
-        .select(F.col(language_column).alias("language"), F.col(text_column).alias("text"))
+    usable = labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
+    share = min(1.0, texts / max(1, usable.count()))
+    # A hash below the share's part of its range: nothing is sorted or moved.
+    chosen = usable.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 40)) < int(share * (1 << 40))).select(
+        F.col(language_column).alias("language"), F.col(text_column).alias("text")
     )
     # At most one row for each language and bucket.
     counts = chosen.select("language", F.explode(buckets("text")).alias("bucket")).groupBy("language", "bucket").count().collect()
