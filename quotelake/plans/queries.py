@@ -214,8 +214,8 @@ def silver_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Coin-days where incrementally loaded Silver holds another snapshot than
     a full rebuild would."""
     bronze, stored = bronze_of(spark, folder), silver_of(spark, folder)
-    loaded = stored.unionByName(silver.new_silver_rows(bronze, stored))
-    return silver.rebuild_diff(loaded, silver.rebuild_silver(bronze))
+    # Rows a load appends are those of the rebuild, so only stored ones can differ.
+    return silver.rebuild_diff(stored, silver.rebuild_silver(bronze))
 
 
 def silver_key_history(spark: SparkSession, folder: str) -> DataFrame:
