@@ -4,10 +4,10 @@ Both are streaming aggregations by day in update mode: Spark keeps each day's
 partial aggregates in the checkpointed state store and, per micro-batch,
 emits only the days that changed. The quality report's exact distinct-id
 count comes from a second stream that deduplicates (day, id) pairs in state
-and counts them per day. Those rows replace the same days of the
-stored table (other days are carried over), as one new version of the
-table. A batch replayed after a restart emits the same values, so the result
-is unchanged. No watermark: late rows for any old day are accepted.
+and counts them per day. Those rows replace the same days of the stored table
+without touching other days. A batch replayed after a restart emits the same
+values, so the result is unchanged. No watermark: late rows for any old day are
+accepted.
 """
 
 from __future__ import annotations
