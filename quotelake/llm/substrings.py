@@ -12,7 +12,9 @@ neighbouring windows. Documents meet on their anchors:
 
 Windows that touch are joined to maximal repeats. Repeats seen within a batch
 are settled before anything is shuffled, so a passage in a third of all
-documents sends a row for each batch, not for each document.
+documents sends a row for each batch, not for each document. An anchor that
+frequent in ever different surroundings sends two for each batch: they show
+that its runs differ, and the others go on to be extended without meeting.
 """
 
 from __future__ import annotations
@@ -32,13 +34,14 @@ from quotelake.llm.recent import Recent
 from quotelake.session import saved
 
 ANCHOR_WORDS = 8
-LAST_ID = (1 << 63) - 1
+# Documents without an id are numbered from here, by their text's hash.
+UNNAMED = 1 << 62
 # Odd numbers, so that every word keeps its weight in sums modulo 2**64.
 _FACTORS = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
-PLACES = "key long, digest long, doc long, start long, windows long, settled boolean"
+PLACES = "key long, digest long, doc long, start long, windows long, settled boolean, unsure boolean"
 _PLACES = pa.schema(
-    [("key", pa.int64()), ("digest", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("settled", pa.bool_())]
+    [(name, pa.int64()) for name in ("key", "digest", "doc", "start", "windows")] + [("settled", pa.bool_()), ("unsure", pa.bool_())]
 )
 
 _word_hashes = Recent(xxhash.xxh64_intdigest)
@@ -85,8 +88,9 @@ def anchored_runs(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
 
 
 def _batch(rows: list[tuple[int, tuple[np.ndarray, ...]]]) -> pa.RecordBatch:
-    """Places of one batch; those that repeat an earlier one in it are settled,
-    and scattered over the keys, since nothing needs to meet them."""
+    """Places of one batch. Those that repeat an earlier one in it are settled;
+    of the others with one key, all but those of the least and greatest digest
+    are unsure. Both are scattered over the keys, since nothing needs to meet them."""
     if not rows:
         return pa.RecordBatch.from_pylist([], _PLACES)
     doc = np.concatenate([np.full(len(x[0]), i, np.int64) for i, x in rows])
@@ -94,10 +98,15 @@ def _batch(rows: list[tuple[int, tuple[np.ndarray, ...]]]) -> pa.RecordBatch:
     order = np.lexsort((start, doc, digest, key))
     key, digest, doc, start, windows = (x[order] for x in (key, digest, doc, start, windows))
     new = np.concatenate(([True], (key[1:] != key[:-1]) | (digest[1:] != digest[:-1])))
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    heads, group = np.flatnonzero(new), np.cumsum(new) - 1
+    first = heads[group]
     settled = (doc != doc[first]) | (start != start[first])
-    key = np.where(settled, _scattered(doc.view(np.uint64) * _FACTORS[0] + start.astype(np.uint64)), key)
-    columns = [key.view(np.int64), digest.view(np.int64), doc, start, windows, settled]
+    more = key[heads[1:]] == key[heads[:-1]]
+    between = np.concatenate(([False], more)) & np.concatenate((more, [False]))
+    unsure = between[group] & ~settled
+    alone = _scattered(doc.view(np.uint64) * _FACTORS[0] + start.astype(np.uint64) * _FACTORS[1] + digest)
+    key = np.where(settled | unsure, alone, key)
+    columns = [key.view(np.int64), digest.view(np.int64), doc, start, windows, settled, unsure]
     return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], schema=_PLACES)
 
 
@@ -137,7 +146,7 @@ def _judged(places: DataFrame) -> DataFrame:
     whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same = Window.partitionBy("key", "digest").orderBy("doc", "start")
     return (
-        places.withColumn("mixed", F.first("digest").over(whole) != F.last("digest").over(whole))
+        places.withColumn("mixed", F.col("unsure") | (F.first("digest").over(whole) != F.last("digest").over(whole)))
         .withColumn("head", F.first(F.struct("doc", "start")).over(same))
         .withColumn("repeated", F.col("settled") | (F.col("head") < F.struct("doc", "start")))
         .drop("head")
@@ -215,16 +224,16 @@ def remove_repeats(
     joined by one blank) and ``repeats`` (maximal repeated spans: first word and
     length). Null and empty texts have no words. Rows with one id are one
     document at the same places: they don't repeat each other, and lose the
-    words at places that are repeats in any of them. A null id comes last.
+    words at places that are repeats in any of them. Texts without an id are
+    documents of their own, equal ones being one document; they come after ids
+    below ``UNNAMED``, in an order of their own.
     """
     if window <= ANCHOR_WORDS:
         raise ValueError(f"a window must have more than {ANCHOR_WORDS} words")
-    texts = docs.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID)).alias("doc"),
-        F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"),
-    )
-    marked = texts.join(repeated_windows(texts, window), F.col("doc") == F.col("of"), "left")
-    return marked.select(
-        F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), _kept(F.col("text"), F.col("places"), window).alias("kept")
-    ).select("doc_id", "kept.*")
+    number, text = F.col(id_column).cast("long"), F.coalesce(F.col(text_column), F.lit("")).cast("binary")
+    unnamed = F.shiftrightunsigned(F.xxhash64(text), 2).bitwiseOR(F.lit(UNNAMED))
+    texts = docs.select(number.alias("doc_id"), F.coalesce(number, unnamed).alias("doc"), text.alias("text"))
+    places = repeated_windows(texts.select("doc", "text"), window)
+    marked = texts.join(places, F.col("doc") == F.col("of"), "left")
+    return marked.select("doc_id", _kept(F.col("text"), F.col("places"), window).alias("kept")).select("doc_id", "kept.*")
 

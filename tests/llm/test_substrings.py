@@ -49,5 +49,24 @@ def test_rows_with_one_id_do_not_repeat_each_other(spark):
     assert got == [(1, 0), (1, 0), (2, 50)]
 
 
+def test_frequent_words_in_different_surroundings(spark):
+    rng = random.Random(8)
+    phrase = " ".join(f"shared{i}" for i in range(12))
+    sides = [[" ".join(str(rng.randrange(10**6)) for _ in range(10)) for _ in range(3)] for _ in range(2)]
+    docs = [(i, f"{rng.choice(sides[0])} {phrase} {rng.choice(sides[1])} {i}") for i in range(120)]
+    docs += [(i, f"{i} {rng.random()} {phrase} {rng.random()} " + " ".join(map(str, range(i, 2 * i)))) for i in range(120, 200)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_words, r.kept_text) for r in remove_repeats(table).collect()}
+    assert got == slow_removal(docs, 20)
+
+
+def test_texts_without_id_are_judged_each_for_itself(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abc"]
+    docs = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (None, None)]
+    got = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    kept = sorted((r.doc_id or 0, r.kept_text) for r in got)
+    assert kept == sorted([(1, texts[0]), (0, ""), (0, texts[1]), (0, texts[1]), (0, texts[2]), (0, "")])
+
+
 def test_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
