@@ -13,8 +13,13 @@ def _fingerprint(edges: DataFrame) -> tuple:
 
 
 def _link_to_smallest(pairs: DataFrame) -> DataFrame:
-    """Each (node, near) pair with the smallest of the node and all near it."""
-    least = pairs.groupBy(F.col("node").alias("of")).agg(F.min("near").alias("least"))
+    """Each (node, near) pair with the smallest of the node and all near it.
+
+    The centre of a star is near to everything in it. The minima are saved, so
+    that both sides of the join are plain shuffles: adaptive execution splits
+    such a node's pairs among tasks.
+    """
+    least = saved(pairs.groupBy(F.col("node").alias("of")).agg(F.min("near").alias("least")), "least")
     return pairs.join(least, F.col("node") == F.col("of")).withColumn("least", F.least("least", "node"))
 
 
@@ -35,9 +40,8 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
         both = edges.select("node", F.col("root").alias("near")).unionByName(
             edges.select(F.col("root").alias("node"), F.col("node").alias("near"))
         )
-        larger = (
-            _link_to_smallest(both).where("near > node").select(F.col("near").alias("node"), F.col("least").alias("near"))
-        ).distinct()
+        larger = _link_to_smallest(both).where("near > node")
+        larger = saved(larger.select(F.col("near").alias("node"), F.col("least").alias("near")).distinct(), "larger")
         smaller = _link_to_smallest(larger)
         edges = saved(
             smaller.select(F.col("near").alias("node"), F.col("least").alias("root"))

@@ -191,7 +191,7 @@ def pack_documents(
         "pack-pieces",
     )
     shards = max(1, -(-pieces.count() // PIECES_PER_SHARD))
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(shards)))
     result = T.StructType([*pieces.schema.fields, *T.StructType().add("sequence_id", "long").add("offset", "long")])
 
     def pack(shard: pa.Table) -> pa.Table:

@@ -200,7 +200,8 @@ def near_duplicates(
     member = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
-    smallest = member.groupBy(F.col("root").alias("of")).agg(F.min("first").alias("component_id"))
+    # Saved, so that adaptive execution can split a very large component in the join.
+    smallest = saved(member.groupBy(F.col("root").alias("of")).agg(F.min("first").alias("component_id")), "simhash-components")
     named = member.join(smallest, F.col("root") == F.col("of")).select(F.col("fingerprint").alias("print"), "component_id")
     return hashed.join(named, F.col("fingerprint") == F.col("print")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"

@@ -110,7 +110,7 @@ def range_join(vectors: DataFrame, threshold: float, block: int = BLOCK) -> Data
         F.ceil(F.count_if("own") / block).alias("own_blocks"), F.ceil(F.count("*") / block).alias("all_blocks")
     )
     sized = placed.join(F.broadcast(sizes), "cell")
-    spread = F.xxhash64("id")
+    spread = F.xxhash64("id", "vector")
 
     def every(blocks: str):
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
