@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from quotelake.llm.substrings import remove_repeats
+from quotelake.llm.substrings import _batch, anchored_runs, hashed_words, remove_repeats
 
 
 def slow_removal(docs, window):
@@ -51,11 +51,16 @@ def test_rows_with_one_id_do_not_repeat_each_other(spark):
 
 def test_frequent_words_in_different_surroundings(spark):
     rng = random.Random(8)
-    phrase = " ".join(f"shared{i}" for i in range(12))
+    phrase = " ".join(f"shared{i}" for i in range(18))
     sides = [[" ".join(str(rng.randrange(10**6)) for _ in range(10)) for _ in range(3)] for _ in range(2)]
     docs = [(i, f"{rng.choice(sides[0])} {phrase} {rng.choice(sides[1])} {i}") for i in range(120)]
-    docs += [(i, f"{i} {rng.random()} {phrase} {rng.random()} " + " ".join(map(str, range(i, 2 * i)))) for i in range(120, 200)]
-    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    for i in range(120, 700):
+        before, after = ([str(rng.randrange(10**6)) for _ in range(15)] for _ in range(2))
+        docs.append((i, " ".join([*before, phrase, *after])))
+    docs += [(i, docs[i - 500][1]) for i in range(700, 800)]
+    batch = _batch([(i, anchored_runs(hashed_words(text.encode()), 20)) for i, text in docs])
+    assert any(batch["unsure"].to_pylist())
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(2)
     got = {r.doc_id: (r.n_words, r.kept_text) for r in remove_repeats(table).collect()}
     assert got == slow_removal(docs, 20)
 
