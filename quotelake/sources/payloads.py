@@ -97,8 +97,8 @@ def accepted_elements(checked: DataFrame, *keep: str) -> DataFrame:
     return checked.select(*keep, F.explode(F.when(F.col("accepted"), F.col("elements"))).alias("_m"))
 
 
-def _read_field(m: Column, api: str, column: str) -> Column:
-    raw = F.try_element_at(m, F.lit(api))
+def _read_field(raw: Column, column: str) -> Column:
+    """The text of a field as the value of its Bronze column."""
     if column in DOUBLE_COLUMNS:
         return lenient_double(raw)
     if column in LONG_COLUMNS:
@@ -115,13 +115,15 @@ def normalize_pages(checked: DataFrame) -> DataFrame:
     text, 'NaN' and NULL give NULL; integers round half to even), the symbol
     upper-cased, and each row stamped from its page's run clock: extracted_at
     in UTC with six fractional digits, its UTC day, and the batch file name.
+    Each field is looked up once, in a step of its own, and then read.
     """
-    rows = accepted_elements(checked, "payload_id", "run_clock").withColumn(
-        "_run_ts", safe_timestamp("run_clock")
+    rows = accepted_elements(checked, "payload_id", "run_clock").select(
+        "payload_id",
+        safe_timestamp("run_clock").alias("_run_ts"),
+        *[F.try_element_at("_m", F.lit(api)).alias(column) for api, column in FIELD_MAP],
     )
-    m = F.col("_m")
     return rows.select(
-        *[_read_field(m, api, column).alias(column) for api, column in FIELD_MAP],
+        *[_read_field(F.col(column), column).alias(column) for _, column in FIELD_MAP],
         iso_utc("_run_ts").alias("extracted_at"),
         utc_day("_run_ts").alias("snapshot_date"),
         "payload_id",
@@ -143,7 +145,7 @@ def field_profile(checked: DataFrame) -> DataFrame:
         aggs.append(F.count_if(~present).alias(f"a{i}"))
         aggs.append(F.count_if(present & raw.isNull()).alias(f"n{i}"))
         if column in DOUBLE_COLUMNS or column in LONG_COLUMNS:
-            parsed = _read_field(m, api, column)
+            parsed = _read_field(raw, column)
             aggs.append(F.count_if(raw.isNotNull() & parsed.isNull()).alias(f"u{i}"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"u{i}"))
