@@ -85,10 +85,15 @@ def rebuild_silver(bronze: DataFrame) -> DataFrame:
     return guard_keys(latest_per_key(staged_rows(bronze)))
 
 
-def new_silver_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def new_silver_rows(bronze: DataFrame, silver: DataFrame, all_history: bool = False) -> DataFrame:
     """Rows an incremental load appends: latest valid row of each key that
-    Silver does not hold yet. First load wins over later snapshots."""
-    return guard_keys(new_keys_only(latest_per_key(staged_rows(bronze)), silver, days=staged_days(bronze)))
+    Silver does not hold yet. First load wins over later snapshots.
+
+    Bronze is scanned for its days first, so that only those of Silver are
+    read; with ``all_history`` it covers most days anyway and is scanned once.
+    """
+    days = None if all_history else staged_days(bronze)
+    return guard_keys(new_keys_only(latest_per_key(staged_rows(bronze)), silver, days=days))
 
 
 def first_arrived_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def backfill_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     staged = staged_rows(bronze, "landed_at").withColumn("landing_day", F.to_date("landed_at"))
     order = [F.col("landing_day").asc()] + latest_first()
     first_loaded = first_per_group(staged, KEY, order)
-    fresh = new_keys_only(first_loaded, silver, days=staged_days(bronze))
+    fresh = new_keys_only(first_loaded, silver)
     return fresh.withColumn(
         "snapshot_date", not_null_guard("snapshot_date", NULL_DAY_MESSAGE)
     ).select(*SILVER_COLUMNS, "landing_day")

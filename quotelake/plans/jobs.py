@@ -50,11 +50,12 @@ PUBLISHED = T.StructType(
 # ---------------------------------------------------------------- Silver
 
 
-def load_silver(bronze: DataFrame, lake: Lake) -> LoadResult:
+def load_silver(bronze: DataFrame, lake: Lake, all_history: bool = False) -> LoadResult:
     """Incremental Silver load: append the latest valid row of every key
     Silver lacks. Fails, appending nothing, if a kept row has no readable day;
-    a rerun appends nothing."""
-    return lake.silver.append(new_silver_rows(bronze, lake.silver.read()))
+    a rerun appends nothing. ``all_history`` tells that ``bronze`` is not
+    limited to some days, which saves a scan of it."""
+    return lake.silver.append(new_silver_rows(bronze, lake.silver.read(), all_history))
 
 
 def rebuild_silver_table(bronze: DataFrame, lake: Lake) -> LoadResult:
@@ -172,7 +173,7 @@ def daily_refresh(bronze: DataFrame, lake: Lake) -> RefreshResult:
     """Silver load, quality report, market overview, coin performance, in
     order. Gold reads Silver afresh after the load; an exception stops the
     sequence where it happens."""
-    loaded = load_silver(bronze, lake)
+    loaded = load_silver(bronze, lake, all_history=True)
     quality = refresh_quality_report(bronze, lake)
     overview = refresh_market_overview(lake)
     performance = refresh_coin_performance(lake)
@@ -387,7 +388,7 @@ def acceptance_checks(bronze: DataFrame, lake: Lake) -> DataFrame:
     )
     btc = F.col("btc_dominance_pct")
     plausible = overview.agg(F.count_if(btc.isNull() | (btc < 45) | (btc > 60)).alias("failing"))
-    rerun = new_silver_rows(bronze, silver).agg(F.count(F.lit(1)).alias("failing"))
+    rerun = new_silver_rows(bronze, silver, all_history=True).agg(F.count(F.lit(1)).alias("failing"))
     parts = [
         check("silver_key_unique", key_unique),
         check("silver_key_not_null", key_not_null),

@@ -129,7 +129,7 @@ def gold_partial_refresh(
     lo_d, hi_d = _day(lo), _day(hi)
     lake = lake_with_silver(spark, folder, "gold_partial_refresh")
     jobs.refresh_market_overview(lake)
-    jobs.load_silver(bronze_of(spark, folder), lake)
+    jobs.load_silver(bronze_of(spark, folder), lake, all_history=True)
     jobs.refresh_market_overview(lake, lo_d, hi_d)
     return jobs.read_market_overview(lake).where(F.col("snapshot_date").between(F.lit(lo_d), F.lit(hi_d)))
 
@@ -183,7 +183,7 @@ def dominance_trend(spark: SparkSession, folder: str) -> DataFrame:
 def silver_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental Silver load from all of Bronze; the rows it appended."""
     lake = lake_with_silver(spark, folder, "silver_incremental_load")
-    result = jobs.load_silver(bronze_of(spark, folder), lake)
+    result = jobs.load_silver(bronze_of(spark, folder), lake, all_history=True)
     return lake.silver.read_load(result.load_id)
 
 
@@ -249,7 +249,7 @@ def acceptance_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Checks after a Silver load and overview refresh."""
     lake = lake_with_silver(spark, folder, "acceptance_checks")
     bronze = bronze_of(spark, folder)
-    jobs.load_silver(bronze, lake)
+    jobs.load_silver(bronze, lake, all_history=True)
     jobs.refresh_market_overview(lake)
     return jobs.acceptance_checks(bronze, lake)
 

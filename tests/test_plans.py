@@ -105,6 +105,12 @@ def test_day_range_load_prunes_stored_silver_days(spark, sf001):
     assert "dynamicpruningexpression(snapshot_date" in text
 
 
+def test_full_load_scans_bronze_once(spark, sf001):
+    bronze, stored = queries.bronze_of(spark, sf001), queries.silver_of(spark, sf001)
+    text = plan_text(silver.new_silver_rows(bronze, stored, all_history=True), mode="simple")
+    assert text.count("bronze_markets.parquet") == 1
+
+
 def test_page_skip_reads_only_the_incoming_bronze_days(spark, sf001):
     from quotelake.plans import jobs
     from quotelake.plans.lake import Lake
