@@ -25,14 +25,17 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: that of the smallest id.
+    """One row of each group of near-duplicates: one with the smallest id.
 
-    Rows with one id are one document; those without an id stay if their group
-    has no other.
+    Rows are told apart by a number of their own, so ids may repeat or be
+    missing; a row without an id stays only if none in its group has one.
     """
-    groups = near_duplicates(docs)
-    repeats = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("of")).distinct()
-    return docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("of")), "left_anti")
+    # Saved, since the numbers would change if they were computed again.
+    numbered = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    row = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "number")
+    groups = near_duplicates(numbered.select(row.alias("row"), "doc.text"), "row")
+    single = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id.number").alias("of"))
+    return numbered.join(single, F.col("number") == F.col("of"), "left_semi").select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

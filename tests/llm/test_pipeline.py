@@ -26,3 +26,12 @@ def test_stages_keep_the_columns_and_clean_documents(spark, tmp_path):
     docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).collect() == []
     assert len(STAGES) == 5
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Texts by number; rows of one number are copies.
+    rows = [(7, 1), (None, 1), (3, 1), (None, 2), (None, 3), (None, 3), (5, 4), (5, 4), (5, 5), (None, 6)]
+    docs = spark.createDataFrame([(i, made_up_text(n), n) for i, n in rows], "doc_id long, text string, number long")
+    got = drop_near_duplicates(spark, docs.repartition(3), "")
+    assert got.columns == docs.columns
+    assert sorted((r.number, r.doc_id) for r in got.collect()) == [(1, 3), (2, None), (3, None), (4, 5), (5, 5), (6, None)]
