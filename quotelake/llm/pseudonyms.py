@@ -51,12 +51,13 @@ SECRET = re.compile(
 )
 SECRET_WORDS = ("token", "secret", "passw", "key")
 IBAN = re.compile(r"([A-Z]{2})(?<!\w[A-Z]{2})(\d{2})((?: ?[A-Z0-9]){11,30})(?!\w)")
+IBAN_LEAST = 11
 # Where numbers may be: cheap to find, then searched for the formats below.
-DIGITS = re.compile(r"[+(0-9][0-9 ()./+-]{7,}")
+DIGITS = re.compile(r"[+(0-9][0-9 ()./+-]{6,}")
 NUMBER = re.compile(
     r"""
     (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d))
-    |(?P<date>(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-]))
+    |(?P<date>(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?=T\d\d|(?![\w/-])))
     |(?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
     |(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)\ ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)
         |(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{1,5}\)?){2,5}(?!\w))
@@ -189,15 +190,20 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(number) % 97:02d}"
 
 
-def _iban(match: re.Match, key: bytes) -> str | None:
+def _iban(match: re.Match, key: bytes) -> tuple[str | None, int]:
+    """The pseudonym and where the number ends.
+
+    Words in capitals and other numbers may follow it, so the longest run of
+    whole words that fits the check digits counts.
+    """
     country, check, shape = match.groups()
-    account = shape.replace(" ", "")
-    if _iban_check(country, account) != check:
-        return None
-    account = permute_characters(account, key, f"iban/{country}")
-    rest = iter(account)
-    shape = "".join(c if c == " " else next(rest) for c in shape)
-    return country + _iban_check(country, account) + shape
+    while len(account := shape.replace(" ", "")) >= IBAN_LEAST:
+        if _iban_check(country, account) == check:
+            rest = iter(permute_characters(account, key, f"iban/{country}"))
+            new = "".join(c if c == " " else next(rest) for c in shape)
+            return country + _iban_check(country, new.replace(" ", "")) + new, match.start(3) + len(shape)
+        shape = shape.rpartition(" ")[0]
+    return None, match.end(2)
 
 
 def _email(match: re.Match, key: bytes) -> str:
@@ -228,14 +234,22 @@ def pseudonymize(text: str, key: bytes) -> tuple[str, Counter]:
     lower = text.lower()
     if any(word in lower for word in SECRET_WORDS):
         text = SECRET.sub(lambda m: replaced("secret", m[0], _secret(m, key)), text)
-    text = IBAN.sub(lambda m: replaced("iban", m[0], _iban(m, key)), text)
+    ibans, end = [], 0
+    while m := IBAN.search(text, end):
+        new, end = _iban(m, key)
+        if new:
+            ibans.append((m.start(), end, replaced("iban", m[0], new)))
     out, done = [], 0
-    for span in DIGITS.finditer(text):
-        # One character more, so that a format's end is judged by what follows.
-        for m in NUMBER.finditer(text, span.start(), span.end() + 1):
-            out += text[done : m.start()], replaced(m.lastgroup, m[0], _NUMBERS[m.lastgroup](m[0], key))
-            done = m.end()
-    return "".join([*out, text[done:]]), counts
+    # Other numbers are searched for between these, not in their pseudonyms.
+    for start, end, iban in [*ibans, (len(text), len(text), "")]:
+        for span in DIGITS.finditer(text, done, start):
+            # Three characters more, so that a format's end is judged by what follows.
+            for m in NUMBER.finditer(text, span.start(), min(span.end() + 3, start)):
+                out += text[done : m.start()], replaced(m.lastgroup, m[0], _NUMBERS[m.lastgroup](m[0], key))
+                done = m.end()
+        out += text[done:start], iban
+        done = end
+    return "".join(out), counts
 
 
 def pseudonymized(text: str | Column, key: bytes) -> Column:

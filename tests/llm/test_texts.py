@@ -122,6 +122,23 @@ def test_pseudonyms():
         assert sorted(permute(i, size, key, "t") for i in range(size)) == list(range(size))
 
 
+def test_pseudonyms_whatever_follows():
+    # Published example numbers and made-up surroundings.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    alone = {x: pseudonymize(x, b"test")[0] for x in (german, british, "8.8.8.8", "2024-02-29")}
+    assert all(old != new for old, new in alone.items())
+    for text in (
+        f"{german} BIC COBADEFF", f"{german} 2024 {british} OK", f"AB12 CODE OF THE DAY {german}",
+        "8.8.8.8, 8.8.8.8\n8.8.8.8 or 8.8.8.8", "at 2024-02-29T10:15:00Z, 2024-02-29T10:15+01:00",
+    ):
+        want = text
+        for old, new in alone.items():
+            want = want.replace(old, new)
+        new, counts = pseudonymize(text, b"test")
+        assert new == want and sum(counts.values()) == sum(text.count(x) for x in alone)
+    assert pseudonymize("part 2024-02-29Test, 2024-02-29-1", b"test")[1] == {}
+
+
 def test_pseudonyms_of_odd_texts(odd_docs):
     rows = odd_docs.select("text", pseudonymized("text", b"test").alias("r")).collect()
     assert all(r.r.text == r.text and r.r.n_replaced == 0 for r in rows)
