@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,15 +32,42 @@ TRIGRAM_WEIGHT = 0.2
 SMOOTHING = 2.0
 SUPPORT = 1.0
 
-# Markup without running text; one left open reaches to the end of the page.
+# Scripts, styles and comments reach to the end of the page if they are left open.
 MARKUP = re.compile(
-    r"<(script|style|nav|footer|aside|noscript)\b(?:.*?</\1\s*>|.*)|<!--(?:.*?-->|.*)|<[^<>]*>?", re.S | re.I
+    r"<(script|style)(?=[\s/>])(?:.*?</\1\s*>|.*)|<!--(?:.*?-->|.*)"
+    r"|<(?P<end>/?)(?P<aside>nav|footer|aside|noscript)(?=[\s/>])[^<>]*>?|<[^<>]*>?",
+    re.S | re.I,
 )
 
 
 def visible_text(page: str | None) -> str:
-    """Running text of an HTML page, without scripts, menus and footers."""
-    return html.unescape(MARKUP.sub(" ", page or ""))
+    """Running text of an HTML page, without scripts, menus and footers.
+
+    A menu, footer or aside that is never closed ends somewhere before the end
+    of the page: only the text up to the next tag is surely its own.
+    """
+    page = page or ""
+    # Texts between tags; elements still open, with the place of their first text.
+    texts, opened, names, at = [], [], Counter(), 0
+    for tag in MARKUP.finditer(page):
+        texts.append(page[at : tag.start()])
+        at = tag.end()
+        if not tag["aside"]:
+            continue
+        name = tag["aside"].lower()
+        if not tag["end"]:
+            opened.append((name, len(texts)))
+            names[name] += 1
+        elif names[name]:
+            last = None
+            while last != name:
+                last, first = opened.pop()
+                names[last] -= 1
+            del texts[first:]
+    texts.append(page[at:])
+    for _, first in opened:
+        texts[first] = ""
+    return html.unescape(" ".join(texts))
 
 
 def trigrams(text: str) -> np.ndarray:

@@ -72,3 +72,15 @@ def test_host_and_markup_decide_where_text_is_missing(spark):
 def test_visible_text():
     assert visible_text("<script>x</script><p>a &amp; b<!-- c --><nav>d").split() == ["a", "&", "b"]
     assert visible_text("<script>" * 100_000).strip() == ""
+
+
+def test_visible_text_after_open_elements():
+    for page, want in {
+        "<div><nav>menu</div><p>a</p><nav>menu</nav><p>b</p>": "a b",
+        "<nav-bar>a</nav-bar><p>b</p><nav>menu</nav>c": "a b c",
+        "a<NAV class=x>menu<nav>more</nav>menu</NAV >b<footer><aside>x</footer>c": "a b c",
+        "<aside>x<p>a<script>x</script>b<style>x": "a b",
+        "a</nav>b<noscript>x</noscript>c": "a b c",
+    }.items():
+        assert visible_text(page).split() == want.split()
+    assert visible_text("<nav>" * 100_000 + "</aside>" * 100_000 + "a").split() == ["a"]
