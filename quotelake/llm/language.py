@@ -24,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 from quotelake.session import saved
 
 BUCKETS = 1 << 14
-# Labelled texts that the text model is fitted on.
+# Labelled texts of each language that the text model is fitted on.
 TRAINING_TEXTS = 5000
 # Neighbouring trigrams share characters, so each counts for less than one.
 TRIGRAM_WEIGHT = 0.2
@@ -94,20 +94,22 @@ class TextModel:
 def fit_text_model(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", texts: int = TRAINING_TEXTS
 ) -> TextModel:
-    """Fit trigram frequencies on about ``texts`` labelled rows (all, if there are
-    fewer), chosen by a hash of their id. Rows without text or language are
-    left out."""
+    """Fit trigram frequencies on about ``texts`` labelled rows of each language
+    (all, if there are fewer), chosen by a hash of their id. So every language
+    is known, however rare. Rows without text or language are left out."""
 
     @arrow_udf("array<int>")
     def buckets(values: pa.Array) -> pa.Array:
         return pa.array([trigrams(x.as_py()).astype(np.int32) for x in values], pa.list_(pa.int32()))
 
-    usable = labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
-    share = min(1.0, texts / max(1, usable.count()))
-    # A hash below the share's part of its range: nothing is sorted or moved.
-    chosen = usable.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 40)) < int(share * (1 << 40))).select(
-        F.col(language_column).alias("language"), F.col(text_column).alias("text")
-    )
+    place = F.pmod(F.xxhash64(id_column), F.lit(1 << 40)) / F.lit(1 << 40)
+    usable = labelled.select(
+        F.col(language_column).alias("language"), F.col(text_column).alias("text"), place.alias("place")
+    ).where("language IS NOT NULL AND text IS NOT NULL")
+    # One row for each language.
+    sizes = usable.groupBy("language").agg(F.count("*").alias("size"))
+    # A hash in the share's part of its range: no text is sorted or moved.
+    chosen = usable.join(F.broadcast(sizes), "language").where(F.col("place") < texts / F.col("size"))
     # At most one row for each language and bucket.
     counts = chosen.select("language", F.explode(buckets("text")).alias("bucket")).groupBy("language", "bucket").count().collect()
     languages = tuple(sorted({r["language"] for r in counts}))

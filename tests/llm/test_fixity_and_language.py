@@ -69,6 +69,13 @@ def test_host_and_markup_decide_where_text_is_missing(spark):
     assert identify_languages(table.limit(0), model).collect() == []
 
 
+def test_rare_languages_are_fitted(spark):
+    # Invented texts; five languages have one each.
+    texts = [(i, "the house and the garden", "en") for i in range(500)] + [(900 + i, "haus und garten", f"x{i}") for i in range(5)]
+    labelled = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert fit_text_model(labelled, texts=20).languages == ("en", "x0", "x1", "x2", "x3", "x4")
+
+
 def test_visible_text():
     assert visible_text("<script>x</script><p>a &amp; b<!-- c --><nav>d").split() == ["a", "&", "b"]
     assert visible_text("<script>" * 100_000).strip() == ""
