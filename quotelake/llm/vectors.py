@@ -5,7 +5,8 @@ vector belongs to the cell of its nearest pivot and is also sent to each cell
 that a partner within that distance may belong to: by the triangle inequality
 its distance to that cell's pivot then exceeds that to its own by twice the
 range at most. So a vector meets all its partners in its own cell, and cells
-are joined independently. A cell's members and visitors are compared in blocks
+are joined independently. Vectors of each length have pivots and cells of their
+own. A cell's members and visitors are compared in blocks
 of bounded size, whatever the cell holds, and only counts of links and
 spanning links leave a block. Equal vectors are compared once.
 """
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,19 +40,24 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _cells(pivots: np.ndarray, radius: float):
-    """Rows of (cell, own cell?, id, vector, copies) for every cell a vector visits."""
+def _cells(pivots: dict[int, tuple[int, np.ndarray]], radius: float):
+    """Rows of (cell, own cell?, id, vector, copies) for every cell a vector visits.
+
+    ``pivots`` has the number of the first cell and the pivots for each length.
+    """
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * _matrix(batch["vector"]) @ pivots.T))
-            own = near.argmin(axis=1)
-            row, cell = np.nonzero(near - near.min(axis=1, keepdims=True) <= 2 * radius + 1e-9)
-            columns = [pa.array(cell), pa.array(own[row] == cell)]
-            columns += [batch[name].take(pa.array(row)) for name in ("id", "vector", "copies")]
-            yield pa.RecordBatch.from_arrays(columns, ["cell", "own", "id", "vector", "copies"])
+            lengths = pc.list_value_length(batch["vector"]).to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths).tolist():
+                same = np.flatnonzero(lengths == length)
+                first, centres = pivots[length]
+                near = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * _matrix(batch["vector"].take(pa.array(same))) @ centres.T))
+                own = near.argmin(axis=1)
+                row, cell = np.nonzero(near - near.min(axis=1, keepdims=True) <= 2 * radius + 1e-9)
+                columns = [pa.array(first + cell), pa.array(own[row] == cell)]
+                columns += [batch[name].take(pa.array(same[row])) for name in ("id", "vector", "copies")]
+                yield pa.RecordBatch.from_arrays(columns, ["cell", "own", "id", "vector", "copies"])
 
     return cells
 
@@ -95,13 +102,17 @@ def range_join(vectors: DataFrame, threshold: float, block: int = BLOCK) -> Data
     ``links`` are to be summed and count the copies of linked vectors; each
     (id, root) is a link, and together they join all that belongs together.
     """
-    spark, size = vectors.sparkSession, vectors.count()
-    # Pivots spread by hash; any choice is exact.
-    wanted = min(MAX_PIVOTS, max(1, size // block))
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").toArrow()
-    if not size:
-        return spark.createDataFrame([], "id long, links long, root long")
-    pivots = _matrix(sample["vector"].combine_chunks())
+    sized = vectors.withColumn("length", F.size("vector"))
+    # One row for each length.
+    wanted = sized.groupBy("length").agg(F.greatest(F.lit(1), F.least(F.lit(MAX_PIVOTS), F.floor(F.count("*") / block))).alias("wanted"))
+    # Pivots spread by hash, one from each share of a length's vectors; any choice is exact.
+    share = F.pmod(F.xxhash64("id", "vector"), "wanted").alias("share")
+    sample = sized.join(F.broadcast(wanted), "length").groupBy("length", share).agg(F.min_by("vector", "id").alias("vector"))
+    sample = sample.select("length", "vector").toArrow().sort_by("length").combine_chunks()
+    pivots = {}
+    for length in sample["length"].unique().to_pylist():
+        places = np.flatnonzero(sample["length"].to_numpy() == length)
+        pivots[length] = int(places[0]), _matrix(sample["vector"].take(pa.array(places)).combine_chunks())
     radius = math.sqrt(2 - 2 * threshold)
     schema = f"cell long, own boolean, id long, vector {vectors.schema['vector'].dataType.simpleString()}, copies long"
     placed = saved(vectors.select("id", "vector", "copies").mapInArrow(_cells(pivots, radius), schema), "vector-cells")
@@ -132,18 +143,16 @@ def near_duplicate_vectors(
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (the smallest id reachable over links) and
-    ``kept`` (whether that is its own). Vectors that are null, empty, zero, of
-    another length than most, or hold a null or non-finite component link with
-    nothing. Rows with equal vectors are copies of each other; rows with one id
+    ``kept`` (whether that is its own). Vectors that are null, empty, zero, or
+    hold a null or non-finite component link with nothing, and others only with
+    those of their length. Rows with equal vectors are copies of each other; rows with one id
     and different vectors are one item with the links of all. A null id counts
     as the largest.
     """
     rows = table.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID)).alias("item"), F.col(vector_column).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    lengths = rows.where(usable).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    same_length = F.size("vector") == (lengths.n if lengths else 0)
-    copies = rows.where(usable & same_length).groupBy("vector").agg(F.min("item").alias("id"), F.count("*").alias("copies"))
+    copies = rows.where(usable).groupBy("vector").agg(F.min("item").alias("id"), F.count("*").alias("copies"))
     distinct = saved(copies, "distinct-vectors")
     found = saved(range_join(distinct, threshold, block), "vector-links")
     roots = components(found, "id", "root")
@@ -158,7 +167,7 @@ def near_duplicate_vectors(
         )
     )
     return (
-        rows.withColumn("key", F.when(usable & same_length, F.col("vector")))
+        rows.withColumn("key", F.when(usable, F.col("vector")))
         .join(classes, F.col("key") == F.col("of"), "left")
         .withColumn("root", F.coalesce("root", "item"))
         .select(

@@ -46,6 +46,21 @@ def test_matches_all_pairs(spark, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got) and len(got) == len(want)
 
 
+@pytest.mark.parametrize("block", [16384, 20])
+def test_every_length_is_compared(spark, block):
+    rng = np.random.default_rng(5)
+    rows = []
+    for start, length, n in ((0, 6, 90), (1000, 9, 60), (2000, 2, 3)):
+        centres = rng.normal(size=(7, length))
+        rows.append([(start + i, (centres[i % 7] + 0.2 * rng.normal(size=length)).tolist()) for i in range(n)])
+    want = {}
+    for same in rows:
+        want |= slow_links(same, 0.9)
+    table = spark.createDataFrame(sum(rows, []), "vec_id long, embedding array<double>").repartition(3)
+    got = near_duplicate_vectors(table, block=block).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want and len(got) == len(want)
+
+
 def test_no_rows_and_null_ids(spark):
     schema = "vec_id long, embedding array<float>"
     assert near_duplicate_vectors(spark.createDataFrame([], schema)).collect() == []
