@@ -31,7 +31,6 @@ MAX_PIVOTS = 1024
 # Single precision decides all but this far from the threshold.
 _CLEAR = 1e-4
 _ROWS = 1024
-LAST_ID = (1 << 63) - 1
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -146,34 +145,46 @@ def near_duplicate_vectors(
     ``kept`` (whether that is its own). Vectors that are null, empty, zero, or
     hold a null or non-finite component link with nothing, and others only with
     those of their length. Rows with equal vectors are copies of each other; rows with one id
-    and different vectors are one item with the links of all. A null id counts
-    as the largest.
+    and different vectors are one item with the links of all. Each row without an
+    id is an item of its own, kept only as the first of a component without ids.
     """
-    rows = table.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID)).alias("item"), F.col(vector_column).alias("vector"))
+    # Saved, since the numbers would change if they were computed again.
+    numbered = table.select(F.col(id_column).cast("long").alias("item"), F.col(vector_column).alias("vector"), F.monotonically_increasing_id().alias("number"))
+    rows = saved(numbered, "numbered-vectors")
+    row = F.struct(F.col("item").isNull().alias("unnamed"), "item", "number")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    copies = rows.where(usable).groupBy("vector").agg(F.min("item").alias("id"), F.count("*").alias("copies"))
-    distinct = saved(copies, "distinct-vectors")
+    copies = rows.where(usable).groupBy("vector").agg(F.min(row).alias("first"), F.count("*").alias("copies"))
+    # A vector is known by the number of its first row, those of one id by the smallest.
+    named = copies.where(~F.col("first.unnamed"))
+    items = saved(named.groupBy("first.item").agg(F.min("first.number").alias("id")), "vector-items")
+    distinct = saved(
+        named.join(items, F.col("first.item") == F.col("item"))
+        .drop("item")
+        .unionByName(copies.where("first.unnamed").withColumn("id", F.col("first.number"))),
+        "distinct-vectors",
+    )
     found = saved(range_join(distinct, threshold, block), "vector-links")
     roots = components(found, "id", "root")
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = (
+    members = (
         distinct.join(linked, "id", "left")
         .join(roots, F.col("id") == F.col("node"), "left")
-        .select(
-            F.col("vector").alias("of"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            F.coalesce("root", "id").alias("root"),
-        )
+        .withColumn("root", F.coalesce("root", "id"))
+    )
+    # Saved, so that adaptive execution can split a very large component in the join.
+    smallest = saved(members.groupBy(F.col("root").alias("component")).agg(F.min("first").alias("best")), "vector-components")
+    classes = members.join(smallest, F.col("root") == F.col("component")).select(
+        F.col("vector").alias("of"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "best"
     )
     return (
         rows.withColumn("key", F.when(usable, F.col("vector")))
         .join(classes, F.col("key") == F.col("of"), "left")
-        .withColumn("root", F.coalesce("root", "item"))
+        .withColumn("best", F.coalesce("best", row))
         .select(
-            F.nullif("item", F.lit(LAST_ID)).alias("vec_id"),
+            F.col("item").alias("vec_id"),
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-            F.nullif("root", F.lit(LAST_ID)).alias("component_id"),
-            (F.col("root") == F.col("item")).alias("kept"),
+            F.col("best.item").alias("component_id"),
+            F.when(F.col("item").isNull(), F.col("number") == F.col("best.number")).otherwise(F.col("item").eqNullSafe(F.col("best.item"))).alias("kept"),
         )
     )

@@ -66,3 +66,9 @@ def test_no_rows_and_null_ids(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], schema)).collect() == []
     got = near_duplicate_vectors(spark.createDataFrame([(None, [1.0, 0.0]), (3, [2.0, 0.0])], schema)).collect()
     assert sorted(map(tuple, got), key=str) == [(3, 1, 3, True), (None, 1, 3, False)]
+    # Three groups: two with an id each, one without any.
+    x, y, z = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(1, x), (None, [1.0, 0.1, 0.0]), (2, y), (None, [0.0, 1.0, 0.1]), (None, z), (None, z), (None, [0.1, 0.0, 1.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, schema)).collect()
+    want = [(1, 1, 1, True), (2, 1, 2, True), (None, 1, 1, False), (None, 1, 2, False), (None, 2, None, False), (None, 2, None, False), (None, 2, None, True)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
