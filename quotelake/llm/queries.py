@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.extraction import extracted_text
 from quotelake.llm.language import fit_text_model, identify_languages
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.packing import pack_documents
@@ -89,3 +90,31 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every page; the text model learns from labelled documents."""
     model = fit_text_model(_table(spark, folder, "documents"))
     return identify_languages(_table(spark, folder, "pages"), model)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page without what surrounds it, and its length."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", extracted_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document, the longest of the periodic runs in ``found``, and digests.
+
+    Of runs equally long the first counts, then that of the shorter period.
+    """
+    runs = F.col("found.runs")
+    order = F.transform(runs, lambda r: F.struct((-r["length"]).alias("longest"), r["start"].alias("start"), r["period"].alias("period")))
+    longest = F.array_min(order)
+    length = -longest["longest"]
+    lines = F.transform(runs, lambda r: F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")))
+    return found.select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        longest["start"].alias("start"),
+        length.alias("length"),
+        longest["period"].alias("period"),
+        F.floor(length * 1000 / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+    )
