@@ -105,13 +105,7 @@ def refresh_market_overview(
         in_range = in_range & (day >= F.lit(lo))
     if hi is not None:
         in_range = in_range & (day <= F.lit(hi))
-    return _replace_range(lake.market_overview, market_overview(silver.where(in_range)), in_range)
-
-
-def _replace_range(table, fresh: DataFrame, in_range) -> int:
-    """Store ``fresh`` in place of the stored rows of all days in the range."""
-    days = table.read().where(in_range).select("snapshot_date").union(fresh.select("snapshot_date")).distinct()
-    return table.replace_days(fresh, [r[0] for r in days.collect()]).rows
+    return lake.market_overview.replace_days(market_overview(silver.where(in_range)), in_range).rows
 
 
 def restate_silver(bronze: DataFrame, lake: Lake, lo: _dt.date, hi: _dt.date) -> LoadResult:
@@ -125,10 +119,9 @@ def restate_silver(bronze: DataFrame, lake: Lake, lo: _dt.date, hi: _dt.date) ->
     in_range = F.col("snapshot_date").between(F.lit(lo), F.lit(hi))
     rebuilt = rebuild_silver(bronze.where(safe_date("snapshot_date").between(F.lit(lo), F.lit(hi))))
     kept = lake.silver.read().where(in_range).join(rebuilt.select(*KEY), list(KEY), "left_anti")
-    days = [lo + _dt.timedelta(i) for i in range((hi - lo).days + 1)]
-    result = lake.silver.replace_days(rebuilt.unionByName(kept), days)
+    result = lake.silver.replace_days(rebuilt.unionByName(kept), in_range)
     refresh_market_overview(lake, lo, hi)
-    _replace_range(lake.coin_performance, coin_performance(lake.silver.read().where(in_range)), in_range)
+    lake.coin_performance.replace_days(coin_performance(lake.silver.read().where(in_range)), in_range)
     return result
 
 
@@ -180,12 +173,6 @@ def daily_refresh(bronze: DataFrame, lake: Lake) -> RefreshResult:
     return RefreshResult(loaded, quality, overview, performance)
 
 
-def _replace_days(table, fresh: DataFrame, days: list, null_day: bool) -> int:
-    """Store ``fresh`` in place of the rows of ``days`` (and of the NULL day
-    when ``null_day``) and keep every other stored row."""
-    return table.replace_days(fresh, [*days, None] if null_day else days).rows
-
-
 def incremental_refresh(bronze: DataFrame, lake: Lake, lo, hi) -> RefreshResult:
     """The daily refresh restricted to the Bronze day partitions in [lo, hi]
     and to those not named after a real day, which belong to no range.
@@ -216,10 +203,10 @@ def incremental_refresh(bronze: DataFrame, lake: Lake, lo, hi) -> RefreshResult:
     same_days = bronze.where(
         F.col("snapshot_date").isin(texts) | (typed.isNull() if null_day else F.lit(False))
     )
-    quality = _replace_days(lake.quality_report, quality_report(same_days), days, null_day)
+    quality = lake.quality_report.replace_days(quality_report(same_days)).rows
     silver = lake.silver.read().where(F.col("snapshot_date").isin(days))
-    overview = _replace_days(lake.market_overview, market_overview(silver), days, False)
-    performance = _replace_days(lake.coin_performance, coin_performance(silver), days, False)
+    overview = lake.market_overview.replace_days(market_overview(silver)).rows
+    performance = lake.coin_performance.replace_days(coin_performance(silver)).rows
     return RefreshResult(loaded, quality, overview, performance)
 
 

@@ -1,27 +1,25 @@
 """Lake storage: where each table lives and how it is written.
 
-Every table is a *logged table*: its rows live in immutable write folders,
-``<table>/data/load_id=<id>/`` (optionally partitioned further, e.g. by
-``snapshot_date``), and a small Parquet log beside them, ``<table>/_loads``,
-records each write that completed. A write puts its files under a fresh id
-and only then appends one log record; readers take the folders of logged
-writes only, from the latest ``replace`` on. So
-
-* a write that stops part-way (before, during or after its files) leaves no
-  trace readers can see, and simply runs again under a new id;
+Tables come in two kinds. Gold tables and daily reports can always be computed
+again; they are *day tables*: plain Parquet partitioned by day, whose days Spark
+replaces by dynamic partition overwrite. A refresh changes the files of its own days
+only, and a day left without rows is emptied.
+
+Bronze and Silver are *logged tables*, since an interrupted load must leave nothing
+behind and a rebuild must switch readers in one step. Each row carries the id of the
+load that wrote it, and a small Parquet log, ``<table>/_loads``, lists completed loads;
+rows of others are not read. So
+
+* a write that stops part-way leaves no trace readers can see, and simply runs
+  again under a new id;
 * an append (the insert-only Silver load) never touches stored rows;
-* a replacement of days (partial Gold refreshes, restated Silver days) writes
-  those days only: its record names them, and readers leave them out of every
-  earlier write;
-* a replace (Gold rebuilds, the quality report, a Silver rebuild) switches
-  readers from the old rows to the new ones in one step;
-* an existing Parquet table can be adopted in place as the base generation
-  (a ``replace`` record holding its location), so starting a lake from an
-  existing table copies nothing.
-
-Silver is partitioned by ``snapshot_date`` and sorted by ``coin_id`` inside
-each write folder, Bronze by ``dt``; the day-grain Gold tables are small and
-kept unpartitioned.
+* a replace (a Silver rebuild, a compaction) writes a folder of its own,
+  ``<table>/data/generation=<id>``, and readers move to it when it is logged;
+* an existing Parquet table can be adopted in place as the first generation,
+  so starting a lake from an existing table copies nothing.
+
+Silver is partitioned by ``snapshot_date`` and sorted by ``coin_id`` inside each day,
+Bronze by ``dt``.
 """
 
 from __future__ import annotations
@@ -31,7 +29,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +44,7 @@ from quotelake.schemas import (
     UPLOADS,
     WEEKLY_PERFORMANCE,
 )
-from quotelake.session import new_load_id, use_utc
+from quotelake.session import new_load_id, saved, use_utc
 
 LOAD_LOG = T.StructType(
     [
@@ -55,9 +53,9 @@ LOAD_LOG = T.StructType(
         T.StructField("rows", T.LongType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("location", T.StringType(), True),
-        T.StructField("days", T.ArrayType(T.DateType(), True), True),
     ]
 )
+LOAD_ID = T.StructField("load_id", T.StringType(), True)
 
 
 def write_counted(df: DataFrame, write) -> int:
@@ -68,14 +66,80 @@ def write_counted(df: DataFrame, write) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
+def read_if_there(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """A Parquet table, or no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def overwrite_days(rows: DataFrame, path: str, day: str, load_id: str, scope: Column | None) -> int:
+    """Put ``rows`` in place of the stored rows of their days, and empty the other
+    days for which ``scope`` holds; returns rows written.
+
+    ``rows`` carry ``load_id``, which tells afterwards what days of the scope still have
+    older rows. Files of all other days stay as they are.
+    """
+    written = write_counted(
+        rows,
+        lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path),
+    )
+    if scope is not None:
+        spark, schema = rows.sparkSession, rows.schema
+        older = read_if_there(spark, schema, path).where(scope & (F.col("load_id") != load_id))
+        # At most one row per calendar day.
+        for (emptied,) in older.select(F.col(day).cast("string")).distinct().collect():
+            none = spark.createDataFrame([], T.StructType([f for f in schema if f.name != day]))
+            none.write.mode("overwrite").parquet(f"{path}/{day}={emptied or '__HIVE_DEFAULT_PARTITION__'}")
+    return written
+
+
 @dataclass(frozen=True)
 class LoadResult:
     load_id: str
     rows: int
 
 
+class DayTable:
+    """A table of one or more rows a day, replaced by days (module docstring)."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, sort_by: Sequence[str] = ()):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.columns = tuple(schema.names)
+        self.sort_by = tuple(sort_by)
+
+    def exists(self) -> bool:
+        return not self.read().isEmpty()
+
+    def read(self) -> DataFrame:
+        """The table as of now (a fresh listing on every call)."""
+        return read_if_there(self.spark, self.schema, self.root).select(*self.columns)
+
+    def replace(self, rows: DataFrame) -> LoadResult:
+        """Put ``rows`` in place of the whole table."""
+        return self.replace_days(rows, F.lit(True))
+
+    def replace_days(self, rows: DataFrame, scope: Column | None = None) -> LoadResult:
+        """Put ``rows`` in place of their days, and of all days for which ``scope``, a
+        condition on ``snapshot_date``, holds."""
+        load_id = new_load_id()
+        out = rows.select(*self.columns, F.lit(load_id).alias("load_id"))
+        if self.sort_by:
+            # Adaptive execution splits a large day and merges small ones.
+            out = out.hint("rebalance", "snapshot_date").sortWithinPartitions("snapshot_date", *self.sort_by)
+        else:
+            # Tiny files, one a day: all cores share in writing them.
+            out = out.repartition(self.spark.sparkContext.defaultParallelism, "snapshot_date")
+        return LoadResult(load_id, overwrite_days(out, self.root, "snapshot_date", load_id, scope))
+
+
 class LoggedTable:
-    """A table of immutable write folders plus a commit log (module docstring)."""
+    """A table whose loads become visible when they are logged (module docstring)."""
 
     def __init__(
         self,
@@ -91,24 +155,17 @@ class LoggedTable:
         self.columns = tuple(schema.names)
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
-        self.data_path = f"{self.root}/data"
         self.log_path = f"{self.root}/_loads"
-        self._file_schema = T.StructType(list(schema.fields) + [T.StructField("load_id", T.StringType(), True)])
+        self._file_schema = T.StructType([*schema.fields, LOAD_ID])
 
     # ------------------------------------------------------------ reading
 
     def log(self) -> list[T.Row]:
-        """Committed writes, oldest first: one small record each."""
-        try:
-            log = self.spark.read.schema(LOAD_LOG).parquet(self.log_path)
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return sorted(log.collect(), key=lambda r: r.load_id)
+        """Committed loads, oldest first: one small record each."""
+        return sorted(read_if_there(self.spark, LOAD_LOG, self.log_path).collect(), key=lambda r: r.load_id)
 
     def live_loads(self) -> list[T.Row]:
-        """Writes readers see: from the latest ``replace`` onwards."""
+        """Loads readers see: from the latest ``replace`` onwards."""
         loads = self.log()
         start = 0
         for i, r in enumerate(loads):
@@ -119,48 +176,30 @@ class LoggedTable:
     def exists(self) -> bool:
         return bool(self.log())
 
+    def _generation(self, loads: list[T.Row]) -> str:
+        """Folder that holds the files of these live loads."""
+        first = loads[0].load_id if loads and loads[0].kind == "replace" else "first"
+        return f"{self.root}/data/generation={first}"
+
     def read(self) -> DataFrame:
         """The table as of now (a fresh listing on every call)."""
-        groups: dict[frozenset, list[T.Row]] = {}
-        replaced: frozenset = frozenset()
-        for r in reversed(self.live_loads()):
-            if r.rows > 0:
-                groups.setdefault(replaced, []).append(r)
-            replaced |= frozenset(r.days or ())
-        frames = [self._outside(self._read_loads(loads), days) for days, loads in groups.items()]
-        out = frames[0] if frames else self._read_loads([])
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def _outside(self, rows: DataFrame, days: frozenset) -> DataFrame:
-        """Rows of other days than these, one of which may be NULL."""
-        if not days:
-            return rows
-        day = F.col("snapshot_date")
-        inside = day.isin(sorted(d for d in days if d is not None))
-        return rows.where(day.isNotNull() & ~inside if None in days else day.isNull() | ~inside)
+        return self._rows_of(self.live_loads())
 
     def read_load(self, load_id: str) -> DataFrame:
-        """Rows one committed write put in the table."""
-        return self._read_loads([r for r in self.log() if r.load_id == load_id and r.rows > 0])
-
-    def _read_loads(self, loads: list[T.Row]) -> DataFrame:
-        """Rows of the given logged writes; only their folders are listed."""
-        own = [f"{self.data_path}/load_id={r.load_id}" for r in loads if not r.location]
-        frames = [
-            self.spark.read.schema(self.schema).parquet(r.location).select(*self.columns)
-            for r in loads
-            if r.location
-        ]
+        """Rows one committed load put in the table, if it is still live."""
+        return self._rows_of(self.live_loads(), load_id)
+
+    def _rows_of(self, live: list[T.Row], only: str | None = None) -> DataFrame:
+        wanted = [r for r in live if only in (None, r.load_id)]
+        own = [r.load_id for r in wanted if not r.location]
+        frames = [self.spark.read.schema(self.schema).parquet(r.location) for r in wanted if r.location]
         if own:
-            files = self.spark.read.schema(self._file_schema).option("basePath", self.data_path).parquet(*own)
-            frames.append(files.select(*self.columns))
-        if not frames:
-            return self.spark.createDataFrame([], self.schema)
-        out = frames[0]
+            # Each file holds the rows of one load or of loads logged together.
+            files = read_if_there(self.spark, self._file_schema, self._generation(live))
+            frames.append(files.where(F.col("load_id").isin(own)))
+        out = frames[0].select(*self.columns) if frames else self.spark.createDataFrame([], self.schema)
         for f in frames[1:]:
-            out = out.unionByName(f)
+            out = out.unionByName(f.select(*self.columns))
         return out
 
     def adopt(self, path: str) -> LoadResult:
@@ -173,27 +212,27 @@ class LoggedTable:
 
     # ------------------------------------------------------------ writing
 
-    def _layout(self, rows: DataFrame) -> DataFrame:
-        out = rows.select(*self.columns)
+    def _layout(self, rows: DataFrame, load_id: Column) -> DataFrame:
+        out = rows.select(*self.columns, load_id.alias("load_id"))
         if self.partition_by:
             # Adaptive execution splits a large day and merges small ones.
             out = out.hint("rebalance", self.partition_by)
         order = ([self.partition_by] if self.partition_by else []) + list(self.sort_by)
         return out.sortWithinPartitions(*order) if order else out
 
+    def _add_files(self, rows: DataFrame, folder: str) -> int:
+        parts = [self.partition_by] if self.partition_by else []
+        return write_counted(rows, lambda d: d.write.mode("append").partitionBy(*parts).parquet(folder))
+
     def write_files(self, rows: DataFrame, load_id: str) -> int:
         """Write rows under ``load_id`` without committing them; returns the count."""
-        out = self._layout(rows).withColumn("load_id", F.lit(load_id))
-        parts = ["load_id"] + ([self.partition_by] if self.partition_by else [])
-        return write_counted(out, lambda d: d.write.mode("append").partitionBy(*parts).parquet(self.data_path))
-
-    def commit_many(
-        self, records: list[tuple[str, str, int]], location: str | None = None, days: list | None = None
-    ) -> None:
-        """Log one or more writes with a single file, so they become visible
+        return self._add_files(self._layout(rows, F.lit(load_id)), self._generation(self.live_loads()))
+
+    def commit_many(self, records: list[tuple[str, str, int]], location: str | None = None) -> None:
+        """Log one or more loads with a single file, so they become visible
         together."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        log = self.spark.createDataFrame([(i, k, int(n), now, location, days) for i, k, n in records], LOAD_LOG)
+        log = self.spark.createDataFrame([(i, k, int(n), now, location) for i, k, n in records], LOAD_LOG)
         if len(records) > 1:
             # Several records must land in one file to become visible together.
             log = log.coalesce(1)
@@ -210,43 +249,43 @@ class LoggedTable:
 
     def replace(self, rows: DataFrame) -> LoadResult:
         load_id = new_load_id()
-        n = self.write_files(rows, load_id)
+        n = self._add_files(self._layout(rows, F.lit(load_id)), f"{self.root}/data/generation={load_id}")
         self.commit(load_id, "replace", n)
         return LoadResult(load_id, n)
 
-    def replace_days(self, rows: DataFrame, days: list[_dt.date | None]) -> LoadResult:
-        """Put ``rows`` in place of all rows of the given days (NULL is a day of
-        its own); files of other days are not touched."""
+    def replace_days(self, rows: DataFrame, scope: Column) -> LoadResult:
+        """Put ``rows`` in place of all rows whose day fulfils ``scope``; files of other
+        days are not touched.
+
+        ``rows`` may come from this table: they are saved before it changes. An adopted
+        table is never modified, so its days cannot be replaced before a compaction.
+        """
+        live = self.live_loads()
+        if any(r.location for r in live):
+            raise ValueError(f"{self.root} starts from a table kept elsewhere; compact it before replacing days")
         load_id = new_load_id()
-        n = self.write_files(rows, load_id)
-        self.commit_many([(load_id, "days", n)], days=list(days))
-        return LoadResult(load_id, n)
+        ready = saved(rows.select(*self.columns), "replaced-days")
+        # Logged first: until the files are swapped, the id stands for no rows.
+        self.commit(load_id, "days" if live else "append", ready.count())
+        out = self._layout(ready, F.lit(load_id))
+        return LoadResult(load_id, overwrite_days(out, self._generation(live), self.partition_by, load_id, scope))
 
     def compact(self) -> LoadResult:
         """Rewrite the current content as one new generation (fewer, larger
-        write folders); readers switch in one step."""
+        files); readers switch in one step."""
         return self.replace(self.read())
 
     def append_many(self, rows: DataFrame, group: str, order: list[str]) -> list[LoadResult]:
-        """Append rows as one write per value of ``group`` (as text), logged
+        """Append rows as one load per value of ``group`` (as text), logged
         in ``order``. One job writes the files of all of them and one log file
         commits them, so either all become visible or none."""
         ids = {value: new_load_id() for value in order}
         if not ids:
             return []
         pairs = [x for value, load_id in ids.items() for x in (F.lit(value), F.lit(load_id))]
-        out = rows.withColumn("load_id", F.create_map(*pairs)[F.col(group).cast("string")]).select(
-            *self.columns, "load_id"
-        )
-        parts = ["load_id"] + ([self.partition_by] if self.partition_by else [])
-        if self.partition_by:
-            out = out.hint("rebalance", *parts)
-        out = out.sortWithinPartitions(*parts, *self.sort_by)
-        out.write.mode("append").partitionBy(*parts).parquet(self.data_path)
-        # A day may add no rows and so no folder: count over the partition
-        # column of the whole data folder, pruned to these ids.
-        written = self.spark.read.schema(self._file_schema).parquet(self.data_path)
-        written = written.where(F.col("load_id").isin(list(ids.values()))).select("load_id")
+        folder = self._generation(self.live_loads())
+        self._add_files(self._layout(rows, F.create_map(*pairs)[F.col(group).cast("string")]), folder)
+        written = read_if_there(self.spark, self._file_schema, folder).where(F.col("load_id").isin(list(ids.values())))
         counts = {r.load_id: r["count"] for r in written.groupBy("load_id").count().collect()}
         results = [LoadResult(ids[v], int(counts.get(ids[v], 0))) for v in order]
         self.commit_many([(r.load_id, "append", r.rows) for r in results])
@@ -276,12 +315,6 @@ REJECTED_ROWS_TABLE = TableSpec(REJECTED_ROWS, None, ("source_file",))
 UPLOADS_TABLE = TableSpec(UPLOADS, "dt", ("file_name",))
 # Silver: one row per coin and day, partitioned by day, sorted by coin.
 SILVER_TABLE = TableSpec(SILVER, "snapshot_date", ("coin_id",))
-# One row per day: small whatever the volume, so a single sorted folder.
-QUALITY_REPORT_TABLE = TableSpec(QUALITY_REPORT, None, ("snapshot_date",))
-MARKET_OVERVIEW_TABLE = TableSpec(MARKET_OVERVIEW, None, ("snapshot_date",))
-# One row per coin and day, rebuilt whole each run: one folder clustered by
-# day then coin, so day filters skip row groups without many small files.
-COIN_PERFORMANCE_TABLE = TableSpec(COIN_PERFORMANCE, None, ("snapshot_date", "coin_id"))
 WEEKLY_PERFORMANCE_TABLE = TableSpec(WEEKLY_PERFORMANCE, None, ("week_start", "coin_id"))
 
 
@@ -294,9 +327,9 @@ class Lake:
         self.root = root.rstrip("/")
         self.bronze = BRONZE_TABLE.open(spark, f"{self.root}/bronze")
         self.silver = SILVER_TABLE.open(spark, f"{self.root}/silver")
-        self.quality_report = QUALITY_REPORT_TABLE.open(spark, f"{self.root}/silver_quality_report")
-        self.market_overview = MARKET_OVERVIEW_TABLE.open(spark, f"{self.root}/gold/market_overview")
-        self.coin_performance = COIN_PERFORMANCE_TABLE.open(spark, f"{self.root}/gold/coin_performance")
+        self.quality_report = DayTable(spark, f"{self.root}/silver_quality_report", QUALITY_REPORT)
+        self.market_overview = DayTable(spark, f"{self.root}/gold/market_overview", MARKET_OVERVIEW)
+        self.coin_performance = DayTable(spark, f"{self.root}/gold/coin_performance", COIN_PERFORMANCE, ["coin_id"])
         self.rejected_rows = REJECTED_ROWS_TABLE.open(spark, f"{self.root}/quarantine/bronze_rejected_rows")
         self.rejected_pages = REJECTED_PAGES_TABLE.open(spark, f"{self.root}/quarantine/payload_pages")
         self.uploads = UPLOADS_TABLE.open(spark, f"{self.root}/published_files")

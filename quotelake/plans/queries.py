@@ -99,6 +99,9 @@ def incremental_daily_refresh(spark: SparkSession, folder: str, days: int = 7) -
     lake = lake_with_silver(spark, folder, "incremental_daily_refresh")
     bronze = bronze_of(spark, folder)
     last = bronze.agg(F.max(F.try_to_date("dt", "yyyy-MM-dd")).alias("d")).first().d
+    if last is None:
+        jobs.daily_refresh(bronze, lake)
+        return jobs.read_market_overview(lake)
     start = last - _dt.timedelta(days=days - 1)
     jobs.daily_refresh(bronze.where(F.col("dt") < F.lit(start.isoformat())), lake)
     jobs.incremental_refresh(bronze, lake, start, last)
@@ -258,7 +261,8 @@ def silver_restate_days(
     spark: SparkSession, folder: str, lo: str | _dt.date = "2024-03-05", hi: str | _dt.date = "2024-03-15"
 ) -> DataFrame:
     """Silver after restating the days in [lo, hi] from Bronze history."""
-    lake = lake_with_silver(spark, folder, "silver_restate_days")
+    lake = new_lake(spark, "silver_restate_days")
+    lake.silver.replace(silver_of(spark, folder))
     jobs.refresh_market_overview(lake)
     jobs.refresh_coin_performance(lake)
     jobs.restate_silver(bronze_of(spark, folder), lake, _day(lo), _day(hi))

@@ -22,12 +22,14 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
-    session without one uses a folder beside its tables, in the warehouse,
-    which every executor reaches too.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). A local
+    session without one uses a folder beside its tables, in the warehouse; on
+    a cluster that may be a folder of one machine, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors reach")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -36,7 +36,7 @@ def refresh_from_pages(lake: Lake, pages: DataFrame) -> None:
     bronze = lake.bronze.read().where(F.col("dt").isin([d.isoformat() for d in days]))
     lake.silver.append(first_arrived_rows(bronze, lake.silver.read()))
     silver = lake.silver.read().where(F.col("snapshot_date").isin(days))
-    lake.market_overview.replace_days(market_overview(silver), days)
+    lake.market_overview.replace_days(market_overview(silver))
 
 
 def start_lake_refresh(

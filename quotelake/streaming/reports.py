@@ -12,7 +12,6 @@ accepted.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,21 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions import nan_to_null, safe_date
 from quotelake.operators.gold import finish_overview, overview_partials
-from quotelake.plans.lake import LoggedTable, TableSpec
+from quotelake.plans.lake import DayTable
 from quotelake.schemas import BRONZE, MARKET_OVERVIEW, QUALITY_REPORT, SILVER
 from quotelake.streaming.sources import read_stream, with_trigger
 
 
-def replace_days(table: LoggedTable, changed: DataFrame) -> int:
-    """Store ``changed`` rows in place of the same days (NULL day included)."""
-    changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        days = [r[0] for r in changed.select("snapshot_date").collect()]
-        return table.replace_days(changed, days).rows
-    finally:
-        changed.unpersist()
-
-
 # Per-day partial reports the quality streams keep.
 QUALITY_ROWS = T.StructType(
     [
@@ -51,8 +40,6 @@ QUALITY_IDS = T.StructType(
         T.StructField("distinct_ids", T.LongType(), True),
     ]
 )
-QUALITY_ROWS_TABLE = TableSpec(QUALITY_ROWS, None, ("snapshot_date",))
-QUALITY_IDS_TABLE = TableSpec(QUALITY_IDS, None, ("snapshot_date",))
 
 
 class StreamedQualityReport:
@@ -60,8 +47,8 @@ class StreamedQualityReport:
     under one root: row counts and price range, and distinct ids."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.rows = QUALITY_ROWS_TABLE.open(spark, f"{root}/rows")
-        self.ids = QUALITY_IDS_TABLE.open(spark, f"{root}/ids")
+        self.rows = DayTable(spark, f"{root}/rows", QUALITY_ROWS)
+        self.ids = DayTable(spark, f"{root}/ids", QUALITY_IDS)
 
     def read(self) -> DataFrame:
         """The report as of the last committed micro-batches."""
@@ -129,7 +116,7 @@ def start_quality_report(
         writer = (
             build(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda changed, _epoch, table=table: replace_days(table, changed))
+            .foreachBatch(lambda changed, _epoch, table=table: table.replace_days(changed))
             .option("checkpointLocation", f"{checkpoint_path}/{name}")
         )
         started.append(with_trigger(writer, available_now, interval).start())
@@ -139,7 +126,7 @@ def start_quality_report(
 def start_market_overview(
     spark: SparkSession,
     silver_landing_path: str,
-    overview: LoggedTable,
+    overview: DayTable,
     checkpoint_path: str,
     *,
     available_now: bool = True,
@@ -151,9 +138,7 @@ def start_market_overview(
     writer = (
         partials.writeStream.outputMode("update")
         .foreachBatch(
-            lambda changed, _epoch: replace_days(
-                overview, finish_overview(changed).select(*MARKET_OVERVIEW.names)
-            )
+            lambda changed, _epoch: overview.replace_days(finish_overview(changed).select(*MARKET_OVERVIEW.names))
         )
         .option("checkpointLocation", checkpoint_path)
     )

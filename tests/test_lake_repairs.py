@@ -82,24 +82,71 @@ def test_overflowing_range_is_null(spark):
     assert coin_performance(spark.createDataFrame([tuple(row.values())], SILVER)).first().intraday_range_pct is None
 
 
-def test_partial_refresh_leaves_other_days_alone(spark, sf0001):
-    lake = queries.lake_with_silver(spark, sf0001, "partial")
+def times(lake):
+    """Data files of the lake with their change times."""
+    return {f: os.path.getmtime(f) for f in files(lake.root.removeprefix("file:")) if "_loads" not in f}
+
+
+def test_restating_days_changes_files_of_those_days_only(spark, sf0001):
+    lake = queries.new_lake(spark, "partial")
     bronze = queries.bronze_of(spark, sf0001)
+    lake.silver.replace(queries.silver_of(spark, sf0001))
     jobs.refresh_market_overview(lake)
     jobs.refresh_coin_performance(lake)
-    before = {f: os.path.getmtime(f) for f in files(lake.root.removeprefix("file:")) if "_loads" not in f}
+    before = times(lake)
     lo, hi = dt.date(2024, 3, 5), dt.date(2024, 3, 7)
-    jobs.restate_silver(bronze, lake, lo, hi)
-    assert before == {f: os.path.getmtime(f) for f in before}
+    for _ in range(2):
+        jobs.restate_silver(bronze, lake, lo, hi)
+    after = times(lake)
+    restated = [f"snapshot_date={lo + dt.timedelta(k)}" for k in range(3)]
+    kept = {f: t for f, t in before.items() if not any(day in f for day in restated)}
+    assert kept == {f: t for f, t in after.items() if not any(day in f for day in restated)} and not before.keys() & after.keys() - kept.keys()
     silver = lake.silver.read()
     written = lake.silver.read_load(lake.silver.log()[-1].load_id).select("snapshot_date").distinct().collect()
     assert {r[0] for r in written} <= {lo, lo + dt.timedelta(1), hi}
+    assert silver.count() == silver.select("coin_id", "snapshot_date").distinct().count()
     for got, want in ((jobs.read_market_overview(lake), market_overview(silver)), (jobs.read_coin_performance(lake), coin_performance(silver))):
         assert got.count() == want.count() and got.select("snapshot_date", "current_price" if "coin_id" in got.columns else "num_coins").exceptAll(
             want.select("snapshot_date", "current_price" if "coin_id" in got.columns else "num_coins")
         ).isEmpty()
 
 
+def test_days_are_replaced_emptied_and_read_once(spark):
+    table = queries.new_lake(spark, "days").quality_report
+    day = dt.date(2024, 1, 1)
+
+    def rows(*days, n=1):
+        return spark.createDataFrame([(d, n, 0, 0, 1.0, 2.0) for d in days], table.schema)
+
+    def stored():
+        return {r.snapshot_date: r.rows_loaded for r in table.read().collect()}
+
+    assert not table.exists() and table.read().columns == list(table.columns)
+    later = day + dt.timedelta(1)
+    table.replace(rows(day, later, None))
+    for n in range(2, 8):
+        table.replace_days(rows(day, n=n))
+    assert stored() == {day: 7, later: 1, None: 1}
+    assert len(table.read().where(F.col("snapshot_date") == day).inputFiles()) == 3
+    table.replace_days(rows(), F.col("snapshot_date") == later)
+    assert stored() == {day: 7, None: 1}
+    table.replace(rows(later, n=9))
+    assert stored() == {later: 9}
+    table.replace(rows())
+    assert not table.exists()
+
+
+def test_days_of_an_adopted_table_are_replaced_after_a_compaction(spark, sf0001):
+    lake = queries.lake_with_silver(spark, sf0001, "adopted")
+    day = F.col("snapshot_date") == dt.date(2024, 3, 5)
+    with pytest.raises(ValueError, match="compact"):
+        lake.silver.replace_days(lake.silver.read().limit(0), day)
+    n = lake.silver.read().where(~day).count()
+    lake.silver.compact()
+    lake.silver.replace_days(lake.silver.read().limit(0), day)
+    assert lake.silver.read().count() == n
+
+
 def test_rows_under_impossible_days_are_refreshed_too(spark, sf0001):
     odd = queries.bronze_of(spark, sf0001).where("current_price > 0 and coin_id = 'bitcoin'").limit(1).withColumns(
         {"dt": F.lit("2024-13-05"), "coin_id": F.lit("only here")}

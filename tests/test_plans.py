@@ -82,7 +82,7 @@ def test_no_python_in_the_plan(spark, sf0001, name):
         assert node not in text
 
 
-def test_silver_reads_only_logged_write_folders(spark, sf001):
+def test_silver_reads_only_rows_of_logged_loads(spark, sf001):
     from quotelake.plans.lake import Lake
     from quotelake.session import new_load_id, new_run_folder
 
@@ -90,7 +90,7 @@ def test_silver_reads_only_logged_write_folders(spark, sf001):
     loaded = lake.silver.replace(queries.silver_of(spark, sf001))
     lake.silver.write_files(queries.silver_of(spark, sf001), new_load_id())
     text = plan_text(lake.silver.read())
-    assert f"load_id={loaded.load_id}" in text
+    assert f"generation={loaded.load_id}" in text and f"EqualTo(load_id,{loaded.load_id})" in text
 
 
 def test_day_range_load_prunes_stored_silver_days(spark, sf001):
