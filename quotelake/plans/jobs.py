@@ -32,8 +32,9 @@ from quotelake.plans.lake import (
     LoadResult,
     bronze_rows,
 )
-from quotelake.schemas import INGESTED_COLUMNS, KEY
-from quotelake.sources.landing import published_files, route_file_names, staged_batches
+from quotelake.schemas import BRONZE_COLUMNS, INGESTED_COLUMNS, KEY
+from quotelake.session import saved
+from quotelake.sources.landing import last_uploads, opened_batches, published_files, route_file_names, staged_uploads
 from quotelake.sources.payloads import check_pages, normalize_pages, page_verdicts, rejected_pages
 
 PUBLISHED = T.StructType(
@@ -312,16 +313,37 @@ def _new_uploads(rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
     return rows.join(known, ["dt", name, "landed_at"], "left_anti")
 
 
-def publish_batches(batches: DataFrame, lake: Lake) -> int:
-    """Append the rows of batch files to Bronze under the day in their names;
-    returns rows written. Uploads already in Bronze are skipped."""
-    fresh = _new_uploads(batches, lake.bronze.read(), "source_file")
-    return lake.bronze.append(fresh.withColumn("payload_id", F.lit(None).cast("long"))).rows
+def publish_uploads(uploads: DataFrame, lake: Lake) -> int:
+    """Publish uploaded batch files (``upload_id``, ``file_name``, ``uploaded_at``,
+    ``content``) into Bronze under the day in their names; returns rows written.
+
+    Every upload is recorded, those with a rejected name too, and the last of a name
+    counts, even if it is empty (see :func:`read_published_batches`). So uploads may
+    come in any order, in several rounds and again. Only files that are the last of
+    their name so far are opened. Rows are written before the record: after a stop
+    between the two, a rerun finds them in Bronze.
+    """
+    listed = route_file_names(uploads.select("upload_id", "file_name", "uploaded_at"))
+    known = lake.batch_uploads.read()
+    fresh = saved(listed.join(known.select("upload_id"), "upload_id", "left_anti").select(*known.columns), "new-uploads")
+    wanted = fresh.join(last_uploads(known.unionByName(fresh)), "upload_id", "left_semi")
+    days = [r.dt for r in wanted.select("dt").distinct().collect()]
+    written = lake.bronze.read().where(F.col("dt").isin(days)).select("upload_id").where("upload_id IS NOT NULL").distinct()
+    wanted = wanted.join(written, "upload_id", "left_anti").select("upload_id", "dt")
+    rows = opened_batches(uploads.join(wanted, "upload_id"))
+    count = lake.bronze.append(rows.withColumn("payload_id", F.lit(None).cast("long"))).rows
+    lake.batch_uploads.append(fresh)
+    return count
+
+
+def read_published_batches(lake: Lake) -> DataFrame:
+    """Bronze rows of published batch files: those of each name's last upload."""
+    return lake.bronze.read().join(last_uploads(lake.batch_uploads.read()), "upload_id", "left_semi").select(*BRONZE_COLUMNS)
 
 
 def publish_staged_files(spark, staging_path: str, lake: Lake) -> int:
     """Publish the batch files in a staging folder whose names pass the check."""
-    return publish_batches(staged_batches(spark, staging_path), lake)
+    return publish_uploads(staged_uploads(spark, staging_path), lake)
 
 
 def read_published(lake: Lake) -> DataFrame:

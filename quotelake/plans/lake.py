@@ -34,12 +34,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.schemas import (
-    BRONZE_WITH_PAGE,
+    BATCH_UPLOADS,
     COIN_PERFORMANCE,
+    LAKE_BRONZE,
     MARKET_OVERVIEW,
+    OVERVIEW_PARTS,
+    QUALITY_PARTS,
     QUALITY_REPORT,
     REJECTED_PAGES,
     REJECTED_ROWS,
+    SEEN_COINS,
     SILVER,
     UPLOADS,
     WEEKLY_PERFORMANCE,
@@ -187,19 +191,28 @@ class LoggedTable:
 
     def read_load(self, load_id: str) -> DataFrame:
         """Rows one committed load put in the table, if it is still live."""
-        return self._rows_of(self.live_loads(), load_id)
+        return self.read_loads([load_id]).select(*self.columns)
 
-    def _rows_of(self, live: list[T.Row], only: str | None = None) -> DataFrame:
-        wanted = [r for r in live if only in (None, r.load_id)]
+    def read_loads(self, load_ids: Sequence[str]) -> DataFrame:
+        """Rows of several live loads, with their ``load_id``."""
+        return self._rows_of(self.live_loads(), set(load_ids), [*self.columns, "load_id"])
+
+    def _rows_of(self, live: list[T.Row], only: set[str] | None = None, columns: Sequence[str] = ()) -> DataFrame:
+        columns = columns or self.columns
+        wanted = [r for r in live if only is None or r.load_id in only]
         own = [r.load_id for r in wanted if not r.location]
-        frames = [self.spark.read.schema(self.schema).parquet(r.location) for r in wanted if r.location]
+        frames = [
+            self.spark.read.schema(self.schema).parquet(r.location).withColumn("load_id", F.lit(r.load_id))
+            for r in wanted
+            if r.location
+        ]
         if own:
             # Each file holds the rows of one load or of loads logged together.
             files = read_if_there(self.spark, self._file_schema, self._generation(live))
             frames.append(files.where(F.col("load_id").isin(own)))
-        out = frames[0].select(*self.columns) if frames else self.spark.createDataFrame([], self.schema)
+        out = frames[0].select(*columns) if frames else self.spark.createDataFrame([], self._file_schema).select(*columns)
         for f in frames[1:]:
-            out = out.unionByName(f.select(*self.columns))
+            out = out.unionByName(f.select(*columns))
         return out
 
     def adopt(self, path: str) -> LoadResult:
@@ -275,11 +288,12 @@ class LoggedTable:
         files); readers switch in one step."""
         return self.replace(self.read())
 
-    def append_many(self, rows: DataFrame, group: str, order: list[str]) -> list[LoadResult]:
+    def append_many(self, rows: DataFrame, group: str, order: list[str], named: bool = False) -> list[LoadResult]:
         """Append rows as one load per value of ``group`` (as text), logged
         in ``order``. One job writes the files of all of them and one log file
-        commits them, so either all become visible or none."""
-        ids = {value: new_load_id() for value in order}
+        commits them, so either all become visible or none. ``named`` loads have
+        their value as id."""
+        ids = {value: value if named else new_load_id() for value in order}
         if not ids:
             return []
         pairs = [x for value, load_id in ids.items() for x in (F.lit(value), F.lit(load_id))]
@@ -306,13 +320,18 @@ class TableSpec:
 
 # Bronze rows written by this lake's jobs (ingested pages, published batch
 # files), partitioned by the lake day.
-BRONZE_TABLE = TableSpec(BRONZE_WITH_PAGE, "dt", ("source_file", "coin_id"))
+BRONZE_TABLE = TableSpec(LAKE_BRONZE, "dt", ("source_file", "coin_id"))
 # Pages rejected by validation, kept whole.
 REJECTED_PAGES_TABLE = TableSpec(REJECTED_PAGES, None, ("payload_id",))
 # Bronze rows the validity rule discards, with the reason.
 REJECTED_ROWS_TABLE = TableSpec(REJECTED_ROWS, None, ("source_file",))
 # Uploads of batch files, every one of them, by the lake day in the name.
 UPLOADS_TABLE = TableSpec(UPLOADS, "dt", ("file_name",))
+BATCH_UPLOADS_TABLE = TableSpec(BATCH_UPLOADS, None, ("file_name",))
+# What each load adds to the daily reports, and the coins seen so far each day.
+QUALITY_PARTS_TABLE = TableSpec(QUALITY_PARTS, None, ("snapshot_date",))
+OVERVIEW_PARTS_TABLE = TableSpec(OVERVIEW_PARTS, None, ("snapshot_date",))
+SEEN_COINS_TABLE = TableSpec(SEEN_COINS, "snapshot_date")
 # Silver: one row per coin and day, partitioned by day, sorted by coin.
 SILVER_TABLE = TableSpec(SILVER, "snapshot_date", ("coin_id",))
 WEEKLY_PERFORMANCE_TABLE = TableSpec(WEEKLY_PERFORMANCE, None, ("week_start", "coin_id"))
@@ -333,6 +352,10 @@ class Lake:
         self.rejected_rows = REJECTED_ROWS_TABLE.open(spark, f"{self.root}/quarantine/bronze_rejected_rows")
         self.rejected_pages = REJECTED_PAGES_TABLE.open(spark, f"{self.root}/quarantine/payload_pages")
         self.uploads = UPLOADS_TABLE.open(spark, f"{self.root}/published_files")
+        self.batch_uploads = BATCH_UPLOADS_TABLE.open(spark, f"{self.root}/batch_uploads")
+        self.quality_parts = QUALITY_PARTS_TABLE.open(spark, f"{self.root}/parts/quality")
+        self.overview_parts = OVERVIEW_PARTS_TABLE.open(spark, f"{self.root}/parts/overview")
+        self.seen_coins = SEEN_COINS_TABLE.open(spark, f"{self.root}/parts/seen_coins")
         self.weekly_performance = WEEKLY_PERFORMANCE_TABLE.open(spark, f"{self.root}/gold/weekly_performance")
 
 
@@ -345,5 +368,6 @@ def bronze_rows(ingested: DataFrame, landed_at=None) -> DataFrame:
         ingested.withColumn("dt", F.col("snapshot_date"))
         .withColumn("source_file", F.col("batch_file"))
         .withColumn("landed_at", landed)
-        .select(*BRONZE_WITH_PAGE.names)
+        .withColumn("upload_id", F.lit(None).cast("long"))
+        .select(*LAKE_BRONZE.names)
     )

@@ -20,7 +20,7 @@ from quotelake.plans import jobs
 from quotelake.plans.lake import Lake
 from quotelake.schemas import BRONZE_COLUMNS, INGESTED_COLUMNS
 from quotelake.session import new_run_folder, use_utc
-from quotelake.sources.landing import route_file_names, uploaded_batches
+from quotelake.sources.landing import route_file_names
 from quotelake.sources.payloads import check_pages, field_profile
 from quotelake.sources.tables import (
     read_bronze,
@@ -293,8 +293,8 @@ def bronze_publish_files(spark: SparkSession, folder: str) -> DataFrame:
     """Publish uploaded batch files into Bronze; each file's last upload."""
     use_utc(spark)
     lake = new_lake(spark, "bronze_publish_files")
-    jobs.publish_batches(uploaded_batches(spark.read.parquet(table_path(folder, "staged_batches"))), lake)
-    return quality.retry_dedupe(lake.bronze.read().select(*BRONZE_COLUMNS))
+    jobs.publish_uploads(spark.read.parquet(table_path(folder, "staged_batches")), lake)
+    return jobs.read_published_batches(lake)
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:

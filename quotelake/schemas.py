@@ -93,9 +93,11 @@ SILVER = T.StructType(
 )
 SILVER_COLUMNS = tuple(SILVER.names)
 
-# Bronze rows in the lake: the Bronze columns plus the landed page each row
-# came from (NULL for rows that did not come from a page).
-BRONZE_WITH_PAGE = T.StructType(list(BRONZE.fields) + [T.StructField("payload_id", T.LongType(), True)])
+# Bronze rows in the lake: the Bronze columns plus the landed page or the uploaded
+# file each row came from (NULL for rows that came another way).
+LAKE_BRONZE = T.StructType(
+    list(BRONZE.fields) + [T.StructField("payload_id", T.LongType(), True), T.StructField("upload_id", T.LongType(), True)]
+)
 
 # Normalised payload rows: the 22 Bronze snapshot columns, plus lineage.
 INGESTED = T.StructType(
@@ -235,6 +237,42 @@ DOMINANCE_COINS = {"btc": "bitcoin", "eth": "ethereum"}
 UPLOADS = (
     T.StructType().add("file_name", "string").add("dt", "string").add("landed_at", "timestamp").add("byte_size", "long")
 )
+# Every upload of a batch file seen, with the lake day in its name if that is accepted.
+BATCH_UPLOADS = (
+    T.StructType()
+    .add("upload_id", "long")
+    .add("file_name", "string")
+    .add("uploaded_at", "timestamp")
+    .add("accepted", "boolean")
+    .add("dt", "string")
+)
+# What each load adds to the daily reports; ``counted`` is the load's id.
+QUALITY_PARTS = (
+    T.StructType()
+    .add("counted", "string")
+    .add("snapshot_date", "date")
+    .add("rows_loaded", "long")
+    .add("null_price_count", "long")
+    .add("min_price", "double")
+    .add("max_price", "double")
+)
+_MOVER = T.StructType().add("has", "boolean").add("pct", "double").add("symbol", "string")
+OVERVIEW_PARTS = (
+    T.StructType()
+    .add("counted", "string")
+    .add("snapshot_date", "date")
+    .add("total_market_cap", "long")
+    .add("total_volume_24h", "long")
+    .add("num_coins", "long")
+    .add("change_sum", "double")
+    .add("changes", "long")
+    .add("gainer", _MOVER)
+    .add("loser", _MOVER)
+    .add("btc_market_cap", "long")
+    .add("eth_market_cap", "long")
+)
+# Coins that any load brought for a day.
+SEEN_COINS = T.StructType().add("snapshot_date", "date").add("coin_id", "string")
 # Gold: one row per coin and calendar week.
 WEEKLY_PERFORMANCE = (
     T.StructType()

@@ -17,8 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotelake.functions.columns import BATCH_NAME
-from quotelake.operators.relational import first_per_group
-from quotelake.schemas import BRONZE, BRONZE_COLUMNS, SNAPSHOT_COLUMNS
+from quotelake.schemas import BRONZE, SNAPSHOT_COLUMNS
 
 # A batch file as the extractor writes it: the 22 snapshot columns.
 STAGED_BATCH = T.StructType([f for f in BRONZE.fields if f.name in SNAPSHOT_COLUMNS])
@@ -53,44 +52,41 @@ def published_files(uploads: DataFrame) -> DataFrame:
     )
 
 
-def staged_batches(spark: SparkSession, staging_path: str) -> DataFrame:
-    """Rows of the batch files in a staging folder, each with the name of its
-    file and its upload time (the file's modification time), routed by name:
-    rows of rejected names are dropped, the rest carry their ``dt``.
-
-    Bronze keeps every upload; a file uploaded again under the same name
-    lands with a later ``landed_at``, and readers that want the lake's
-    overwrite-on-reupload view keep each file's latest upload only.
-    """
-    rows = spark.read.schema(STAGED_BATCH).parquet(staging_path).select(
-        *SNAPSHOT_COLUMNS,
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+def staged_uploads(spark: SparkSession, staging_path: str) -> DataFrame:
+    """The files of a staging folder as uploads: name, change time and content."""
+    files = spark.read.format("binaryFile").load(staging_path)
+    return files.select(
+        F.xxhash64("path", "modificationTime", "length").alias("upload_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("modificationTime").alias("uploaded_at"),
+        "content",
     )
-    return route_file_names(rows, "source_file").where("accepted").select(*BRONZE_COLUMNS)
 
 
-def uploaded_batches(uploads: DataFrame) -> DataFrame:
-    """Rows of batch files held in a table of uploads (``upload_id``,
-    ``file_name``, ``uploaded_at``, ``content``), shaped as Bronze.
+def last_uploads(uploads: DataFrame) -> DataFrame:
+    """``upload_id`` of each accepted name's last upload: the latest, and of several at
+    one time the one with the greatest id."""
+    last = uploads.where("accepted").groupBy("file_name").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("last"))
+    return last.select("last.upload_id")
 
-    Names are routed as in :func:`route_file_names`; of several uploads of one
-    name only the last is opened. Each file is read whole in one task.
-    """
-    accepted = route_file_names(uploads).where("accepted")
-    last = first_per_group(accepted, ["file_name"], [F.col("uploaded_at").desc(), F.col("upload_id").desc()])
-    schema = T.StructType([*STAGED_BATCH.fields, T.StructField("upload", T.LongType())])
-    types = to_arrow_schema(STAGED_BATCH)
+
+def opened_batches(uploads: DataFrame) -> DataFrame:
+    """Rows of uploaded batch files (``upload_id``, ``file_name``, ``uploaded_at``, ``dt``,
+    ``content``), shaped as Bronze with their ``upload_id``. Each file is read whole in
+    one task, and its rows are not shuffled."""
+    schema = T.StructType([*BRONZE.fields, T.StructField("upload_id", T.LongType())])
+    types, rows_types = to_arrow_schema(schema), to_arrow_schema(STAGED_BATCH)
+    stamps = {"dt": "dt", "source_file": "file_name", "landed_at": "uploaded_at", "upload_id": "upload_id"}
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for upload, content in zip(batch["upload_id"], batch["content"], strict=True):
-                rows = pq.read_table(pa.BufferReader(content.as_buffer())).select(types.names).cast(types)
-                yield from rows.append_column("upload", pa.repeat(upload, len(rows))).to_batches()
+            for k, content in enumerate(batch["content"]):
+                rows = pq.read_table(pa.BufferReader(content.as_buffer())).select(rows_types.names).cast(rows_types)
+                for column, source in stamps.items():
+                    rows = rows.append_column(column, pa.repeat(batch[source][k], len(rows)))
+                yield from rows.select(types.names).to_batches()
 
-    rows = last.select("upload_id", "content").mapInArrow(opened, schema)
-    stamps = last.select("upload_id", "dt", F.col("file_name").alias("source_file"), F.col("uploaded_at").alias("landed_at"))
-    return rows.join(stamps, F.col("upload") == F.col("upload_id")).select(*BRONZE_COLUMNS)
+    return uploads.select("upload_id", "file_name", "uploaded_at", "dt", "content").mapInArrow(opened, schema)
 
 
 # Reference SQL (DuckDB) over a view ``landing_files``; tests compare

@@ -23,7 +23,6 @@ from quotelake.functions import (
 from quotelake.schemas import API_FIELDS, DOUBLE_COLUMNS, FIELD_MAP, INGESTED_COLUMNS, LONG_COLUMNS
 
 ELEMENTS_TYPE = "array<map<string,string>>"
-END_OF_BODY = "#end"
 
 
 def _has_key(m: Column, field: str | Column) -> Column:
@@ -40,15 +39,15 @@ def check_pages(payloads: DataFrame) -> DataFrame:
     absent from every element; absent from some is fine), else 'ok'.
 
     The parser ignores text after a complete value, so the body is parsed
-    inside an array that ends in a marker: it is valid if exactly the body's one
-    value and the marker come out. Objects may repeat a key (the last counts).
+    inside an array that ends in the body's own hash, which it cannot contain: it is
+    valid if exactly the body's one value and the hash come out. Objects may repeat a key (the last counts).
     Each body is parsed once; later steps select pages and elements with
     generators over these columns rather than with filters, so the optimizer
     never copies the parse into a predicate.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marker = F.try_variant_get(F.try_element_at("_parts", F.lit(2)), "$", "string")
-    whole = (F.size("_parts") == 2) & (marker == F.lit(END_OF_BODY))
+    whole = (F.size("_parts") == 2) & (marker == F.sha1("body"))
     wanted = F.array(*[F.lit(f) for f in sorted(API_FIELDS)])
     keys = F.array_distinct(F.flatten(F.transform("elements", lambda m: F.coalesce(F.map_keys(m), F.array()))))
     reason = (
@@ -59,7 +58,7 @@ def check_pages(payloads: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return (
-        payloads.withColumn("_outer", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_OF_BODY}"]'))))
+        payloads.withColumn("_outer", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), F.sha1("body"), F.lit('"]'))))
         .withColumn("_parts", F.try_variant_get(F.col("_outer"), "$", "array<variant>"))
         .withColumn("_parsed", F.when(whole, F.try_element_at("_parts", F.lit(1))))
         .withColumn("elements", F.try_variant_get(F.col("_parsed"), "$", ELEMENTS_TYPE))

@@ -33,7 +33,11 @@ def refresh_from_pages(lake: Lake, pages: DataFrame) -> None:
     finally:
         pages.unpersist()
     days = sorted(r.d for r in found if r.d is not None)
-    bronze = lake.bronze.read().where(F.col("dt").isin([d.isoformat() for d in days]))
+    touched = F.col("dt").isin([d.isoformat() for d in days])
+    if len(days) < len(found):
+        # Rows without a day stop the Silver load, as they do in batch.
+        touched = touched | F.col("dt").isNull()
+    bronze = lake.bronze.read().where(touched)
     lake.silver.append(first_arrived_rows(bronze, lake.silver.read()))
     silver = lake.silver.read().where(F.col("snapshot_date").isin(days))
     lake.market_overview.replace_days(market_overview(silver))

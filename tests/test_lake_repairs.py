@@ -7,20 +7,22 @@ import datetime as dt
 import io
 import json
 import os
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotelake.functions import lenient_double
 from quotelake.operators.gold import coin_performance, market_overview
 from quotelake.operators.relational import top_k_per_group
 from quotelake.plans import jobs, queries
 from quotelake.plans.lake import Lake
-from quotelake.schemas import API_FIELDS, SILVER
+from quotelake.schemas import API_FIELDS, BRONZE, SILVER
 from quotelake.session import new_run_folder
-from quotelake.sources.landing import STAGED_BATCH, uploaded_batches
+from quotelake.sources.landing import STAGED_BATCH
 from quotelake.sources.payloads import check_pages
 from quotelake.streaming import lake as lake_stream
 
@@ -46,23 +48,39 @@ def test_listings_of_one_day_add_up(spark):
     assert got == {first[0][1]: (11, 2), first[1][1]: (20, 1), later[0][1]: (30, 1)}
 
 
-def test_uploaded_files_are_published_once(spark):
+# Made-up uploads (id, name, hour, rows in the file); the last of a name has 2, 0 and 4 rows.
+UPLOADS = [
+    (1, "coins_markets_20241305T090000Z.parquet", 0, 3),
+    (2, "coins_markets_20241305T090000Z.parquet", 0, 2),
+    (3, "coins_markets_20240601T090000Z.parquet", 0, 5),
+    (4, "coins_markets_20240601T090000Z.parquet", 1, 0),
+    (5, "coins_markets_20240601T100000Z.parquet", 2, 4),
+    (6, "coins_markets_20240601T100000Z.parquet", 1, 6),
+    (7, "other.parquet", 0, -1),
+]
+
+
+@pytest.mark.parametrize("rounds", [[UPLOADS], [UPLOADS[::2], UPLOADS[1::2]], [UPLOADS[1::2], UPLOADS[::2]], [UPLOADS, UPLOADS]])
+def test_the_last_upload_of_a_file_counts_in_any_order(spark, rounds):
     def content(n):
+        if n < 0:
+            return b"not opened"
         row = {f.name: None for f in STAGED_BATCH.fields}
         buffer = io.BytesIO()
-        pq.write_table(pa.Table.from_pylist([row | {"coin_id": f"c{i}", "current_price": 1.0} for i in range(n)]), buffer)
+        table = pa.Table.from_pylist([row | {"coin_id": f"c{i}", "current_price": 1.0} for i in range(n)], to_arrow_schema(STAGED_BATCH))
+        pq.write_table(table, buffer)
         return buffer.getvalue()
 
-    at, name = dt.datetime(2024, 6, 1), "coins_markets_20241305T090000Z.parquet"
-    rows = [(1, name, at, content(3)), (2, name, at, content(2)), (3, "other.parquet", at, b"not opened")]
-    uploads = spark.createDataFrame(rows, "upload_id long, file_name string, uploaded_at timestamp, content binary")
     lake = new_lake(spark, "uploads")
-    assert jobs.publish_batches(uploaded_batches(uploads), lake) == 2
-    assert jobs.publish_batches(uploaded_batches(uploads), lake) == 0
-    assert {(r.coin_id, r.dt, r.source_file) for r in lake.bronze.read().collect()} == {(f"c{i}", "2024-13-05", name) for i in range(2)}
+    for uploads in rounds:
+        rows = [(i, name, dt.datetime(2024, 6, 1, hour), content(n)) for i, name, hour, n in uploads]
+        jobs.publish_uploads(spark.createDataFrame(rows, "upload_id long, file_name string, uploaded_at timestamp, content binary"), lake)
+    got = Counter((r.source_file, r.dt, r.landed_at.hour) for r in jobs.read_published_batches(lake).collect())
+    assert got == {(UPLOADS[1][1], "2024-13-05", 0): 2, (UPLOADS[4][1], "2024-06-01", 2): 4}
+    assert [r.upload_id for r in lake.batch_uploads.read().where("NOT accepted").collect()] == [7]
 
 
-@pytest.mark.parametrize("body", ["{0} trailing", "{0}{0}", "{0}]", "{0},1", "1,\"#end\",null", ""])
+@pytest.mark.parametrize("body", ["{0} trailing", "{0}{0}", "{0}]", "{0},1", "1,\"#end\",null", "{0},\"#end\"]", "{0},\"#end\"] more", ""])
 def test_text_after_the_array_is_not_json(spark, body):
     page = json.dumps([dict.fromkeys(sorted(API_FIELDS), 1)])
     got = check_pages(spark.createDataFrame([(page,), (body.replace("{0}", page),)], "body string")).collect()
@@ -180,3 +198,15 @@ def test_stream_resumes_between_bronze_and_silver(spark, sf0001, monkeypatch):
         rows = jobs.read_market_overview(lake).select("snapshot_date", "num_coins", "total_market_cap").collect()
         results.append((lake.bronze.read().count(), sorted(map(tuple, rows))))
     assert results[0] == results[1]
+
+
+def test_a_page_without_a_clock_stops_the_streamed_silver_load(spark, sf0001):
+    pages = queries.payloads_of(spark, sf0001).withColumn("run_clock", F.lit("no clock"))
+    with pytest.raises(Exception, match="no readable snapshot_date"):
+        lake_stream.refresh_from_pages(new_lake(spark, "no-clock"), pages)
+
+
+def test_incremental_refresh_of_an_empty_bronze(spark, sf0001, monkeypatch):
+    days = queries.silver_of(spark, sf0001).select("snapshot_date").distinct().count()
+    monkeypatch.setattr(queries, "bronze_of", lambda spark, folder: spark.createDataFrame([], BRONZE))
+    assert queries.incremental_daily_refresh(spark, sf0001).count() == days
