@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import finite, safe_divide
 from quotelake.operators.relational import limited_in_parts, top_k_per_group
-from quotelake.schemas import COIN_PERFORMANCE, DOMINANCE_COINS, MARKET_OVERVIEW, WEEKLY_PERFORMANCE
+from quotelake.schemas import COIN_PERFORMANCE, DOMINANCE_COINS, MARKET_OVERVIEW, OVERVIEW_PARTS, WEEKLY_PERFORMANCE
 
 
 def overview_partials(silver: DataFrame, dominance: Mapping[str, str] = DOMINANCE_COINS) -> list:
@@ -46,6 +46,25 @@ def overview_partials(silver: DataFrame, dominance: Mapping[str, str] = DOMINANC
     return aggs
 
 
+def overview_parts(silver: DataFrame, load: str) -> DataFrame:
+    """What the rows of each load add to the overview of each day.
+
+    Sums and counts instead of means, so that parts of a day merge.
+    """
+    change = F.col("price_change_pct_24h")
+    aggs = [*overview_partials(silver), F.sum(change).alias("change_sum"), F.count(change).alias("changes")]
+    return silver.groupBy(F.col(load).alias("counted"), "snapshot_date").agg(*aggs).select(*OVERVIEW_PARTS.names)
+
+
+def merged_overview(parts: DataFrame) -> DataFrame:
+    """Parts of each day merged to the aggregates that :func:`finish_overview` takes."""
+    sums = [c for c in OVERVIEW_PARTS.names if c not in ("counted", "snapshot_date", "gainer", "loser")]
+    merged = parts.groupBy("snapshot_date").agg(
+        *[F.sum(c).alias(c) for c in sums], F.max("gainer").alias("gainer"), F.min("loser").alias("loser")
+    )
+    return merged.withColumn("avg_price_change_24h", F.try_divide("change_sum", "changes"))
+
+
 def finish_overview(partials: DataFrame, dominance: Mapping[str, str] = DOMINANCE_COINS) -> DataFrame:
     """Dominance ratios and mover columns from the aggregated partials."""
     dom = [

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import hours_between, nan_to_null, safe_date, safe_timestamp
-from quotelake.schemas import BRONZE_COLUMNS, QUALITY_REPORT
+from quotelake.schemas import BRONZE_COLUMNS, QUALITY_PARTS, QUALITY_REPORT
 
 
 def quality_report(bronze: DataFrame) -> DataFrame:
@@ -36,6 +36,28 @@ def quality_report(bronze: DataFrame) -> DataFrame:
     )
 
 
+def quality_parts(rows: DataFrame, load: str) -> DataFrame:
+    """What the rows of each load (``snapshot_date``, ``price``) add to the quality
+    report of each day, but for distinct coins, which do not add up."""
+    aggs = [
+        F.count(F.lit(1)).alias("rows_loaded"),
+        F.count_if(F.col("price").isNull() | (F.col("price") <= 0)).alias("null_price_count"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ]
+    return rows.groupBy(F.col(load).alias("counted"), "snapshot_date").agg(*aggs).select(*QUALITY_PARTS.names)
+
+
+def merged_quality(parts: DataFrame) -> DataFrame:
+    """Parts of each day merged."""
+    return parts.groupBy("snapshot_date").agg(
+        F.sum("rows_loaded").alias("rows_loaded"),
+        F.sum("null_price_count").alias("null_price_count"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
+
+
 def quality_anomalies(report: DataFrame, drop_ratio: float = 0.2) -> DataFrame:
     """Days whose row count fell by more than ``drop_ratio`` or whose bad-price
     count rose against the previous reported day.

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from quotelake.functions import nan_to_null, safe_date, safe_timestamp, utc_day
 from quotelake.operators.gold import MARKET_OVERVIEW_TEMPLATE, coin_performance, market_overview, weekly_performance
-from quotelake.operators.quality import day_range, quality_report
+from quotelake.operators.quality import QUALITY_REPORT_SQL, day_range, quality_report
 from quotelake.operators.silver import (
     BRONZE_TYPED_SQL,
     SILVER_FULL_REBUILD_SQL,
@@ -527,3 +527,12 @@ FROM ranked r
 WHERE rn = 1 AND NOT EXISTS (
   SELECT 1 FROM silver_markets s WHERE s.coin_id = r.coin_id AND s.snapshot_date = r.snapshot_date)
 """
+
+# Both daily reports side by side after one load per landing day.
+REPORTS_FROM_NEW_ROWS_SQL = f"""
+SELECT coalesce(q.snapshot_date, o.snapshot_date) AS snapshot_date,
+  q.* EXCLUDE (snapshot_date), o.* EXCLUDE (snapshot_date)
+FROM ({QUALITY_REPORT_SQL}) q
+FULL JOIN ({MARKET_OVERVIEW_TEMPLATE.format(silver=f"({SILVER_BACKFILL_BY_LANDING_DAY_SQL})")}) o
+  ON q.snapshot_date = o.snapshot_date
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import gold, quality, silver
-from quotelake.plans import jobs
+from quotelake.plans import jobs, reports
 from quotelake.plans.lake import Lake
 from quotelake.schemas import BRONZE_COLUMNS, INGESTED_COLUMNS
 from quotelake.session import new_run_folder, use_utc
@@ -119,6 +119,25 @@ def end_to_end_from_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_market_overview(lake)
 
 
+def reports_from_new_rows(spark: SparkSession, folder: str, last_days: int = 2) -> DataFrame:
+    """Quality report and overview kept up to date from newly landed rows only.
+
+    The landing days before the last few are caught up with at once; each later
+    day is a call of its own, as a daily schedule makes it.
+    """
+    lake = lake_with_silver(spark, folder, "reports_from_new_rows")
+    bronze = bronze_of(spark, folder)
+    day = F.to_date("landed_at")
+    found = sorted(r[0] for r in bronze.select(day).distinct().collect() if r[0])
+    late = found[-last_days:]
+    for since, until in [*((None, d) for d in late[:1]), *((d, d + _dt.timedelta(1)) for d in late)]:
+        landed = F.col("landed_at") < F.lit(until).cast("timestamp")
+        if since:
+            landed = landed & (F.col("landed_at") >= F.lit(since).cast("timestamp"))
+        reports.load_landed_days(bronze.where(landed), lake)
+    return reports.both_reports(lake)
+
+
 def overview_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Market overview straight from Bronze history, with no stored Silver."""
     return gold.market_overview(silver.rebuild_silver(bronze_of(spark, folder)))
