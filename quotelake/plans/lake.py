@@ -39,6 +39,7 @@ from quotelake.schemas import (
     LAKE_BRONZE,
     MARKET_OVERVIEW,
     OVERVIEW_PARTS,
+    PRICE_ALERTS,
     QUALITY_PARTS,
     QUALITY_REPORT,
     REJECTED_PAGES,
@@ -260,6 +261,15 @@ class LoggedTable:
         self.commit(load_id, "append", n)
         return LoadResult(load_id, n)
 
+    def named(self) -> set[str]:
+        """Names of all loads ever logged that were given one."""
+        return {r.load_id.rpartition("/")[0] for r in self.log()} - {""}
+
+    def append_once(self, rows: DataFrame, name: str) -> LoadResult:
+        """Append rows unless a load of this name was logged already."""
+        load_id = f"{name}/{new_load_id()}"
+        return LoadResult(load_id, 0) if name in self.named() else self.append(rows, load_id)
+
     def replace(self, rows: DataFrame) -> LoadResult:
         load_id = new_load_id()
         n = self._add_files(self._layout(rows, F.lit(load_id)), f"{self.root}/data/generation={load_id}")
@@ -292,8 +302,8 @@ class LoggedTable:
         """Append rows as one load per value of ``group`` (as text), logged
         in ``order``. One job writes the files of all of them and one log file
         commits them, so either all become visible or none. ``named`` loads have
-        their value as id."""
-        ids = {value: value if named else new_load_id() for value in order}
+        their value as name."""
+        ids = {value: f"{value}/{new_load_id()}" if named else new_load_id() for value in order}
         if not ids:
             return []
         pairs = [x for value, load_id in ids.items() for x in (F.lit(value), F.lit(load_id))]
@@ -332,6 +342,7 @@ BATCH_UPLOADS_TABLE = TableSpec(BATCH_UPLOADS, None, ("file_name",))
 QUALITY_PARTS_TABLE = TableSpec(QUALITY_PARTS, None, ("snapshot_date",))
 OVERVIEW_PARTS_TABLE = TableSpec(OVERVIEW_PARTS, None, ("snapshot_date",))
 SEEN_COINS_TABLE = TableSpec(SEEN_COINS, "snapshot_date")
+PRICE_ALERTS_TABLE = TableSpec(PRICE_ALERTS, None, ("coin_id", "extracted_at"))
 # Silver: one row per coin and day, partitioned by day, sorted by coin.
 SILVER_TABLE = TableSpec(SILVER, "snapshot_date", ("coin_id",))
 WEEKLY_PERFORMANCE_TABLE = TableSpec(WEEKLY_PERFORMANCE, None, ("week_start", "coin_id"))
@@ -356,6 +367,7 @@ class Lake:
         self.quality_parts = QUALITY_PARTS_TABLE.open(spark, f"{self.root}/parts/quality")
         self.overview_parts = OVERVIEW_PARTS_TABLE.open(spark, f"{self.root}/parts/overview")
         self.seen_coins = SEEN_COINS_TABLE.open(spark, f"{self.root}/parts/seen_coins")
+        self.price_alerts = PRICE_ALERTS_TABLE.open(spark, f"{self.root}/gold/price_alerts")
         self.weekly_performance = WEEKLY_PERFORMANCE_TABLE.open(spark, f"{self.root}/gold/weekly_performance")
 
 

@@ -110,7 +110,7 @@ def load_landed_days(bronze: DataFrame, lake: Lake) -> int:
     and so is what a stopped call had finished. Returns the number of new days.
     """
     day = F.date_format("landed_at", "yyyy-MM-dd")
-    loaded = {r.load_id for r in lake.bronze.live_loads()}
+    loaded = lake.bronze.named()
     # One value per landing day.
     found = sorted(r[0] for r in bronze.select(day).where("landed_at IS NOT NULL").distinct().collect())
     new = [d for d in found if d not in loaded]

@@ -271,6 +271,16 @@ OVERVIEW_PARTS = (
     .add("btc_market_cap", "long")
     .add("eth_market_cap", "long")
 )
+# Rows whose price moved far enough from the coin's reference.
+PRICE_ALERTS = (
+    T.StructType()
+    .add("coin_id", "string")
+    .add("extracted_at", "timestamp")
+    .add("current_price", "double")
+    .add("reference_at", "timestamp")
+    .add("reference_price", "double")
+    .add("change_pct", "double")
+)
 # Coins that any load brought for a day.
 SEEN_COINS = T.StructType().add("snapshot_date", "date").add("coin_id", "string")
 # Gold: one row per coin and calendar week.
