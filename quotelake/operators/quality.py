@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import hours_between, nan_to_null, safe_date, safe_timestamp
@@ -89,6 +89,46 @@ def quality_anomalies(report: DataFrame, drop_ratio: float = 0.2) -> DataFrame:
     )
 
 
+def _median(values: Column) -> Column:
+    """Median of an array, the mean of the two middle values if it has an even size."""
+    ordered, n = F.array_sort(values), F.size(values)
+    low, high = F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")
+    return F.when(n > 0, (F.get(ordered, low) + F.get(ordered, high)) / 2)
+
+
+def _apart(values: Column, usual: Column) -> Column:
+    return F.transform(values, lambda x: F.abs(x - usual))
+
+
+def baseline_anomalies(report: DataFrame, days: int = 14, least: int = 7, limit: float = 4.0) -> DataFrame:
+    """Days whose row count is far below, or bad-price count far above, the usual level.
+
+    The usual level is the median of up to ``days`` reported days before, and what is far
+    is measured by their median deviation from it, so one odd day hardly moves either.
+    Days with fewer than ``least`` days before them are left out. The window runs over
+    the daily report, one row per calendar day.
+    """
+    before = Window.orderBy("snapshot_date").rowsBetween(-days, -1)
+    counts = {"rows": "rows_loaded", "bad_prices": "null_price_count"}
+    known = report.where(F.col("snapshot_date").isNotNull()).select(
+        "snapshot_date", *counts.values(), *[F.collect_list(c).over(before).alias(f"{name}_before") for name, c in counts.items()]
+    ).where(F.size("rows_before") >= least)
+    for name in counts:
+        known = known.withColumn(f"{name}_median", _median(F.col(f"{name}_before")))
+        known = known.withColumn(f"{name}_deviation", _median(_apart(F.col(f"{name}_before"), F.col(f"{name}_median"))))
+    return known.select(
+        "snapshot_date",
+        "rows_loaded",
+        "rows_median",
+        "rows_deviation",
+        "null_price_count",
+        "bad_prices_median",
+        "bad_prices_deviation",
+        (F.col("rows_loaded") < F.col("rows_median") - limit * F.col("rows_deviation")).alias("rows_drop"),
+        (F.col("null_price_count") > F.col("bad_prices_median") + limit * F.col("bad_prices_deviation")).alias("bad_prices_rise"),
+    )
+
+
 def latest_upload_per_file(bronze: DataFrame) -> DataFrame:
     """(source_file, landed_at) of each batch file's last upload: one row per
     file, reduced map-side."""
@@ -266,6 +306,23 @@ SELECT snapshot_date, prev_date, rows_loaded, prev_rows_loaded, null_price_count
 FROM l WHERE prev_date IS NOT NULL
 """
 
+BASELINE_ANOMALIES_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (ORDER BY snapshot_date) AS n FROM ({QUALITY_REPORT_SQL}) WHERE snapshot_date IS NOT NULL
+),
+m AS (
+  SELECT a.n, count(*) AS days, median(b.rows_loaded) AS rows_median, median(b.null_price_count) AS bad_median
+  FROM r a JOIN r b ON b.n BETWEEN a.n - 14 AND a.n - 1 GROUP BY a.n
+),
+d AS (
+  SELECT m.n, median(abs(b.rows_loaded - rows_median)) AS rows_deviation, median(abs(b.null_price_count - bad_median)) AS bad_deviation
+  FROM m JOIN r b ON b.n BETWEEN m.n - 14 AND m.n - 1 GROUP BY m.n
+)
+SELECT snapshot_date, rows_loaded, rows_median, rows_deviation, null_price_count, bad_median, bad_deviation,
+  rows_loaded < rows_median - 4 * rows_deviation, null_price_count > bad_median + 4 * bad_deviation
+FROM r JOIN m USING (n) JOIN d USING (n) WHERE days >= 7
+"""
+
 BRONZE_RETRY_DEDUPE_SQL = """
 SELECT b.* FROM bronze_markets b
 JOIN (SELECT source_file, max(landed_at) AS landed_at FROM bronze_markets GROUP BY source_file) m

@@ -126,6 +126,38 @@ def restate_silver(bronze: DataFrame, lake: Lake, lo: _dt.date, hi: _dt.date) ->
     return result
 
 
+def withdraw_runs(lake: Lake, since: _dt.datetime, until: _dt.datetime) -> int:
+    """Take extraction runs from ``since`` until before ``until`` out of the whole lake;
+    returns the number of Silver rows they had.
+
+    Their Bronze rows go. Coin-days that Silver has from them get the row a rebuild from
+    the remaining Bronze rows would choose, if there is one. Only days with such rows are
+    rewritten, in Gold and in Silver, and those left without rows disappear. Silver comes
+    last: after a stop part-way it still tells what days to do. Withdrawing again changes
+    nothing.
+    """
+    first, end = F.lit(since), F.lit(until)
+    bronze, run = lake.bronze.read(), safe_timestamp("extracted_at")
+    found = bronze.where((run >= first) & (run < end)).select("dt").distinct().collect()
+    if found:
+        touched = F.col("dt").isin([r.dt for r in found if r.dt is not None])
+        touched = touched | F.col("dt").isNull() if None in [r.dt for r in found] else touched
+        lake.bronze.replace_days(bronze.where(touched & (run.isNull() | (run < first) | (run >= end))), touched)
+    stored = lake.silver.read()
+    keys = saved(stored.where((F.col("extracted_at") >= first) & (F.col("extracted_at") < end)).select(*KEY), "withdrawn-keys")
+    days = sorted(r[0] for r in keys.select("snapshot_date").distinct().collect())
+    if not days:
+        return 0
+    on_days = F.col("snapshot_date").isin(days)
+    remaining = lake.bronze.read().where(F.col("snapshot_date").isin([d.isoformat() for d in days]))
+    chosen = rebuild_silver(remaining).join(keys, list(KEY), "left_semi")
+    rows = saved(stored.where(on_days).join(keys, list(KEY), "left_anti").unionByName(chosen), "remaining-days")
+    lake.market_overview.replace_days(market_overview(rows), on_days)
+    lake.coin_performance.replace_days(coin_performance(rows), on_days)
+    lake.silver.replace_days(rows, on_days)
+    return keys.count()
+
+
 def compact_silver(lake: Lake) -> tuple[int, int]:
     """Rewrite Silver's write folders as one generation; rows before and after."""
     before = lake.silver.read().count()
@@ -536,3 +568,18 @@ FROM ({QUALITY_REPORT_SQL}) q
 FULL JOIN ({MARKET_OVERVIEW_TEMPLATE.format(silver=f"({SILVER_BACKFILL_BY_LANDING_DAY_SQL})")}) o
   ON q.snapshot_date = o.snapshot_date
 """
+
+# The overview after runs of 2024-03-18T10:15Z to 2024-03-23T10:15Z are withdrawn.
+_IN_RUNS = "{0} >= TIMESTAMPTZ '2024-03-18 10:15:00+00' AND {0} < TIMESTAMPTZ '2024-03-23 10:15:00+00'"
+_REMAINING_SQL = SILVER_FULL_REBUILD_SQL.replace(
+    "FROM bronze_markets",
+    f"FROM (SELECT * FROM bronze_markets WHERE NOT coalesce({_IN_RUNS.format('TRY_CAST(extracted_at AS TIMESTAMPTZ)')}, false))",
+)
+WITHDRAWN_RUNS_SQL = MARKET_OVERVIEW_TEMPLATE.format(
+    silver=f"""(
+WITH s AS (SELECT * FROM {LOADED_SILVER_SQL}),
+f AS (SELECT coin_id, snapshot_date FROM s WHERE {_IN_RUNS.format("extracted_at")})
+SELECT * FROM s WHERE NOT coalesce({_IN_RUNS.format("extracted_at")}, false)
+UNION ALL
+SELECT r.* FROM ({_REMAINING_SQL}) r SEMI JOIN f USING (coin_id, snapshot_date))"""
+)

@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from quotelake.schemas import (
     BATCH_UPLOADS,
     COIN_PERFORMANCE,
+    HOURLY_CANDLES,
     LAKE_BRONZE,
     MARKET_OVERVIEW,
     OVERVIEW_PARTS,
@@ -346,6 +347,7 @@ PRICE_ALERTS_TABLE = TableSpec(PRICE_ALERTS, None, ("coin_id", "extracted_at"))
 # Silver: one row per coin and day, partitioned by day, sorted by coin.
 SILVER_TABLE = TableSpec(SILVER, "snapshot_date", ("coin_id",))
 WEEKLY_PERFORMANCE_TABLE = TableSpec(WEEKLY_PERFORMANCE, None, ("week_start", "coin_id"))
+HOURLY_CANDLES_TABLE = TableSpec(HOURLY_CANDLES, None, ("coin_id", "hour_start"))
 
 
 class Lake:
@@ -368,6 +370,7 @@ class Lake:
         self.overview_parts = OVERVIEW_PARTS_TABLE.open(spark, f"{self.root}/parts/overview")
         self.seen_coins = SEEN_COINS_TABLE.open(spark, f"{self.root}/parts/seen_coins")
         self.price_alerts = PRICE_ALERTS_TABLE.open(spark, f"{self.root}/gold/price_alerts")
+        self.hourly_candles = HOURLY_CANDLES_TABLE.open(spark, f"{self.root}/gold/hourly_candles")
         self.weekly_performance = WEEKLY_PERFORMANCE_TABLE.open(spark, f"{self.root}/gold/weekly_performance")
 
 

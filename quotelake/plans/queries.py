@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import gold, quality, silver
+from quotelake.operators import gold, quality, silver, trends
 from quotelake.plans import jobs, reports
 from quotelake.plans.lake import Lake
 from quotelake.schemas import BRONZE_COLUMNS, INGESTED_COLUMNS
@@ -199,9 +199,46 @@ def dominance_trend(spark: SparkSession, folder: str) -> DataFrame:
     return gold.dominance_trend(gold.market_overview(silver_of(spark, folder)))
 
 
+def gold_hourly_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the hourly candles built from every extraction run."""
+    lake = new_lake(spark, "gold_hourly_candles")
+    lake.hourly_candles.replace(trends.hourly_candles(bronze_of(spark, folder)))
+    return lake.hourly_candles.read()
+
+
+def market_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Chained index of the market, free of coins that come and go."""
+    return trends.market_index(silver_of(spark, folder))
+
+
+def coin_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each coin's beta and correlation to bitcoin, and its deepest fall."""
+    return trends.coin_risk_profile(silver_of(spark, folder))
+
+
+def coin_identity_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated history of each coin's ticker and name."""
+    return trends.coin_identity_history(silver_of(spark, folder))
+
+
 # ---------------------------------------------------------------- Silver
 
 
+def lake_withdraw_runs(
+    spark: SparkSession, folder: str, since: str = "2024-03-18T10:15:00Z", until: str = "2024-03-23T10:15:00Z"
+) -> DataFrame:
+    """Withdraw faulty extraction runs from the whole lake; the overview afterwards."""
+    lake = new_lake(spark, "lake_withdraw_runs")
+    bronze = bronze_of(spark, folder).withColumns({c: F.lit(None).cast("long") for c in ("payload_id", "upload_id")})
+    lake.bronze.replace(bronze)
+    lake.silver.replace(silver_of(spark, folder))
+    jobs.load_silver(lake.bronze.read(), lake, all_history=True)
+    jobs.refresh_market_overview(lake)
+    jobs.refresh_coin_performance(lake)
+    jobs.withdraw_runs(lake, _dt.datetime.fromisoformat(since), _dt.datetime.fromisoformat(until))
+    return jobs.read_market_overview(lake)
+
+
 def silver_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental Silver load from all of Bronze; the rows it appended."""
     lake = lake_with_silver(spark, folder, "silver_incremental_load")
@@ -362,6 +399,11 @@ def quality_anomalies(spark: SparkSession, folder: str, drop_ratio: float = 0.2)
     return quality.quality_anomalies(quality.quality_report(bronze_of(spark, folder)), drop_ratio)
 
 
+def quality_baseline_anomalies(spark: SparkSession, folder: str, days: int = 14, least: int = 7, limit: float = 4.0) -> DataFrame:
+    """Days that depart from the usual level of the weeks before."""
+    return quality.baseline_anomalies(quality.quality_report(bronze_of(spark, folder)), days, least, limit)
+
+
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_rows_report(bronze_of(spark, folder))
 

@@ -297,3 +297,14 @@ WEEKLY_PERFORMANCE = (
     .add("avg_market_cap", "double")
     .add("avg_total_volume", "double")
 )
+# Gold: prices of one coin and hour.
+HOURLY_CANDLES = (
+    T.StructType()
+    .add("coin_id", "string")
+    .add("hour_start", "timestamp")
+    .add("snapshots", "long")
+    .add("open_price", "double")
+    .add("high_price", "double")
+    .add("low_price", "double")
+    .add("close_price", "double")
+)

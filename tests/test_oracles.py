@@ -5,12 +5,18 @@ from __future__ import annotations
 
 import pytest
 
-from quotelake.operators import gold, quality, silver
+from quotelake.operators import gold, quality, silver, trends
 from quotelake.plans import jobs, queries
 from quotelake.sources import landing, payloads
 from tests.compare import assert_matches_sql
 
 CASES = [
+    ("gold_hourly_candles", queries.gold_hourly_candles, trends.HOURLY_CANDLES_SQL),
+    ("market_index", queries.market_index, trends.MARKET_INDEX_SQL),
+    ("coin_risk_profile", queries.coin_risk_profile, trends.COIN_RISK_PROFILE_SQL),
+    ("coin_identity_history", queries.coin_identity_history, trends.COIN_IDENTITY_HISTORY_SQL),
+    ("quality_baseline_anomalies", queries.quality_baseline_anomalies, quality.BASELINE_ANOMALIES_SQL),
+    ("lake_withdraw_runs", queries.lake_withdraw_runs, jobs.WITHDRAWN_RUNS_SQL),
     ("gold_market_overview", queries.gold_market_overview, gold.MARKET_OVERVIEW_SQL),
     ("gold_coin_performance", queries.gold_coin_performance, gold.COIN_PERFORMANCE_SQL),
     ("top_k_movers", queries.top_k_movers, gold.TOP_K_MOVERS_SQL),
