@@ -166,13 +166,15 @@ def fingerprint_links(prints: DataFrame, max_bits: int, group_limit: int = GROUP
     ]
     met = keyed[0].unionByName(keyed[1]).repartition("key").sortWithinPartitions("key")
     found = saved(met.mapInArrow(_compare(max_bits, group_limit), "a long, b long"), "simhash-links")
-    # At most as many fingerprints as the ball has values share one of them.
+    # At most as many fingerprints as the ball has values share one of them. Two within
+    # ``max_bits`` have a point between them within half of that, rounded down, of one and,
+    # rounded up, of the other; both are near enough to any centre as close as the first.
     crowded = found.where("b IS NULL").select(F.col("a").alias("fingerprint")).distinct()
     around = crowded.select("fingerprint", F.explode(_moved(F.col("fingerprint"), _ball((max_bits + 1) // 2, 64))).alias("point"))
-    centred = around.withColumn("b", F.min("fingerprint").over(Window.partitionBy("point")))
-    exact = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("b"))) <= max_bits
+    inner = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("point"))) <= max_bits // 2
+    centred = around.withColumn("b", F.min(F.when(inner, F.col("fingerprint"))).over(Window.partitionBy("point")))
     return found.where("b IS NOT NULL").unionByName(
-        centred.where((F.col("fingerprint") != F.col("b")) & exact).select(F.col("fingerprint").alias("a"), "b").distinct()
+        centred.where(F.col("fingerprint") != F.col("b")).select(F.col("fingerprint").alias("a"), "b").distinct()
     )
 
 

@@ -86,5 +86,19 @@ def test_links_join_the_same_groups(spark, max_bits, group_limit):
     assert len(pairs) == len(set(want.values())) == len(set(got.values()))
 
 
+@pytest.mark.parametrize("max_bits", [1, 2, 3, 5])
+def test_crowded_keys_lose_no_link(spark, max_bits):
+    """With no room for groups, every link comes from the balls around fingerprints."""
+    rng = random.Random(max_bits)
+    values = sorted({signed(rng.getrandbits(64) & 0x0101_0101_0101_0101 * (1 + 2 * (max_bits > 3))) for _ in range(25)})
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long").coalesce(2)
+    links = fingerprint_links(prints, max_bits, group_limit=0).collect()
+    assert all(((r.a ^ r.b) % (1 << 64)).bit_count() <= max_bits for r in links)
+    roots = {r.node: r.root for r in components(spark.createDataFrame([(r.a, r.b) for r in links], "a long, b long"), "a", "b").collect()}
+    want = slow_groups([v % (1 << 64) for v in values], max_bits)
+    pairs = {(want[v % (1 << 64)], roots.get(v, v)) for v in values}
+    assert len(pairs) == len(set(want.values())) == len({root for _, root in pairs})
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
