@@ -36,6 +36,8 @@ _ROWS = 1024
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Rows of equal length as unit vectors."""
     rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    # First by the largest component, so that no square overflows or vanishes.
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
