@@ -150,7 +150,16 @@ def _ip(text: str, key: bytes) -> str | None:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+def _day_after_12(index: int) -> bool:
+    return (FIRST_DAY + dt.timedelta(index)).day > 12
+
+
 def _date(text: str, key: bytes) -> str | None:
+    """Another date in the same format.
+
+    With slashes the day comes first, and the month only where no such date exists.
+    Those dates are permuted among themselves, so no two texts get one pseudonym.
+    """
     formats = ("%Y-%m-%d",) if text[4] == "-" else ("%d/%m/%Y", "%m/%d/%Y") if text[2] == "/" else ("%d.%m.%Y",)
     for form in formats:
         try:
@@ -158,7 +167,11 @@ def _date(text: str, key: bytes) -> str | None:
         except ValueError:
             continue
         if FIRST_DAY <= day <= LAST_DAY:
-            index = permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "date")
+            index, size = (day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1
+            if form == "%m/%d/%Y":
+                index = permute_until(index, size, key, "date/month first", _day_after_12)
+            else:
+                index = permute(index, size, key, "date")
             return (FIRST_DAY + dt.timedelta(index)).strftime(form)
     return None
 

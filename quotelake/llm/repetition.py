@@ -60,12 +60,17 @@ def _covered(starts: np.ndarray, n: int, size: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def _most_frequent(ordered: np.ndarray) -> tuple[np.uint64, int]:
-    """The most frequent value of a sorted array, and its count."""
+def _most_frequent(grams: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, int]:
+    """Where the most frequent n-grams start, all of them if some are equally
+    frequent, and their count. ``ordered`` has the same n-grams sorted."""
     edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
     counts = np.diff(edges)
-    best = int(np.argmax(counts))
-    return ordered[edges[best]], int(counts[best])
+    best = counts.max()
+    values = ordered[edges[:-1][counts == best]]
+    if len(values) == 1:
+        return np.argmax(grams == values[0], keepdims=True), int(best)
+    at = np.minimum(np.searchsorted(values, grams), len(values) - 1)
+    return np.flatnonzero(values[at] == grams), int(best)
 
 
 def _repeated(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +107,11 @@ def measure(text: bytes | None) -> dict:
                 break  # longer n-grams are distinct too
             if sizes is None:
                 sizes = np.fromiter((len(w.translate(None, CONTINUATION)) for w in words), np.int64, len(words))
+                ends = np.concatenate(([0], np.cumsum(sizes)))
             if n in TOP_NGRAM_LIMITS:
-                value, count = _most_frequent(ordered)
-                start = int(np.argmax(grams == value))
-                inside = (count - 1) * int(sizes[start : start + n].sum())
+                starts, count = _most_frequent(grams, ordered)
+                # Of equally frequent ones, the one with most characters counts.
+                inside = (count - 1) * int((ends[starts + n] - ends[starts]).max())
                 excess.append(inside / chars / TOP_NGRAM_LIMITS[n])
             if n in REPEATED_NGRAM_LIMITS:
                 twice, before = _repeated(grams)

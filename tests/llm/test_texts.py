@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import zlib
@@ -13,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quotelake.llm import repetition as repetition_module
 from quotelake.llm.mixing import mix_sources, mixed_documents
 from quotelake.llm.packing import pack_documents
 from quotelake.llm.pseudonyms import luhn_digit, permute, pseudonymize, pseudonymized
@@ -66,6 +68,51 @@ def test_repetition_counts(odd_docs):
     assert len(rows) == odd_docs.count()
 
 
+def slow_verdict(text):
+    """The published limits, applied n-gram by n-gram."""
+    counts = slow_repetition(text)
+    words, total = text.split(), counts["word_chars"]
+    lines = [x for x in text.split("\n") if x.split()]
+    over = [sum(len("".join(x.split())) for k, x in enumerate(lines) if x in lines[:k]) > 0.20 * total]
+    for n, limit in {2: 0.20, 3: 0.18, 4: 0.16, 5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}.items():
+        grams = [tuple(words[k : k + n]) for k in range(len(words) - n + 1)]
+        often = Counter(grams)
+        if n < 5:
+            most = max(often.values(), default=1)
+            covered = max((len("".join(g)) * (most - 1) for g, c in often.items() if c == most), default=0)
+        else:
+            seen, inside = set(), set()
+            for k, gram in enumerate(grams):
+                inside |= set(range(k, k + n)) if gram in seen else set()
+                seen.add(gram)
+            covered = sum(len(words[k]) for k in inside)
+        over.append(covered > limit * total)
+    return not counts["base_failed"] and not any(over)
+
+
+def test_repetition_verdict_matches_the_limits_whatever_words_hash_to(monkeypatch):
+    rng = random.Random(8)
+    texts = ["a b " + "longer words " + "x y z w v u t s r q p o n m l k " + "a b " + "longer words"]
+    for _ in range(300):
+        words = [rng.choice("abcdefghijklmnopqrst") * rng.choice([1, 1, 4, 9]) for _ in range(rng.randrange(10, 60))]
+        at = rng.randrange(len(words))
+        texts.append(" ".join(words + words[at : at + rng.randrange(12)]))
+    want = [slow_verdict(text) for text in texts]
+    assert 30 < sum(want) < 270
+    for seed in range(4):
+        monkeypatch.setattr(repetition_module, "hash", lambda word, seed=seed: hash((seed, word)), raising=False)
+        assert [measure(text.encode())["kept"] for text in texts] == want
+
+
+def test_no_two_dates_share_a_pseudonym():
+    day, texts = dt.date(1900, 1, 1), set()
+    while day.year < 2100:
+        texts |= {day.strftime("%d/%m/%Y"), day.strftime("%m/%d/%Y")}
+        day += dt.timedelta(1)
+    found = {pseudonymize(text, b"k")[0] for text in texts}
+    assert len(found) == len(texts) and found == texts
+
+
 def test_repetition_verdict():
     varied = " ".join(f"word{i}" for i in range(200))
     assert measure(varied.encode())["kept"]
