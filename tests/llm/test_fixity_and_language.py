@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotelake.llm import fixity
@@ -31,9 +32,45 @@ def test_damage_is_located(spark, monkeypatch):
     assert audit_replicas(none, none).collect() == []
 
 
+@pytest.mark.parametrize("lost", [0, 17, 49])
+def test_a_record_cut_out_is_one_missing_record(spark, monkeypatch, lost):
+    monkeypatch.setattr(fixity, "RANGE_BYTES", 100)
+    rng = random.Random(4)
+    records = [(i, rng.randbytes(rng.randrange(5, 60))) for i in range(50)]
+
+    def archive(kept):
+        lengths = [len(record) for _, record in kept]
+        return spark.createDataFrame([(i, 1, sum(lengths[:k]), record) for k, (i, record) in enumerate(kept)], RECORDS)
+
+    first, second = archive(records), archive([r for r in records if r[0] != lost])
+    assert [(r.record_id, r.damage) for r in audit_replicas(first, second).collect()] == [(lost, "missing")]
+    assert [(r.record_id, r.damage) for r in audit_replicas(second, first).collect()] == [(lost, "added")]
+    moved = {r.record_id for r in audit_replicas(first, second, moved=True).where("damage = 'moved'").collect()}
+    assert moved == set(range(lost + 1, 50))
+
+
+def test_records_that_share_an_id_or_place(spark):
+    rows = [(7, 1, 0, b"a"), (7, 1, 0, b"a"), (7, 1, 9, b"b"), (None, 1, 20, b"c"), (None, 1, 20, b"d")]
+    got = audit_replicas(spark.createDataFrame(rows, RECORDS), spark.createDataFrame([*rows[1:4], (7, 1, 30, b"e")], RECORDS))
+    assert {(r.record_id, r.damage) for r in got.collect()} == {(7, "changed"), (None, "missing")}
+
+
+def test_archives_begin_after_so_many_bytes(spark, monkeypatch):
+    monkeypatch.setattr(fixity, "ARCHIVE_BYTES", 2000)
+    pages = spark.range(100).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.lit("x"), F.col("id").cast("int")).alias("html"))
+    archives: dict = {}
+    for r in warc_records(pages.coalesce(2), "2024-01-01T00:00:00Z").collect():
+        archives.setdefault(r.archive, []).append((r.offset, len(r.record)))
+    assert len(archives) > 5
+    for places in archives.values():
+        assert [at for at, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]
+        assert places[-1][0] < 2000 + 300
+    assert warc_records(pages.limit(0), "2024-01-01T00:00:00Z").collect() == []
+
+
 def test_records_follow_each_other(spark):
     pages = [(1, "http://a.example/", "<p>é</p>"), (2, None, None), (2, None, None), (None, "u", "")]
-    rows = warc_records(spark.createDataFrame(pages, "page_id long, url string, html string"), "2024-01-01T00:00:00Z").collect()
+    rows = warc_records(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), "2024-01-01T00:00:00Z").collect()
     rows.sort(key=lambda r: r.offset)
     at = 0
     for r in rows:
