@@ -13,8 +13,8 @@ neighbouring windows. Documents meet on their anchors:
 Windows that touch are joined to maximal repeats. Repeats seen within a batch
 are settled before anything is shuffled, so a passage in a third of all
 documents sends a row for each batch, not for each document. An anchor that
-frequent in ever different surroundings sends a bounded number for each batch:
-they show that its runs differ, and the others are extended without meeting.
+frequent in ever different surroundings sends two rows for each batch: they show
+that its runs differ, and the others are extended without meeting.
 """
 
 from __future__ import annotations
@@ -34,9 +34,10 @@ from quotelake.llm.recent import Recent
 from quotelake.session import saved
 
 ANCHOR_WORDS = 8
-# Different runs around one anchor that a batch sends to meet others; two or
-# more show that they differ.
+# Different runs around one anchor that a batch sends to meet others. If it has more,
+# two show that they differ.
 MEETING_RUNS = 64
+WITNESSES = 2
 # Documents without an id are numbered from here, by their text's hash.
 UNNAMED = 1 << 62
 # Odd numbers, so that every word keeps its weight in sums modulo 2**64.
@@ -92,7 +93,7 @@ def anchored_runs(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
 
 def _batch(rows: list[tuple[int, tuple[np.ndarray, ...]]]) -> pa.RecordBatch:
     """Places of one batch. Those that repeat an earlier one in it are settled;
-    of the others with one key, all after the first ``MEETING_RUNS`` are unsure.
+    of the others, those of a key with more than ``MEETING_RUNS`` are unsure, all but two.
     Both are scattered over the keys, since nothing needs to meet them."""
     if not rows:
         return pa.RecordBatch.from_pylist([], _PLACES)
@@ -104,8 +105,9 @@ def _batch(rows: list[tuple[int, tuple[np.ndarray, ...]]]) -> pa.RecordBatch:
     heads, group = np.flatnonzero(new), np.cumsum(new) - 1
     first = heads[group]
     settled = (doc != doc[first]) | (start != start[first])
-    rank = np.arange(len(heads)) - np.searchsorted(key[heads], key[heads])
-    unsure = (rank >= MEETING_RUNS)[group] & ~settled
+    first_of_key, end_of_key = (np.searchsorted(key[heads], key[heads], side) for side in ("left", "right"))
+    crowded = end_of_key - first_of_key > MEETING_RUNS
+    unsure = (crowded & (np.arange(len(heads)) - first_of_key >= WITNESSES))[group] & ~settled
     alone = _scattered(doc.view(np.uint64) * _FACTORS[0] + start.astype(np.uint64) * _FACTORS[1] + digest)
     key = np.where(settled | unsure, alone, key)
     columns = [key.view(np.int64), digest.view(np.int64), doc, start, windows, settled, unsure]

@@ -4,7 +4,8 @@ On unit vectors a cosine of ``t`` is a distance of ``sqrt(2 - 2t)``. Every
 vector belongs to the cell of its nearest pivot and is also sent to each cell
 that a partner within that distance may belong to: by the triangle inequality
 its distance to that cell's pivot then exceeds that to its own by twice the
-range at most. So a vector meets all its partners in its own cell, and cells
+range at most, and it lies within the range of the plane midway between the two
+pivots. So a vector meets all its partners in its own cell, and cells
 are joined independently. Vectors of each length have pivots and cells of their
 own. A cell's members and visitors are compared in blocks
 of bounded size, whatever the cell holds, and only counts of links and
@@ -41,6 +42,16 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _visits(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(vector, cell) of every visit, and each vector's own cell."""
+    squares = np.maximum(0.0, 2.0 - 2.0 * vectors @ pivots.T)
+    own, near = squares.argmin(axis=1), np.sqrt(squares)
+    apart = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * pivots @ pivots.T))
+    inside = near - near.min(axis=1, keepdims=True) <= 2 * radius + 1e-9
+    inside &= squares - squares.min(axis=1, keepdims=True) <= 2 * radius * apart[own] + 1e-7
+    return *np.nonzero(inside), own
+
+
 def _cells(pivots: dict[int, tuple[int, np.ndarray]], radius: float):
     """Rows of (cell, own cell?, id, vector, copies) for every cell a vector visits.
 
@@ -53,9 +64,7 @@ def _cells(pivots: dict[int, tuple[int, np.ndarray]], radius: float):
             for length in np.unique(lengths).tolist():
                 same = np.flatnonzero(lengths == length)
                 first, centres = pivots[length]
-                near = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * _matrix(batch["vector"].take(pa.array(same))) @ centres.T))
-                own = near.argmin(axis=1)
-                row, cell = np.nonzero(near - near.min(axis=1, keepdims=True) <= 2 * radius + 1e-9)
+                row, cell, own = _visits(_matrix(batch["vector"].take(pa.array(same))), centres, radius)
                 columns = [pa.array(first + cell), pa.array(own[row] == cell)]
                 columns += [batch[name].take(pa.array(same[row])) for name in ("id", "vector", "copies")]
                 yield pa.RecordBatch.from_arrays(columns, ["cell", "own", "id", "vector", "copies"])
@@ -137,6 +146,15 @@ def range_join(vectors: DataFrame, threshold: float, block: int = BLOCK) -> Data
     return blocks.applyInArrow(_compare(threshold), "id long, links long, root long")
 
 
+def _same_items(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(id, root) that joins the different vectors of rows with one id."""
+    vector = F.xxhash64("vector")
+    several = rows.where("item IS NOT NULL").groupBy("item").agg(F.min(vector).alias("a"), F.max(vector).alias("b")).where("a != b")
+    held = rows.join(several, "item", "left_semi").join(distinct.select(F.col("vector").alias("of"), "id"), F.col("vector") == F.col("of"))
+    least = held.groupBy(F.col("item").alias("one")).agg(F.min("id").alias("root"))
+    return held.join(least, F.col("item") == F.col("one")).select("id", "root")
+
+
 def near_duplicate_vectors(
     table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", threshold: float = 0.9, block: int = BLOCK
 ) -> DataFrame:
@@ -147,7 +165,7 @@ def near_duplicate_vectors(
     ``kept`` (whether that is its own). Vectors that are null, empty, zero, or
     hold a null or non-finite component link with nothing, and others only with
     those of their length. Rows with equal vectors are copies of each other; rows with one id
-    and different vectors are one item with the links of all. Each row without an
+    are one item, in one component whatever their vectors. Each row without an
     id is an item of its own, kept only as the first of a component without ids.
     """
     # Saved, since the numbers would change if they were computed again.
@@ -167,7 +185,7 @@ def near_duplicate_vectors(
         "distinct-vectors",
     )
     found = saved(range_join(distinct, threshold, block), "vector-links")
-    roots = components(found, "id", "root")
+    roots = components(found.select("id", "root").unionByName(_same_items(rows.where(usable), distinct)), "id", "root")
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
     members = (
         distinct.join(linked, "id", "left")

@@ -72,3 +72,10 @@ def test_no_rows_and_null_ids(spark):
     got = near_duplicate_vectors(spark.createDataFrame(rows, schema)).collect()
     want = [(1, 1, 1, True), (2, 1, 2, True), (None, 1, 1, False), (None, 1, 2, False), (None, 2, None, False), (None, 2, None, False), (None, 2, None, True)]
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_one_id_is_one_item_and_large_vectors_link(spark):
+    x, y, z = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(3, x), (7, x), (7, y), (8, y), (9, z), (5, [1e200, 0.0]), (6, [2e200, 0.0]), (4, [1e-200, 0.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.component_id) for r in got} == {(3, 3), (7, 3), (8, 3), (9, 9), (4, 4), (5, 4), (6, 4)}
