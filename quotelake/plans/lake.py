@@ -72,14 +72,19 @@ def write_counted(df: DataFrame, write) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
-def read_if_there(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """A Parquet table, or no rows where nothing was written yet."""
+def _stored(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def read_if_there(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """A Parquet table, or no rows where nothing was written yet."""
+    found = _stored(spark, schema, path)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def overwrite_days(rows: DataFrame, path: str, day: str, load_id: str, scope: Column | None) -> int:
@@ -89,11 +94,12 @@ def overwrite_days(rows: DataFrame, path: str, day: str, load_id: str, scope: Co
     ``rows`` carry ``load_id``, which tells afterwards what days of the scope still have
     older rows. Files of all other days stay as they are.
     """
+    first = _stored(rows.sparkSession, rows.schema, path) is None
     written = write_counted(
         rows,
         lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path),
     )
-    if scope is not None:
+    if scope is not None and not first:
         spark, schema = rows.sparkSession, rows.schema
         older = read_if_there(spark, schema, path).where(scope & (F.col("load_id") != load_id))
         # At most one row per calendar day.
