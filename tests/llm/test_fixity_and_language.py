@@ -3,7 +3,9 @@ language identification on held-out texts."""
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +108,68 @@ def test_host_and_markup_decide_where_text_is_missing(spark):
     assert identify_languages(table.limit(0), model).collect() == []
 
 
+def _shares(weights):
+    return [w / sum(weights) for w in weights]
+
+
+def _plain_posteriors(labelled, pages):
+    """(language, probability) of each (host, declared, text), by loops over all pages."""
+    languages = sorted({language for _, language in labelled})
+    n = range(len(languages))
+
+    def groups(text):
+        return [f" {text} "[i : i + 3] for i in range(len(text))] if text else []
+
+    seen = {x: Counter(g for text, language in labelled if language == x for g in groups(text)) for x in languages}
+    size = {x: seen[x].total() + 0.5 * 2**14 for x in languages}
+    logs = [[0.2 * sum(math.log((seen[x][g] + 0.5) / size[x]) for g in groups(text)) for x in languages] for _, _, text in pages]
+    own = [_shares([math.exp(x) for x in row]) for row in logs]
+    places = [
+        {"host": host, "domain": ".".join(host.split(".")[-2:]), "suffix": host.split(".")[-1], "declared": declared}
+        for host, declared, _ in pages
+    ]
+    sums = defaultdict(lambda: [0.0] * len(languages))
+    for place, shares in zip(places, own, strict=True):
+        for key in [("all", ""), *place.items()]:
+            sums[key] = [a + b for a, b in zip(sums[key], shares, strict=True)]
+    corpus = sums["all", ""]
+    out = []
+    for place, shares, row in zip(places, own, logs, strict=True):
+        others = {kind: [sums[kind, name][i] - shares[i] for i in n] for kind, name in place.items()}
+        prior = _shares([x + 1 for x in corpus])
+        for kind in ("domain", "host"):
+            prior = _shares([others[kind][i] + 2 * prior[i] for i in n])
+        weights = [math.exp(row[i]) * prior[i] for i in n]
+        for kind in ("suffix", "declared"):
+            if place[kind]:
+                weights = [weights[i] * (others[kind][i] + 1) / (corpus[i] + len(languages)) for i in n]
+        best = max(_shares(weights))
+        out.append((languages[_shares(weights).index(best)], best))
+    return out
+
+
+def test_fused_evidence_equals_a_plain_version(spark):
+    # Invented texts, short enough to leave doubt.
+    words = {"en": "the house and garden with them", "de": "das haus und der garten mit", "nl": "het huis en de tuin met"}
+    labelled = [(text, language) for language, text in words.items() for _ in range(3)]
+    rng = random.Random(6)
+    hosts = ["www.haus.example", "shop.haus.example", "huis.test", "a.house.test", "localhost", ""]
+    pages = []
+    for _ in range(80):
+        language = rng.choice(list(words))
+        text = " ".join(rng.choices(words[language].split(), k=rng.randrange(4)))
+        pages.append((rng.choice(hosts), rng.choice(["", language, "en"]), text))
+    model = fit_text_model(spark.createDataFrame([(i, *x) for i, x in enumerate(labelled)], "doc_id long, text string, lang string"))
+    rows = [
+        (i, f"https://{host}/{i}" if host else None, (f'<html lang="{declared}">' if declared else "<html>") + f"<p>{text}</p>")
+        for i, (host, declared, text) in enumerate(pages)
+    ]
+    got = {r.page_id: r for r in identify_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), model).collect()}
+    assert len(got) == len(pages)
+    for i, (language, probability) in enumerate(_plain_posteriors(labelled, pages)):
+        assert (got[i].lang, got[i].probability) == (language, pytest.approx(probability, rel=1e-6))
+
+
 def test_rare_languages_are_fitted(spark):
     # Invented texts; five languages have one each.
     texts = [(i, "the house and the garden", "en") for i in range(500)] + [(900 + i, "haus und garten", f"x{i}") for i in range(5)]
