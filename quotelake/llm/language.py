@@ -95,14 +95,16 @@ def fit_text_model(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", texts: int = TRAINING_TEXTS
 ) -> TextModel:
     """Fit trigram frequencies on about ``texts`` labelled rows of each language
-    (all, if there are fewer), chosen by a hash of their id. So every language
-    is known, however rare. Rows without text or language are left out."""
+    (all, if there are fewer), chosen by a hash of their id, or of their text if they
+    have none. So every language is known, however rare. Rows without text or language
+    are left out."""
 
     @arrow_udf("array<int>")
     def buckets(values: pa.Array) -> pa.Array:
         return pa.array([trigrams(x.as_py()).astype(np.int32) for x in values], pa.list_(pa.int32()))
 
-    place = F.pmod(F.xxhash64(id_column), F.lit(1 << 40)) / F.lit(1 << 40)
+    hashed = F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).otherwise(F.xxhash64(id_column))
+    place = F.pmod(hashed, F.lit(1 << 40)) / F.lit(1 << 40)
     usable = labelled.select(
         F.col(language_column).alias("language"), F.col(text_column).alias("text"), place.alias("place")
     ).where("language IS NOT NULL AND text IS NOT NULL")

@@ -177,6 +177,15 @@ def test_rare_languages_are_fitted(spark):
     assert fit_text_model(labelled, texts=20).languages == ("en", "x0", "x1", "x2", "x3", "x4")
 
 
+def test_texts_without_ids_are_sampled_like_others(spark):
+    # Invented words of ten letters, with ten trigrams each.
+    rng = random.Random(8)
+    texts = [(None, "".join(rng.choices("abcdefghijklmnop", k=10)), "en") for _ in range(500)]
+    model = fit_text_model(spark.createDataFrame(texts, "doc_id long, text string, lang string"), texts=50)
+    total = 0.5 / math.exp(model.weights.min()) - 0.5 * 2**14
+    assert 20 < total / 10 < 100
+
+
 def test_visible_text():
     assert visible_text("<script>x</script><p>a &amp; b<!-- c --><nav>d").split() == ["a", "&", "b"]
     assert visible_text("<script>" * 100_000).strip() == ""
