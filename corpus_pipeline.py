@@ -20,7 +20,7 @@ from quotelake.session import saved
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the repetition rules."""
+    """Documents that pass the repetition rules. Null and empty texts do not."""
     return docs.where(repetition("text")["kept"])
 
 
@@ -28,7 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """One row of each group of near-duplicates: one with the smallest id.
 
     Rows are told apart by a number of their own, so ids may repeat or be
-    missing; a row without an id stays only if none in its group has one.
+    missing; a row without an id stays only if none in its group has one. Null
+    and empty texts are alike.
     """
     # Saved, since the numbers would change if they were computed again.
     numbered = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
@@ -39,18 +40,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with pseudonyms for personal data."""
+    """All documents, with pseudonyms for personal data. Null and empty texts stay
+    as they are."""
     safe = docs.withColumn("text", pseudonymized("text", PSEUDONYM_KEY)["text"])
     return safe.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them.
+
+    Null and empty texts count no words and are drawn like others of their source.
+    """
     return mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of the documents and their places in training sequences."""
+    """Pieces of the documents and their places in training sequences. Null and empty
+    texts are one piece, which holds only the end mark."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
