@@ -42,7 +42,7 @@ NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation newsletter notice "
     "pagination popup promo promoted related respond search share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar widget widgets".split()
+    "toolbar".split()
 )
 # An open element that the start of another one ends, and what shields it.
 ENDS = {
@@ -69,6 +69,8 @@ _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 _CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
+# Names such as "has-sidebar" tell what stands beside or inside an element, not what it is.
+_LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*")
 _MARKS = re.compile(r"[.,;:!?…。、，！？؟।]")
 
 
@@ -128,7 +130,7 @@ class _Path:
 
 def _named_noise(attributes: str) -> bool:
     return any(
-        not NOISE_NAMES.isdisjoint(_WORDS.findall(value.lower())) for _, value in _NAMED.findall(attributes)
+        not NOISE_NAMES.isdisjoint(_WORDS.findall(_LAYOUT.sub("", value.lower()))) for _, value in _NAMED.findall(attributes)
     )
 
 

@@ -26,6 +26,8 @@ CASES = {
     "<article>1 &lt; 2 &#169; <script>var t = '</p>';</script>a < b<!-- <p>no</p> --></article>": "1 < 2 © a < b",
     "<nav><a>never closed</a><article>Still read</article>": "Still read",
     "<form action=x><main><p>Wrapped by a form</main></form>": "Wrapped by a form",
+    "<div class='page has-sidebar'><article>Beside it</article><div class=sidebar>Links</div></div>": "Beside it",
+    "<div id=content-with-ads class=text-widget><p>Held by a builder</div>": "Held by a builder",
     "<article hidden>Old</article><article>New</article>": "New",
 }
 
