@@ -73,11 +73,18 @@ def latest_per_key(staged: DataFrame) -> DataFrame:
     return first_per_group(staged, KEY, latest_first())
 
 
+def _guarded_day() -> Column:
+    """The day of a valid row, or a job failure when it has none.
+
+    Validity is asked again here: when the day is a join key, Spark may check it for
+    NULL beside the filter that drops invalid rows, and those may have no day.
+    """
+    return F.when(validity_flag(), not_null_guard("snapshot_date", NULL_DAY_MESSAGE))
+
+
 def guard_keys(silver_rows: DataFrame) -> DataFrame:
     """Fail the job that writes or reads these rows if a key is NULL."""
-    return silver_rows.withColumn(
-        "snapshot_date", not_null_guard("snapshot_date", NULL_DAY_MESSAGE)
-    ).select(*SILVER_COLUMNS)
+    return silver_rows.withColumn("snapshot_date", _guarded_day()).select(*SILVER_COLUMNS)
 
 
 def rebuild_silver(bronze: DataFrame) -> DataFrame:
@@ -119,9 +126,7 @@ def backfill_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     order = [F.col("landing_day").asc()] + latest_first()
     first_loaded = first_per_group(staged, KEY, order)
     fresh = new_keys_only(first_loaded, silver)
-    return fresh.withColumn(
-        "snapshot_date", not_null_guard("snapshot_date", NULL_DAY_MESSAGE)
-    ).select(*SILVER_COLUMNS, "landing_day")
+    return fresh.withColumn("snapshot_date", _guarded_day()).select(*SILVER_COLUMNS, "landing_day")
 
 
 def rejected_rows(bronze: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ import pytest
 
 from quotelake.operators.gold import coin_performance, market_overview
 from quotelake.operators.quality import quality_report
-from quotelake.operators.silver import new_silver_rows, rebuild_silver
+from quotelake.operators.silver import new_silver_rows, rebuild_diff, rebuild_silver
 from quotelake.plans import jobs
 from quotelake.plans.lake import Lake
 from quotelake.schemas import BRONZE, BRONZE_COLUMNS
-from quotelake.session import new_run_folder
+from quotelake.session import new_run_folder, saved
 
 # Made up for the test: (row, coin_id, symbol, day, time, price, cap, volume,
 # high, low, change_24h).
@@ -106,6 +106,19 @@ def test_unreadable_day_fails_the_load_and_appends_nothing(spark):
     assert lake.silver.read().count() == 0
 
 
+def test_rebuild_diff_stops_only_at_valid_rows_without_a_day(spark):
+    def diff(overrides):
+        bronze = saved(bronze_rows(spark, overrides=overrides), "golden-diff-bronze")
+        found = rebuild_diff(stored, rebuild_silver(bronze)).collect()
+        return [(r.coin_id, r.stored_price, r.rebuilt_price) for r in found]
+
+    stored = saved(rebuild_silver(bronze_rows(spark, which={1, 3})), "golden-diff-silver")
+    # Row 6 has no id, so it may lack a day too.
+    assert diff({6: {"snapshot_date": None}}) == [("bitcoin", 100.0, 200.0)]
+    with pytest.raises(Exception, match="no readable snapshot_date"):
+        diff({5: {"snapshot_date": None}})
+
+
 def test_quality_report(spark):
     got = {
         str(r.snapshot_date): (r.rows_loaded, r.null_price_count, r.duplicates_detected, r.min_price, r.max_price)
