@@ -24,8 +24,10 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from quotelake.operators.silver import TIE_ORDER, guard_keys, staged_rows
 from quotelake.plans.lake import LoggedTable
 from quotelake.schemas import BRONZE, KEY, SILVER
+from quotelake.session import new_load_id
 from quotelake.streaming.sources import read_stream, with_trigger
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -56,27 +58,41 @@ def _as_table(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.withColumns({c: F.timestamp_micros(c) for c in times}).select(*schema.names)
 
 
-def _started(rows: DataFrame, table: LoggedTable, checkpoint_path: str, name: str, available_now: bool, interval: str | None) -> StreamingQuery:
-    writer = rows.writeStream.foreachBatch(
-        lambda batch, epoch: table.append_once(_as_table(batch, table.schema), f"{name}-{epoch:09d}")
-    ).option("checkpointLocation", checkpoint_path)
-    return with_trigger(writer, available_now, interval).start()
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """Streams with state plan without adaptive execution, and a table's layout needs it:
+    otherwise each task writes a file into every day."""
+    before = spark.conf.get(ADAPTIVE)
+    spark.conf.set(ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(ADAPTIVE, before)
 
 
-class _FirstLoad(StatefulProcessor):
-    """The newest row of a coin-day that was never loaded; nothing for others."""
+def _started(
+    rows: DataFrame, mode: str, table: LoggedTable, checkpoint_path: str, name: str, available_now: bool, interval: str | None
+) -> StreamingQuery:
+    def take(batch: DataFrame, epoch: int) -> None:
+        with _adaptive(batch.sparkSession):
+            table.append_once(batch, f"{name}-{epoch:09d}")
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.loaded = handle.getValueState("loaded", "loaded boolean")
+    writer = rows.writeStream.outputMode(mode).foreachBatch(take).option("checkpointLocation", checkpoint_path)
+    return with_trigger(writer, available_now, interval).start()
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.loaded.update((True,))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        if not self.loaded.exists():
-            self.loaded.update((True,))
-            # As in batch: nulls are lowest, ties go by the other columns.
-            yield max(rows, key=lambda row: [(row[c] is not None, row[c]) for c in TIE_ORDER])
+STORED_KEYS = T.StructType([f for f in SILVER if f.name in KEY])
+
+
+def _keys_at_start(silver: LoggedTable, checkpoint_path: str) -> str:
+    """Folder with the keys Silver had when the stream first started."""
+    keys = LoggedTable(silver.spark, f"{checkpoint_path}/stored_keys", STORED_KEYS)
+    if not keys.exists():
+        # Logged once complete: a start that stopped part-way writes another folder.
+        folder = f"{keys.root}/{new_load_id()}"
+        silver.read().select(*KEY).write.parquet(folder)
+        keys.adopt(folder)
+    return keys.log()[-1].location
 
 
 def start_keyed_silver(
@@ -93,13 +109,22 @@ def start_keyed_silver(
     """Keep Silver current by the incremental rules, with its keys as state.
 
     Stored Silver is read when the stream first starts; from then on this stream must be
-    the only writer. ``name`` tells its loads from those of other streams.
+    the only writer. ``name`` tells its loads from those of other streams. Besides the
+    keys, the state holds one row of each coin-day that came with the stream.
     """
-    valid = _as_numbers(guard_keys(staged_rows(read_stream(spark, bronze_landing_path, BRONZE, max_files))))
-    stored = silver.read().select(*KEY).groupBy(*KEY)
+    valid = guard_keys(staged_rows(read_stream(spark, bronze_landing_path, BRONZE, max_files)))
+    # In a stream this is the time of the batch, the same when the batch is repeated.
+    arrived = valid.select(*KEY, F.current_timestamp().alias("batch"), F.struct(*TIE_ORDER).alias("row"))
+    # The first batch takes all stored keys, as if they had come long before it.
+    stored = read_stream(spark, _keys_at_start(silver, checkpoint_path), STORED_KEYS).select(
+        *KEY, F.timestamp_seconds(F.lit(0)).alias("batch"), F.lit(None).cast(arrived.schema["row"].dataType).alias("row")
+    )
+    # As in batch, the newest row is the greatest: nulls are lowest, ties go by the other columns.
+    seen = arrived.unionByName(stored).groupBy(*KEY).agg(F.min("batch").alias("first"), F.max("batch").alias("last"), F.max("row").alias("row"))
+    # A coin-day is new while all its rows came with one batch.
+    fresh = seen.where("first = last AND row IS NOT NULL").select(*KEY, "row.*")
     with _state_in_rocksdb(spark):
-        fresh = valid.groupBy(*KEY).transformWithState(_FirstLoad(), _with_numbers(SILVER), "Append", "None", initialState=stored)
-        return _started(fresh, silver, checkpoint_path, name, available_now, interval)
+        return _started(fresh, "update", silver, checkpoint_path, name, available_now, interval)
 
 
 class _Alerts(StatefulProcessor):
@@ -153,4 +178,4 @@ def start_price_alerts(
     rows = _as_numbers(rows.select("coin_id", "landed_at", "extracted_at", "current_price"))
     with _state_in_rocksdb(spark):
         raised = rows.groupBy("coin_id").transformWithState(_Alerts(threshold_pct), _with_numbers(alerts.schema), "Append", "None")
-        return _started(raised, alerts, checkpoint_path, name, available_now, interval)
+        return _started(_as_table(raised, alerts.schema), "append", alerts, checkpoint_path, name, available_now, interval)

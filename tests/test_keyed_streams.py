@@ -31,6 +31,14 @@ def test_keyed_silver_equals_loading_each_batch(spark, sf0001):
     assert_same_rows(rows_of_spark(lake.silver.read()), rows_of_spark(stored.select(*SILVER_COLUMNS)))
 
 
+def test_keyed_silver_writes_one_file_a_small_day(spark, sf0001):
+    lake = queries.new_lake(spark, "keyed-files")
+    landed_by(queries.bronze_of(spark, sf0001), DAYS[-1]).write.parquet(f"{lake.root}/landing")
+    start_keyed_silver(spark, f"{lake.root}/landing", lake.silver, f"{lake.root}/progress").awaitTermination()
+    files = lake.silver.read().select("snapshot_date", F.input_file_name()).distinct()
+    assert {r["count"] for r in files.groupBy("snapshot_date").count().collect()} == {1}
+
+
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
 def test_price_alerts_match_plain_replay(spark, request, tables):
     bronze = queries.bronze_of(spark, request.getfixturevalue(tables))
